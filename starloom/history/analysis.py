@@ -79,6 +79,7 @@ def time_weighted_prices(history: DataFrame, months: Sequence[datetime]) -> Data
     shared = f"timestampdiff(MICROSECOND, greatest(start_date, month), least(end_date, {month_end}))"
     return (
         history.where("price IS NOT NULL")
+        .repartition("product_id")
         .selectExpr("*", f"explode({timestamps(months)}) AS month")
         .selectExpr("product_id", "date(month) AS month_start", "price", f"{shared} AS micros")
         .where("micros > 0")

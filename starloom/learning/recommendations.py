@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.learning.clusters import SEED, with_cluster
-from starloom.operators.numbering import with_running_sums
+from starloom.operators.numbering import with_row_number
 from starloom.runtime import checkpoint, small_frame
 
 # A fifth of the purchases is kept from the model, so that its lists can be tested against them.
@@ -86,5 +86,5 @@ def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
         .join(F.broadcast(clusters), "number")
         .selectExpr("number", "cluster", "product_id", score)
     )
-    ordered = with_running_sums(scores, ["number", F.desc("score"), "product_id"], {"row": "1"})
-    return ordered.selectExpr("*", f"row - number * {products.count()}L AS rank")
+    ordered = with_row_number(scores, ["number", F.desc("score"), "product_id"])
+    return ordered.selectExpr("*", f"row_no - number * {products.count()}L AS rank")

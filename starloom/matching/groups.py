@@ -25,14 +25,13 @@ CONTACT_SURVIVORS = Table(
 
 def _with_hub(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Add `hub`, the smallest node with the same `shared` values. Nulls are shared with nobody."""
-    return with_group_aggregates(rows, shared, [f"min({node}) AS hub"], spread_by=[node])
+    return with_group_aggregates(rows, shared, {"hub": f"min({node})"})
 
 
 def company_groups(deals: DataFrame) -> DataFrame:
     """Each company's group of companies tied by common contacts, with the group's totals."""
     deals = deals.where("company_id IS NOT NULL")
-    ties = deals.select("company_id", "contact_id").distinct()
-    ties = checkpoint(_with_hub(ties, "company_id", ["contact_id"]))
+    ties = checkpoint(_with_hub(deals.drop("deal_id"), "company_id", ["contact_id"]).distinct())
     groups = connected_components(ties.where("company_id <> hub").select("company_id", "hub"))
     # All of a contact's companies are in one group, so counting it at its hub counts it once.
     own_counts = (
@@ -44,9 +43,8 @@ def company_groups(deals: DataFrame) -> DataFrame:
     members = own_counts.join(groups.toDF("company_id", "component"), "company_id", "left")
     return with_group_aggregates(
         checkpoint(members.selectExpr("*", "nvl(component, company_id) AS group_id")),
-        group=["group_id"],
-        aggregates=["count(*) companies", "sum(own_contacts) contacts", "sum(own_deals) deals"],
-        spread_by=["company_id"],
+        ["group_id"],
+        {"companies": "count(*)", "contacts": "sum(own_contacts)", "deals": "sum(own_deals)"},
     ).select("company_id", "group_id", "companies", "contacts", "deals")
 
 
@@ -55,7 +53,7 @@ def duplicate_contacts(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     keys = contacts.selectExpr(
         "contact_id", *(f"{match_key(column)} AS {column}" for column in CONTACTS.table.attributes)
     )
-    employed = keys.join(deals.select("contact_id", "company_id").distinct(), "contact_id")
+    employed = checkpoint(keys.join(deals.drop("deal_id").distinct(), "contact_id"))
     same_address = _with_hub(keys, "contact_id", ["email"])
     same_name = _with_hub(employed, "contact_id", ["firstname", "lastname", "company_id"])
     links = same_address.select("contact_id", "hub").union(same_name.select("contact_id", "hub"))
@@ -70,7 +68,7 @@ def merge_contacts(store: TableStore) -> DataFrame:
     contacts, deals = store.read(CONTACTS.table), store.read(DEALS.table)
     duplicates = duplicate_contacts(contacts, deals)
     merged_away = duplicates.where("contact_id <> survivor_id")
-    sized = with_group_aggregates(duplicates, ["survivor_id"], ["count(*) size"], ["contact_id"])
+    sized = with_group_aggregates(duplicates, ["survivor_id"], {"size": "count(*)"})
     tables = {
         CONTACTS.table: contacts.join(merged_away, "contact_id", "left_anti"),
         DEALS.table: deals.join(merged_away, "contact_id", "left").selectExpr(

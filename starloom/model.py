@@ -80,6 +80,10 @@ class Entity:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[Entity]:
+        return [field.parent for field in self.foreign_keys]
+
 
 def value_types(entities: Iterable[Entity]) -> dict[str, str]:
     """The non-key columns of the entities' tables, each once, with their types."""
@@ -153,10 +157,11 @@ LINE_ITEMS = Entity(
 
 # In load order: every parent comes before the entities that point at it.
 ENTITIES = (CONTACTS, COMPANIES, DEALS, PRODUCTS, LINE_ITEMS)
+CHILD_ENTITIES = tuple(entity for entity in ENTITIES if entity.parents)
 WAREHOUSE_TABLES = tuple(entity.table for entity in ENTITIES)
 
 # The non-key columns of all five tables, descriptive ones first, for frames that mix entities.
-VALUE_COLUMNS = list(value_types(sorted(ENTITIES, key=lambda entity: bool(entity.foreign_keys))))
+VALUE_COLUMNS = list(value_types(sorted(ENTITIES, key=lambda entity: bool(entity.parents))))
 
 PRODUCT_STAGING = Table("stg_products", PRODUCTS.table.types)
 PRODUCT_HISTORY = versioned_table("dim2_products", PRODUCTS.table)

@@ -1,7 +1,7 @@
 """Foreign keys across many extracts at once.
 
-Links are first reduced to one row per parent, so a hot parent is a single row by the time it is
-looked up, and the parents that are stored never meet the records again.
+Links are aggregated by parent before they are looked up, so a hot parent is a few rows by then,
+and the many parents that are in order never meet the records again.
 """
 
 from __future__ import annotations
@@ -14,86 +14,80 @@ from pyspark.sql import functions as F
 
 from starloom.model import Entity, Table
 from starloom.operators.records import SOUND, of_entities
-from starloom.runtime import materialize
 
 TableReader = Callable[[Table], DataFrame]
 
+# A parent is named by its entity and its id.
+PARENT = ["parent", "parent_id"]
+
 
 def keys_of(entities: Sequence[Entity], stored: TableReader) -> DataFrame:
     """The stored primary keys of several entities, as `entity` and `row_id`."""
-    return reduce(
-        DataFrame.union,
-        (stored(e.table).selectExpr(f"'{e.name}' AS entity", f"{e.key} AS row_id") for e in entities),
-    )
+    keys = [stored(e.table).selectExpr(f"'{e.name}' entity", f"{e.key} row_id") for e in entities]
+    return reduce(DataFrame.union, keys)
 
 
-def _parents_of(children: Sequence[Entity]) -> list[Entity]:
-    return list(dict.fromkeys(field.parent for child in children for field in child.foreign_keys))
+def links_of(rows: DataFrame, child: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null foreign key of `rows`: `column_name`, `parent` and `parent_id`."""
+    links = [f"'{f.column}', '{f.parent.name}', {f.column}" for f in child.foreign_keys]
+    return rows.selectExpr(
+        *keep, f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, parent_id)"
+    ).where("parent_id IS NOT NULL")
+
+
+def _mentions(records: DataFrame, child: Entity) -> DataFrame:
+    """Each extract in which a parent is `needed` by a sound record of `child`, or is `listed`."""
+    sound = records.where(SOUND)
+    needs = links_of(of_entities(sound, [child]), child, keep=["snapshot_ts AS needed"])
+    listings = of_entities(sound, child.parents).selectExpr("entity", "row_id", "NULL", "snapshot_ts")
+    return needs.selectExpr(*PARENT, "needed", "NULL AS listed").union(listings)
 
 
-def _not_stored(wanted: DataFrame, children: Sequence[Entity], stored: TableReader) -> DataFrame:
-    keys = keys_of(_parents_of(children), stored).toDF("parent", "parent_id")
-    return wanted.join(keys, ["parent", "parent_id"], "left_anti")
+def _not_stored(parents: DataFrame, child: Entity, stored: TableReader) -> DataFrame:
+    return parents.join(keys_of(child.parents, stored).toDF(*PARENT), PARENT, "left_anti")
 
 
-def unstored_parents(
-    records: DataFrame, children: Sequence[Entity], stored: TableReader
-) -> DataFrame:
-    """The parents that sound records of `children` point at and that are not stored.
+def unstored_parents(records: DataFrame, child: Entity, stored: TableReader) -> DataFrame:
+    """The parents that sound records of `child` point at and that are not stored.
 
-    One row per `parent` (an entity name) and `parent_id`. `needed_in` has the extracts that point
-    at it and `listed_in` those with a sound record of it.
+    `needed_in` has the extracts that point at the parent and `listed_in` those with a sound record
+    of it.
     """
-    parents = _parents_of(children)
-    mentions = [f"'{e.name}', IF(entity = '{e.name}', row_id, NULL), false" for e in parents] + [
-        f"'{field.parent.name}', IF(entity = '{child.name}', {field.column}, NULL), true"
-        for child in children
-        for field in child.foreign_keys
-    ]
-    wanted = (
-        of_entities(records, [*parents, *children])
-        .where(SOUND)
-        .selectExpr(
-            "snapshot_ts",
-            f"stack({len(mentions)}, {', '.join(mentions)}) AS (parent, parent_id, is_link)",
-        )
-        .where("parent_id IS NOT NULL")
-        .groupBy("parent", "parent_id")
-        .agg(
-            F.expr("sort_array(collect_set(IF(is_link, snapshot_ts, NULL))) AS needed_in"),
-            F.expr("sort_array(collect_set(IF(is_link, NULL, snapshot_ts))) AS listed_in"),
-        )
+    return (
+        _not_stored(_mentions(records, child).distinct(), child, stored)
+        .groupBy(PARENT)
+        .agg(F.expr("collect_list(needed) AS needed_in"), F.expr("collect_list(listed) listed_in"))
         .where("size(needed_in) > 0")
     )
-    return _not_stored(wanted, children, stored)
-
 
-def late_parents(records: DataFrame, children: Sequence[Entity], stored: TableReader) -> DataFrame:
-    """The parents that some record needs before they are known, with `arrives_ts` (null: never)."""
-    return materialize(
-        unstored_parents(records, children, stored)
-        .where("size(listed_in) = 0 OR array_min(listed_in) > array_min(needed_in)")
-        .selectExpr("parent", "parent_id", "array_min(listed_in) AS arrives_ts")
-    )
 
+def late_parents(records: DataFrame, child: Entity, stored: TableReader) -> DataFrame:
+    """The parents that a sound record of `child` points at before they are known.
 
-def links_of(rows: DataFrame, child: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null foreign key of `rows`: `column_name`, `parent` and `parent_id`."""
-    links = [f"'{f.column}', '{f.parent.name}', {f.column}" for f in child.foreign_keys]
-    return rows.selectExpr(
-        *keep, f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, parent_id)"
-    ).where("parent_id IS NOT NULL")
+    A parent is known if it is stored, or else from `arrives_ts` on: the first extract with a sound
+    record of it, or null if there is none.
+    """
+    late = (
+        _mentions(records, child)
+        .groupBy(PARENT)
+        .agg(F.expr("min(needed) AS needed"), F.expr("min(listed) AS arrives_ts"))
+        .where("needed IS NOT NULL AND nvl(arrives_ts > needed, true)")
+    )
+    return _not_stored(late.drop("needed"), child, stored)
 
 
 def missing_parents(rows: DataFrame, child: Entity, stored: TableReader) -> DataFrame:
     """`late_parents` for rows of one table, where only stored parents count."""
-    wanted = links_of(rows, child).select("parent", "parent_id").distinct()
-    missing = _not_stored(wanted, [child], stored)
-    return materialize(missing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS arrives_ts"))
+    missing = _not_stored(links_of(rows, child).select(PARENT).distinct(), child, stored)
+    return missing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS arrives_ts")
 
 
 def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
-    """Add `is_orphan`: the row points at one of the `late` parents before it has arrived."""
+    """Add `is_orphan`: the row points at one of the `late` parents before it has arrived.
+
+    Pass `late` as a written table. Spark then sees from its size whether it can be broadcast, which
+    it usually can, and `rows` are not shuffled.
+    """
     columns = rows.columns
     unknown = []
     for field in child.foreign_keys:
@@ -106,15 +100,9 @@ def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns, f"{' OR '.join(unknown)} AS is_orphan")
 
 
-def fault_orphans(
-    records: DataFrame, child: Entity, parent_records: Sequence[DataFrame], stored: TableReader
-) -> DataFrame:
-    """Give the fault `orphan` to the sound `records` of `child` that point at an unknown parent.
-
-    A parent is known if it is stored or has a record without a fault in the same or an earlier
-    extract. Apply this to parents first, so that an orphan makes orphans of its own children.
-    """
-    late = late_parents(reduce(DataFrame.union, parent_records, records), [child], stored)
-    return flag_orphans(records, child, late).selectExpr(
+def fault_orphans(records: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
+    """Give the fault `orphan` to the sound records of `child` that `flag_orphans` finds."""
+    judged = flag_orphans(of_entities(records, [child]), child, late).selectExpr(
         "* EXCEPT (fault, is_orphan)", f"IF({SOUND} AND is_orphan, 'orphan', fault) AS fault"
     )
+    return records.where(f"entity <> '{child.name}'").unionByName(judged)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.time import covers, month_of, timestamps
-from starloom.operators.skew import salt
 from starloom.operators.upsert import last_write_wins
+from starloom.runtime import shuffle_partitions
 
 
 def versions_at(history: DataFrame, key: str, moments: Sequence[datetime]) -> DataFrame:
     """For each of the `moments`, as `as_of`, each key's covering version."""
     covered = f"filter({timestamps(moments)}, time -> {covers('start_date', 'end_date', 'time')})"
-    candidates = history.selectExpr("*", f"explode({covered}) AS as_of")
+    # Shuffling before the versions are multiplied by the times serves the aggregation as well.
+    candidates = history.repartition(key).selectExpr("*", f"explode({covered}) AS as_of")
     return last_write_wins(candidates, ["as_of", key], ["start_date", "surrogate_key"])
 
 
@@ -34,8 +35,8 @@ def with_version(
     latest one that spans it. The candidates are copied to each salt that the month has events in,
     so a hot key's month is spread over all tasks.
     """
-    spread = salt(events.sparkSession, events.columns)
-    probes = events.selectExpr("*", f"{month_of(time)} AS month", f"{spread} AS salt")
+    salt = f"pmod(hash({', '.join(events.columns)}), {shuffle_partitions(events.sparkSession)})"
+    probes = events.selectExpr("*", f"{month_of(time)} AS month", f"{salt} AS salt")
     months = probes.groupBy(key, "month").agg(F.expr("collect_set(salt) AS salts"))
 
     opens, closes = "CAST(month AS timestamp_ntz)", "CAST(add_months(month, 1) AS timestamp_ntz)"

@@ -1,57 +1,69 @@
-"""Ranks and running sums over a whole table, without moving it into one task."""
+"""Row numbers and running sums over a whole table, without moving it into one task.
+
+Rows are cut into ranges of the order, which must have no ties. A row's total is that of the ranges
+before it plus its total within its own. Only one number per shuffle partition is collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import MAX_PREC, localcontext
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import checkpoint, small_frame
+from starloom.runtime import checkpoint
 
+Order = Sequence[Column | str]
 
-def with_running_sums(
-    rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each name in `sums`, the sum of its expression up to and including the row.
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+ROW_BITS = 33
 
-    Rows are cut into ranges of `order`, which must have no ties. A row's sum is that of the ranges
-    before it plus its sum within its own. The ranges come from a sample, so they are checkpointed
-    to keep them the same for both steps. Only one row per shuffle partition is collected.
-    """
-    ranged = checkpoint(
-        rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no")
-    )
-    totals = ranged.groupBy("range_no").agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
-    )
-    ranges = sorted(totals.collect())
-    with localcontext(prec=MAX_PREC):
-        before = [list(accumulate((r[name] or 0 for r in ranges), initial=0)) for name in sums]
-    offsets = small_frame(
-        rows.sparkSession, zip((r.range_no for r in ranges), *before), totals.schema.toDDL()
-    )
-    so_far = (
-        Window.partitionBy("range_no")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {
-        name: F.col(name) + F.expr(f"sum(coalesce({value}, 0))").over(so_far)
-        for name, value in sums.items()
-    }
-    return ranged.join(F.broadcast(offsets), "range_no").withColumns(running).drop("range_no")
+
+def with_row_number(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `row_no`, from 1."""
+    return _numbered_ranges(rows, order).drop("range_no")
+
+
+def with_running_sum(rows: DataFrame, order: Order, column: str) -> DataFrame:
+    """Add `row_no`, and `running_sum` of a column without nulls, up to and including the row."""
+    ranges = _numbered_ranges(rows, order)
+    within = f"sum({column}) OVER (PARTITION BY range_no ORDER BY row_no)"
+    running = f"{_sum_before_range(ranges, column)} + {within} AS running_sum"
+    return ranges.selectExpr("* EXCEPT (range_no)", running)
 
 
 def assign_surrogate_keys(
-    new_rows: DataFrame, order: Sequence[str], existing: DataFrame | None = None
+    new_rows: DataFrame, order: Order, existing: DataFrame | None = None
 ) -> DataFrame:
     """Add a `surrogate_key` that counts on, without gaps, from the highest in `existing`.
 
     The keys follow `order`, so a rerun gives the same ones however the rows are partitioned.
     """
-    highest = 0 if existing is None else existing.agg(F.max("surrogate_key")).first()[0] or 0
-    numbered = with_running_sums(new_rows, order, {"place": "1"})
-    return numbered.selectExpr(f"place + {highest} AS surrogate_key", *new_rows.columns)
+    highest = 0 if existing is None else existing.selectExpr("max(surrogate_key)").first()[0] or 0
+    numbered = with_row_number(new_rows, order)
+    return numbered.selectExpr(f"row_no + {highest} AS surrogate_key", *new_rows.columns)
+
+
+def _numbered_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    # The ranges come from a sample. The checkpoint keeps them the same for every later step.
+    ranges = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(
+            "*",
+            "spark_partition_id() AS range_no",
+            f"(monotonically_increasing_id() & {2**ROW_BITS - 1}) + 1 AS row_in_range",
+        )
+    )
+    row_no = f"{_sum_before_range(ranges, '1')} + row_in_range AS row_no"
+    return ranges.selectExpr("* EXCEPT (row_in_range)", row_no)
+
+
+def _sum_before_range(ranges: DataFrame, value: str) -> str:
+    """An expression for the sum of `value` over all ranges before the row's own."""
+    sums = dict(ranges.groupBy("range_no").agg(F.expr(f"sum({value})")).collect())
+    in_order = (sums.get(number, 0) for number in range(max(sums, default=0)))
+    with localcontext(prec=MAX_PREC):
+        return f"array({', '.join(map(str, accumulate(in_order, initial=0)))})[range_no]"

@@ -66,13 +66,25 @@ def of_entities(rows: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     return rows.where("entity IN (" + ", ".join(f"'{entity.name}'" for entity in entities) + ")")
 
 
+def lacking_paths(entities: Iterable[Entity]) -> str:
+    """An array with an element per field of the object's entity: its path if lacking, else null."""
+
+    def paths(entity: Entity) -> str:
+        tests = [f"IF({lacks_path(field)}, '{field.path}', NULL)" for field in entity.fields]
+        return f"array({', '.join(tests)})"
+
+    return by_entity(entities, paths)
+
+
 def flatten(objects: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Add each warehouse column's text as `raw_<column>`, and the flag `missing_path`."""
     sources: dict[str, dict[Entity, str]] = {}
     for entity in entities:
         for field in entity.fields:
             sources.setdefault(field.column, {})[entity] = source_text(field)
-    missing = by_entity(entities, lambda entity: " OR ".join(map(lacks_path, entity.fields)))
+    # `exists` also ends the generated code here. Fused with the conversions that follow, it would
+    # be one method too long for the JVM to compile, and run at half the speed.
+    missing = f"exists({lacking_paths(entities)}, path -> path IS NOT NULL)"
     return objects.selectExpr(
         "*",
         "id AS raw_row_id",

@@ -140,8 +140,9 @@ def _versions_from_edits(edits: DataFrame, table: Table, history: DataFrame | No
     )
     if history is not None:
         candidate = f"struct(start_date, end_date, {', '.join(table.attributes)})"
+        listed = candidates.selectExpr(table.key, "inline_outer(candidates)")
         candidates = (
-            unseen_versions(candidates.selectExpr(table.key, "inline_outer(candidates)"), history, table)
+            unseen_versions(listed, history, table)
             .groupBy(table.key)
             .agg(F.expr(f"sort_array(collect_list({candidate})) AS candidates"))
         )
@@ -165,7 +166,7 @@ def replay(listings: DataFrame, table: Table, history: DataFrame | None = None)
     """
     order = ["start_date", table.key]
     if history is None:
-        return assign_surrogate_keys(replayed_versions(listings, table), order)
+        return assign_surrogate_keys(checkpoint(replayed_versions(listings, table)), order)
     edits = checkpoint(_edits(listings, table))
     closed = _end_open_versions(history, edits, table.key, _first_differing("edits", table))
     added = _versions_from_edits(edits, table, history)

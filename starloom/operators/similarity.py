@@ -32,7 +32,7 @@ def similar_sets(
     """
     tokens = sets.selectExpr("id", "explode(tokens) AS token")
     ordered = checkpoint(
-        with_group_aggregates(tokens, ["token"], ["count(*) AS uses"], ["id"])
+        with_group_aggregates(tokens, ["token"], {"uses": "count(*)"})
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(uses, token))).token AS tokens"))
     )
@@ -74,7 +74,7 @@ def _blocks(ordered: DataFrame, threshold: Fraction, max_size: int) -> DataFrame
                 "id", "tokens", "length", "xxhash64(block, tokens[next - 1]) block", "next AS used"
             )
         )
-        sized = checkpoint(with_group_aggregates(members, ["block"], ["count(*) size"], ["id"]))
+        sized = checkpoint(with_group_aggregates(members, ["block"], {"size": "count(*)"}))
         # A set so short that these tokens may be all it shares stays in the block as well.
         stays = f"size <= {max_size} OR {needed} <= {depth} OR {depth == MAX_BLOCK_TOKENS}"
         settled.append(sized.where(stays).selectExpr("* EXCEPT (tokens)", f"{depth} AS depth"))

@@ -1,45 +1,59 @@
-"""Group-wide values on every row, for groups of any size."""
+"""Finding hot groups, and giving them a path of their own."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.runtime import shuffle_partitions
 
-# Salts land on partitions at random, so it takes a few per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+# However many partitions there are, no group under this share of the rows counts as hot.
+MIN_HOT_SHARE = 1e-4
 
 
-def salt(spark: SparkSession, columns: Sequence[str]) -> str:
-    """A repeatable number that spreads rows over all tasks, by the hash of `columns`."""
-    salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
-    return f"int(pmod(xxhash64({', '.join(columns)}), {salts}))"
+def heavy_hitters(value: str, share: float) -> str:
+    """An aggregate: the array of `item` and estimated `count` of the commonest non-null values.
+
+    It lists every value with `share` of the rows and none with under half of that. The sketch is
+    sized to miscount by less than a quarter of `share`, and the cut lies halfway between the two.
+    """
+    commonest = f"approx_top_k({value}, {ceil(2 / share)}, {ceil(12 / share)})"
+    return f"filter({commonest}, top -> top.count >= {0.75 * share}D * count({value}))"
+
+
+def hot_values(rows: DataFrame, value: str) -> list:
+    """The values with enough rows to fill half a shuffle partition each.
+
+    There can be no more than four per partition, and finding them shuffles only sketches.
+    """
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
+    return sorted(rows.selectExpr(f"{heavy_hitters(value, share)}.item").first()[0])
 
 
 def with_group_aggregates(
-    rows: DataFrame,
-    group: Sequence[str],
-    aggregates: Sequence[str],
-    spread_by: Sequence[str],
-    having: str = "true",
+    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """Add aggregates of each row's group, keeping the rows of the groups that meet `having`.
+    """Add the named aggregates of each row's group, for groups of any size.
 
-    A window would sort a whole group in one task. So would a plain join with the aggregate, since
-    adaptive execution cannot split a join that reuses an aggregate's partitioning. Here rows are
-    salted by the hash of `spread_by`, and a group's aggregates are copied to just the salts that
-    it has rows in: to one for a single row, to every task for a hot group.
+    A window puts a whole group into one task. So does a join with the aggregate, since adaptive
+    execution cannot split a join that reuses an aggregate's partitioning. Here only ordinary groups
+    go through a window. The rows of hot groups stay where they are, and their few aggregates are
+    broadcast to them.
 
-    Rows with a null in `group` belong to no group and are left out.
+    `rows` is read more than once. Rows with a null in `group` are in no group and are left out.
     """
-    salted = rows.selectExpr("*", f"{salt(rows.sparkSession, spread_by)} AS salt")
-    groups = (
-        salted.groupBy(*group)
-        .agg(F.expr("collect_set(salt) AS salts"), *map(F.expr, aggregates))
-        .where(having)
-        .selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
-    )
-    return salted.join(groups, [*group, "salt"]).drop("salt")
+    keys = ", ".join(group)
+    rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in group))
+    windows = [f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in aggregates.items()]
+    hot = hot_values(rows, f"xxhash64({keys})")
+    if not hot:
+        return rows.selectExpr("*", *windows)
+
+    is_hot = f"xxhash64({keys}) IN ({', '.join(map(str, hot))})"
+    crowded = rows.where(is_hot)
+    totals = crowded.groupBy(*group).agg(*(F.expr(s).alias(n) for n, s in aggregates.items()))
+    ordinary = rows.where(f"NOT {is_hot}").selectExpr("*", *windows)
+    return ordinary.unionByName(crowded.join(F.broadcast(totals), list(group)))

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import timestamp
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEM_RECORDS, LINE_ITEMS, Table
-from starloom.operators.foreign_keys import flag_orphans, links_of, missing_parents
+from starloom.operators.foreign_keys import PARENT, flag_orphans, links_of, missing_parents
 from starloom.operators.timelines import extract_times
 from starloom.operators.upsert import classify, last_write_wins, upsert
 from starloom.plans.load_log import in_extracts
+from starloom.runtime import temporary_table
 from starloom.sources.store import TableStore
 
 FACTS = LINE_ITEMS.table
-FACT_PARENTS = [field.parent.table for field in LINE_ITEMS.foreign_keys]
+FACT_PARENTS = [parent.table for parent in LINE_ITEMS.parents]
 
 ORPHAN_RECORDS = Table("orphan_line_items", LINE_ITEM_RECORDS.types)
 INFERRED_PARENTS = Table(
@@ -42,11 +43,12 @@ def backfill_facts(records: DataFrame, store: TableStore) -> None:
     earlier records. Repeating the call changes nothing.
     """
     store.ensure(FACTS, ORPHAN_RECORDS, *FACT_PARENTS)
-    flagged = flag_orphans(records, LINE_ITEMS, missing_parents(records, LINE_ITEMS, store.read))
-    merged = upsert(store.read(FACTS), flagged.where("NOT is_orphan"), FACTS, LINE_ITEM_ORDER)
-    orphans = flagged.where("is_orphan").distinct()
-    fresh = orphans.join(store.read(ORPHAN_RECORDS), LINE_ITEM_ORDER, "left_anti")
-    store.commit(store.write_all(replace={FACTS: merged}, append={ORPHAN_RECORDS: fresh}))
+    with temporary_table(missing_parents(records, LINE_ITEMS, store.read)) as missing:
+        flagged = flag_orphans(records, LINE_ITEMS, missing)
+        merged = upsert(store.read(FACTS), flagged.where("NOT is_orphan"), FACTS, LINE_ITEM_ORDER)
+        orphans = flagged.where("is_orphan").distinct()
+        fresh = orphans.join(store.read(ORPHAN_RECORDS), LINE_ITEM_ORDER, "left_anti")
+        store.commit(store.write_all(replace={FACTS: merged}, append={ORPHAN_RECORDS: fresh}))
 
 
 def preview_backfill(records: DataFrame, facts: DataFrame) -> DataFrame:
@@ -66,23 +68,25 @@ def add_missing_parents(records: DataFrame, store: TableStore) -> DataFrame:
     The real values overwrite the placeholder when they arrive. Returns the placeholders added.
     """
     store.ensure(*FACT_PARENTS)
-    missing = missing_parents(records, LINE_ITEMS, store.read)
-    parents = [field.parent for field in LINE_ITEMS.foreign_keys]
-    extended = {
-        parent.table: store.read(parent.table).unionByName(
-            missing.where(f"parent = '{parent.name}'").selectExpr(f"parent_id AS {parent.key}"),
-            allowMissingColumns=True,
+    table_names = ", ".join(f"'{e.name}', '{e.table_name}'" for e in LINE_ITEMS.parents)
+    with temporary_table(missing_parents(records, LINE_ITEMS, store.read)) as missing:
+        tables = {
+            parent.table: store.read(parent.table).unionByName(
+                missing.where(f"parent = '{parent.name}'").selectExpr(f"parent_id {parent.key}"),
+                allowMissingColumns=True,
+            )
+            for parent in LINE_ITEMS.parents
+        }
+        tables[INFERRED_PARENTS] = (
+            links_of(records, LINE_ITEMS, keep=[FACTS.key, "snapshot_ts"])
+            .join(missing, PARENT, "left_semi")
+            .groupBy(F.expr(f"decode(parent, {table_names}) AS parent_table"), "parent_id")
+            .agg(
+                F.expr("min(snapshot_ts) AS first_seen"),
+                F.expr(f"count(DISTINCT {FACTS.key}) AS line_items"),
+            )
         )
-        for parent in parents
-    }
-    table_names = ", ".join(f"'{parent.name}', '{parent.table_name}'" for parent in parents)
-    report = (
-        links_of(records, LINE_ITEMS, keep=[FACTS.key, "snapshot_ts"])
-        .join(missing, ["parent", "parent_id"], "left_semi")
-        .groupBy(F.expr(f"decode(parent, {table_names}) AS parent_table"), "parent_id")
-        .agg(F.expr("min(snapshot_ts) first_seen"), F.expr(f"count(DISTINCT {FACTS.key}) line_items"))
-    )
-    store.commit(store.write_all(replace=extended | {INFERRED_PARENTS: report}))
+        store.commit(store.write_all(replace=tables))
     return store.read(INFERRED_PARENTS)
 
 

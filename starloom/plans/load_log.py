@@ -109,12 +109,13 @@ class RowCounts:
         earliest = "IF(count(snapshot_ts) = count(*), min(snapshot_ts), NULL) AS snapshot_ts"
         return cls(keys.groupBy("table_name", "row_id").agg(F.expr(earliest)))
 
-    def after(self, table: Table, extract: datetime) -> int:
-        return sum(
+    def outcome(self, extract: datetime, table: Table, cause: str | None) -> Outcome:
+        rows_after = sum(
             count
             for name, arrival, count in self._added
             if name == table.name and (arrival is None or arrival <= extract)
         )
+        return Outcome(extract, table.name, cause, rows_after)
 
 
 def in_extracts(rows: DataFrame, extracts: Iterable[datetime]) -> DataFrame:

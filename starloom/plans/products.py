@@ -16,11 +16,10 @@ from starloom.functions.time import is_one_of
 from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, PRODUCTS
 from starloom.operators import scd2, scd3
 from starloom.operators.pages import with_raw_content
-from starloom.operators.records import of_entities, rejects_of, typed_records
+from starloom.operators.records import of_entities
 from starloom.plans.load_log import LoadLog, Outcome, RowCounts, commit_groups, in_extracts
 from starloom.plans.quarantine import QUARANTINE
-from starloom.plans.staging import stage_extracts
-from starloom.runtime import cached
+from starloom.plans.staging import StagedExtracts
 from starloom.sources.store import TableStore
 
 
@@ -116,7 +115,7 @@ def load_previous_from_snapshots(
         before, listed = store.read(table), in_extracts(snapshots, accepted)
         folders = store.write(table, scd3.replay(before, listed, PRODUCTS.table))
         counts = _PreviousValues().count(before, listed, store.read(table, folders), accepted)
-        done = [Outcome(e, table.name, refused.get(e), counts.after(table, e)) for e in group]
+        done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
         store.commit({table: folders}, outcomes=log.extended(done))
         outcomes += done
     return outcomes
@@ -135,25 +134,25 @@ def _load(
     if not extracts:
         return []
     overtaken = log.overtaken(extracts)
-    pages = of_entities(in_extracts(pages, set(extracts) - overtaken.keys()), [PRODUCTS])
+    pages = of_entities(pages, [PRODUCTS])
+    staged = StagedExtracts(pages, [e for e in extracts if e not in overtaken], store)
+    refused = overtaken if quarantine else overtaken | staged.refusals
 
     outcomes = []
-    with cached(typed_records(pages, [PRODUCTS])) as records:
-        staged = stage_extracts(records, store, strict=not quarantine)
-        refused = staged.refused | overtaken
-        for group in commit_groups(extracts, extracts_per_commit):
-            accepted = [extract for extract in group if extract in staged.sizes]
-            for extract in accepted:
-                staged.replace_staging(extract)
-            before, listed = store.read(table), staged.listings(accepted)
-            merged = {table: dimension.merge(before, listed, accepted)} if accepted else {}
-            set_aside = {}
-            if quarantine:
-                rejects = rejects_of(in_extracts(records, group))
-                set_aside[QUARANTINE] = with_raw_content(rejects, in_extracts(pages, group))
-            folders = store.write_all(replace=merged, append=set_aside)
+    counts = None
+    for group in commit_groups(extracts, extracts_per_commit):
+        accepted = [e for e in group if e in staged.sizes and e not in refused]
+        for extract in accepted:
+            staged.replace_staging(extract)
+        before, listed = store.read(table), staged.listings(accepted)
+        merged = {table: dimension.merge(before, listed, accepted)} if accepted else {}
+        set_aside = {}
+        if quarantine:
+            set_aside[QUARANTINE] = with_raw_content(staged.rejects(group), in_extracts(pages, group))
+        folders = store.write_all(replace=merged, append=set_aside)
+        if accepted or counts is None:
             counts = dimension.count(before, listed, store.read(table, folders.get(table)), accepted)
-            done = [Outcome(e, table.name, refused.get(e), counts.after(table, e)) for e in group]
-            store.commit(folders, outcomes=log.extended(done))
-            outcomes += done
+        done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
+        store.commit(folders, outcomes=log.extended(done))
+        outcomes += done
     return outcomes

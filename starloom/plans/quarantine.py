@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from starloom.model import ENTITIES, RECORD_KEY, RECORD_ORDER, Entity, Table
-from starloom.operators.foreign_keys import fault_orphans
+from starloom.operators.foreign_keys import fault_orphans, late_parents
 from starloom.operators.pages import with_raw_content
 from starloom.operators.records import of_entities, rejects_of, route_entity, typed_records
 from starloom.operators.upsert import upsert
-from starloom.runtime import cached
+from starloom.runtime import temporary_table
+from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
 QUARANTINE = Table(
@@ -34,7 +35,7 @@ def with_ancestors(entities: Sequence[Entity]) -> list[Entity]:
     needed = set(entities)
     for entity in reversed(ENTITIES):
         if entity in needed:
-            needed.update(field.parent for field in entity.foreign_keys)
+            needed.update(entity.parents)
     return [entity for entity in ENTITIES if entity in needed]
 
 
@@ -49,17 +50,18 @@ def load_with_quarantine(
     """
     involved = with_ancestors(entities)
     store.ensure(QUARANTINE, *(entity.table for entity in involved))
-    with cached(typed_records(pages, involved)) as records:
-        judged = {entity: of_entities(records, [entity]) for entity in involved}
-        for child in involved:
-            if child.foreign_keys:
-                parents = [judged[field.parent] for field in child.foreign_keys]
-                judged[child] = fault_orphans(judged[child], child, parents, store.read)
+    with ExitStack() as scratch:
+        decoded = typed_records(use_all_cores(of_entities(pages, involved)), involved)
+        records = scratch.enter_context(temporary_table(decoded))
+        # Parents are judged first, so that an orphan makes orphans of its own children.
+        for child in (entity for entity in involved if entity.parents):
+            late = scratch.enter_context(temporary_table(late_parents(records, child, store.read)))
+            records = fault_orphans(records, child, late)
         merged = {
-            e.table: upsert(store.read(e.table), route_entity(judged[e], e), e.table, RECORD_ORDER)
+            e.table: upsert(store.read(e.table), route_entity(records, e), e.table, RECORD_ORDER)
             for e in entities
         }
-        rejects = rejects_of(reduce(DataFrame.union, (judged[entity] for entity in entities)))
+        rejects = rejects_of(of_entities(records, entities))
         fresh = rejects.join(store.read(QUARANTINE), RECORD_KEY, "left_anti")
         set_aside = {QUARANTINE: with_raw_content(fresh, of_entities(pages, entities))}
         store.commit(store.write_all(replace=merged, append=set_aside))

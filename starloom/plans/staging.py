@@ -2,92 +2,92 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.time import timestamps
-from starloom.model import PRODUCT_STAGING, PRODUCTS, RECORD_KEY
-from starloom.operators.records import SOUND, rejects_of, route_entity, typed_records
+from starloom.model import PRODUCT_STAGING, PRODUCTS
+from starloom.operators.records import SOUND, of_entities, rejects_of, typed_records
 from starloom.operators.upsert import last_write_wins
-from starloom.plans.load_log import LoadLog, Outcome, count_faults, describe, in_extracts
-from starloom.runtime import cached, run_together
+from starloom.plans.load_log import Faults, LoadLog, Outcome, describe, in_extracts
+from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
+# The folder for whatever is not a sound record. Extracts have the folders from 1 on.
+REJECTS = 0
+
 
-@dataclass(frozen=True)
 class StagedExtracts:
-    """Accepted extracts, written side by side under `folder`, and the causes of refused ones.
+    """The product pages of some extracts, decoded once and written to one folder per extract.
 
-    `sizes` has the number of products of each accepted extract that has product pages.
+    A folder holds each product's last sound record. `sizes` counts them for every extract that has
+    product pages, and `refusals` describes the faults and repeated ids of those that have any.
     """
 
-    store: TableStore
-    folder: str
-    sizes: dict[datetime, int]
-    refused: dict[datetime, str]
+    def __init__(self, pages: DataFrame, extracts: Sequence[datetime], store: TableStore):
+        self._extracts = list(extracts)
+        self._store = store.ensure(PRODUCT_STAGING)
+        self._folder = store.new_folder(PRODUCT_STAGING)
+        rows = _staging_rows(pages, extracts)
+        rows.write.partitionBy("extract").parquet(self._folder)
+        self._rows = store.spark.read.schema(rows.schema).parquet(self._folder)
+
+        self.sizes: dict[datetime, int] = {}
+        faults: dict[datetime, Faults] = defaultdict(dict)
+        counts = self._rows.groupBy("snapshot_ts", "extract", "fault").count().collect()
+        for extract, folder, fault, count in counts:
+            self.sizes[extract] = self.sizes.get(extract, 0) + (0 if folder == REJECTS else count)
+            if fault:
+                faults[extract][PRODUCTS.name, fault] = count
+        self.refusals = {extract: describe(found) for extract, found in faults.items()}
 
     def replace_staging(self, extract: datetime) -> None:
-        """Make one accepted extract the whole of the staging table, even if it is empty."""
-        number = list(self.sizes).index(extract) + 1
-        folders = [f"{self.folder}/extract={number}"] if self.sizes[extract] else []
-        self.store.commit({PRODUCT_STAGING: folders})
+        """Make one extract the whole of the staging table, even if it lists no product."""
+        folder = f"{self._folder}/extract={self._number(extract)}"
+        self._store.commit({PRODUCT_STAGING: [folder] if self.sizes[extract] else []})
 
     def listings(self, extracts: Sequence[datetime]) -> DataFrame:
-        """The staged rows of several accepted extracts, with their `snapshot_ts`."""
-        reader = self.store.spark.read.schema(f"{PRODUCT_STAGING.schema}, extract int")
-        staged = reader.parquet(self.folder).selectExpr(
-            *PRODUCT_STAGING.columns, f"element_at({timestamps(self.sizes)}, extract) AS snapshot_ts"
-        )
-        return in_extracts(staged, extracts)
-
-
-def _repeated_keys(records: DataFrame) -> DataFrame:
-    """The last record of each id that has several in an extract. Page copies share one place."""
-    return (
-        records.where(SOUND)
-        .groupBy("entity", "snapshot_ts", "row_id")
-        .agg(F.expr("min(struct(page_no, pos)) first"), F.expr("max(struct(page_no, pos)) last"))
-        .where("first <> last")
-        .selectExpr("entity", "snapshot_ts", "last.*")
-        .selectExpr(*RECORD_KEY, "'repeated_key' AS reason")
-    )
+        """The staged products of several extracts, with their `snapshot_ts`."""
+        chosen = self._rows["extract"].isin([self._number(extract) for extract in extracts])
+        return self._rows.where(chosen).selectExpr(*PRODUCT_STAGING.columns, "snapshot_ts")
 
+    def rejects(self, extracts: Sequence[datetime]) -> DataFrame:
+        """The bad pages and unsound records of several extracts."""
+        return rejects_of(in_extracts(self._rows.where(f"extract = {REJECTS}"), extracts))
 
-def stage_extracts(records: DataFrame, store: TableStore, strict: bool = True) -> StagedExtracts:
-    """Check the extracts in a frame of product records and write the accepted ones in one pass.
+    def _number(self, extract: datetime) -> int:
+        return self._extracts.index(extract) + 1
 
-    If `strict`, a page that is not good, an unsound record or a repeated id refuses its extract.
-    Otherwise these are passed over, and a product's last sound record counts.
-    """
-    store.ensure(PRODUCT_STAGING)
-    products = F.expr(f"count(DISTINCT IF({SOUND}, row_id, NULL))")
-    checks = {"sizes": records.groupBy("snapshot_ts").agg(products).collect}
-    if strict:
-        checks["faults"] = lambda: count_faults(rejects_of(records).union(_repeated_keys(records)))
-    found = run_together(store.spark, checks)
-    refused = {extract: describe(faults) for extract, faults in found.get("faults", {}).items()}
-    sizes = {extract: size for extract, size in sorted(found["sizes"]) if extract not in refused}
-
-    folder = store.new_folder(PRODUCT_STAGING)
-    accepted = route_entity(in_extracts(records, sizes), PRODUCTS)
-    staged = last_write_wins(accepted, ["snapshot_ts", PRODUCTS.key], ["page_no", "pos"])
-    staged.selectExpr(
-        *PRODUCT_STAGING.columns, f"array_position({timestamps(sizes)}, snapshot_ts) AS extract"
-    ).write.partitionBy("extract").parquet(folder)
-    return StagedExtracts(store, folder, sizes, refused)
+
+def _staging_rows(pages: DataFrame, extracts: Sequence[datetime]) -> DataFrame:
+    """One row per extract and product, and one per reject. One shuffle also removes page copies."""
+    place = "struct(page_no, pos)"
+    records = typed_records(use_all_cores(in_extracts(pages, extracts)), [PRODUCTS]).selectExpr(
+        "* EXCEPT (row_id)", f"row_id AS {PRODUCTS.key}", f"IF({SOUND}, NULL, {place}) AS reject"
+    )
+    key = ["snapshot_ts", PRODUCTS.key, "reject"]
+    number = f"int(array_position({timestamps(extracts)}, snapshot_ts))"
+    return last_write_wins(records, key, ["page_no", "pos"], f"min({place}) AS first").selectExpr(
+        "* EXCEPT (fault, reject, first)",
+        f"IF(first = {place}, fault, 'repeated_key') AS fault",
+        f"IF(reject IS NULL, {number}, {REJECTS}) AS extract",
+    )
 
 
 def reload_staging_table(pages: DataFrame, store: TableStore) -> list[Outcome]:
-    """Replace the staging table with each product extract in turn. A refused one leaves it alone."""
+    """Replace the staging table with each product extract in turn.
+
+    A page that is not good, an unsound record or a repeated id refuses the extract, and the table
+    keeps its contents.
+    """
+    pages = of_entities(pages, [PRODUCTS])
     log = LoadLog(store)
-    with cached(typed_records(pages, [PRODUCTS])) as records:
-        extracts = log.pending(records)
-        staged = stage_extracts(in_extracts(records, extracts), store)
-    refused = staged.refused | log.overtaken(extracts)
+    extracts = log.pending(pages)
+    staged = StagedExtracts(pages, extracts, store)
+    refused = staged.refusals | log.overtaken(extracts)
     outcomes = []
     size = store.read(PRODUCT_STAGING).count()
     for extract in extracts:

@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starloom.functions.time import is_one_of
-from starloom.model import ENTITIES, RECORD_ORDER, VALUE_COLUMNS, WAREHOUSE_TABLES, Entity, Table
+from starloom.model import CHILD_ENTITIES, ENTITIES, RECORD_ORDER, VALUE_COLUMNS, WAREHOUSE_TABLES, Entity, Table
 from starloom.operators.foreign_keys import keys_of, unstored_parents
 from starloom.operators.records import (
     SOUND,
@@ -34,7 +34,8 @@ from starloom.plans.load_log import (
     describe,
     in_extracts,
 )
-from starloom.runtime import cached, run_together
+from starloom.runtime import checkpoint, in_background, run_together, temporary_table
+from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
 # For each extract and entity, why its table is refused, or None if it loads.
@@ -67,13 +68,15 @@ def load_warehouse(
 
     outcomes = []
     publish = store.commit if atomic else store.commit_in_order
-    with cached(typed_records(in_extracts(pages, extracts), ENTITIES)) as records:
+    decoded = typed_records(use_all_cores(in_extracts(pages, extracts)), ENTITIES)
+    with temporary_table(decoded) as records:
         verdicts = _judge(records, store, extracts, log.overtaken(extracts), atomic)
-        counts = _row_counts(records, store, verdicts)
+        keys = _keys(records, store, verdicts)
+        counts = in_background(store.spark, partial(RowCounts.of_keys, keys))
         for group in commit_groups(extracts, extracts_per_commit):
             folders = _write_tables(records, store, {e: verdicts[e] for e in group})
             done = [
-                Outcome(extract, entity.table_name, cause, counts.after(entity.table, extract))
+                counts.result().outcome(extract, entity.table, cause)
                 for extract in group
                 for entity, cause in verdicts[extract].items()
             ]
@@ -126,37 +129,38 @@ def _judge(
     more orphans, never fewer, so start from the faults in the records themselves and add orphans
     until none is left. Each pass looks only at the parents that are not stored.
     """
-    faults = count_faults(rejects_of(records))
+    counting = in_background(store.spark, partial(count_faults, rejects_of(records)))
     wanted = [
-        unstored_parents(records, [child], store.read).selectExpr(f"'{child.name}' AS entity", "*")
-        for child in ENTITIES
-        if child.foreign_keys
+        unstored_parents(records, child, store.read).selectExpr(f"'{child.name}' AS entity", "*")
+        for child in CHILD_ENTITIES
     ]
-    with cached(reduce(DataFrame.union, wanted)) as parents:
-        while True:
-            verdicts = {extract: _refusals(faults[extract], atomic) for extract in extracts}
-            verdicts |= {e: dict.fromkeys(ENTITIES, cause) for e, cause in overtaken.items()}
-            in_time = f"listed <= snapshot_ts AND {_is_admitted(verdicts, 'parent', 'listed')}"
-            unknown = (
-                parents.selectExpr("*", "explode(needed_in) AS snapshot_ts")
-                .where(f"{_is_admitted(verdicts)} AND NOT exists(listed_in, listed -> {in_time})")
-                .groupBy("snapshot_ts", "entity", "parent")
-                .count()
-                .collect()
-            )
-            if not unknown:
-                return verdicts
-            for extract, entity, parent, count in unknown:
-                faults[extract][entity, f"unknown {parent}"] = count
-
-
-def _row_counts(records: DataFrame, store: TableStore, verdicts: Verdicts) -> RowCounts:
+    parents = checkpoint(reduce(DataFrame.union, wanted))
+    faults = counting.result()
+    while True:
+        verdicts = {extract: _refusals(faults[extract], atomic) for extract in extracts}
+        verdicts |= {e: dict.fromkeys(ENTITIES, cause) for e, cause in overtaken.items()}
+        in_time = f"listed <= snapshot_ts AND {_is_admitted(verdicts, 'parent', 'listed')}"
+        unknown = (
+            parents.selectExpr("*", "explode(needed_in) AS snapshot_ts")
+            .where(f"{_is_admitted(verdicts)} AND NOT exists(listed_in, listed -> {in_time})")
+            .groupBy("snapshot_ts", "entity", "parent")
+            .count()
+            .collect()
+        )
+        if not unknown:
+            return verdicts
+        for extract, entity, parent, count in unknown:
+            faults[extract][entity, f"unknown {parent}"] = count
+
+
+def _keys(records: DataFrame, store: TableStore, verdicts: Verdicts) -> DataFrame:
+    """The stored keys and those that the extracts load, for counting rows."""
     listed = records.where(f"{SOUND} AND {_is_admitted(verdicts)}")
     keys = listed.select("entity", "row_id", "snapshot_ts").unionByName(
         keys_of(ENTITIES, store.read), allowMissingColumns=True
     )
     table_name = by_entity(ENTITIES, lambda entity: f"'{entity.table_name}'")
-    return RowCounts.of_keys(keys.selectExpr(f"{table_name} AS table_name", "row_id", "snapshot_ts"))
+    return keys.selectExpr(f"{table_name} AS table_name", "row_id", "snapshot_ts")
 
 
 def _write_tables(

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conversion import to_whole_number, too_long
 from starloom.model import (
+    CHILD_ENTITIES,
     ENTITIES,
     LINE_ITEMS,
     MAX_TEXT_LENGTH,
     PAGE_KEY,
     RECORD_KEY,
     RECORD_ORDER,
-    Entity,
     value_types,
 )
-from starloom.operators.foreign_keys import TableReader, late_parents, links_of
+from starloom.operators.foreign_keys import PARENT, TableReader, late_parents, links_of
 from starloom.operators.pages import decode_pages, distinct_pages, objects_of
 from starloom.operators.records import (
     SOUND,
@@ -29,7 +29,7 @@ from starloom.operators.records import (
     coerce_types,
     first_association,
     flatten,
-    lacks_path,
+    lacking_paths,
     of_entities,
     typed_records,
 )
@@ -61,14 +61,9 @@ def page_problems(pages: DataFrame) -> DataFrame:
 
 def missing_paths(pages: DataFrame) -> DataFrame:
     """Each property or association that a record lacks although its table needs it."""
-
-    def lacking(entity: Entity) -> str:
-        tests = [f"IF({lacks_path(field)}, '{field.path}', NULL)" for field in entity.fields]
-        return f"array({', '.join(tests)})"
-
     return (
         objects_of(of_entities(pages, ENTITIES))
-        .selectExpr(*RECORD_KEY, f"explode({by_entity(ENTITIES, lacking)}) AS path", "id")
+        .selectExpr(*RECORD_KEY, f"explode({lacking_paths(ENTITIES)}) AS path", "id")
         .where("path IS NOT NULL")
         .distinct()
     )
@@ -114,18 +109,17 @@ def key_problems(pages: DataFrame) -> DataFrame:
         .selectExpr(*RECORD_KEY, "id IS NULL AS is_null", f"{to_whole_number('id')} AS object_id")
         .distinct()
     )
-    repeated = with_group_aggregates(
-        keys,
-        group=["entity", "snapshot_ts", "object_id"],
-        aggregates=["count(*) AS occurrences", "max(struct(page_no, pos)) AS last"],
-        spread_by=["page_no", "pos"],
-        having="occurrences > 1",
-    ).selectExpr(
-        *RECORD_KEY,
-        "'repeated_key' AS problem",
-        "object_id",
-        "occurrences",
-        "struct(page_no, pos) = last AS is_last",
+    same_id = {"occurrences": "count(*)", "last": "max(struct(page_no, pos))"}
+    repeated = (
+        with_group_aggregates(keys, ["entity", "snapshot_ts", "object_id"], same_id)
+        .where("occurrences > 1")
+        .selectExpr(
+            *RECORD_KEY,
+            "'repeated_key' AS problem",
+            "object_id",
+            "occurrences",
+            "struct(page_no, pos) = last AS is_last",
+        )
     )
     nulls = keys.where("is_null").selectExpr(*RECORD_KEY, "'null_key' AS problem")
     return repeated.unionByName(nulls, allowMissingColumns=True)
@@ -136,18 +130,17 @@ def unknown_parents(pages: DataFrame, stored: TableReader) -> DataFrame:
 
     `arrives_ts` is the first later extract that lists the parent, if there is one.
     """
-    children = [entity for entity in ENTITIES if entity.foreign_keys]
-    columns = [field.column for child in children for field in child.foreign_keys]
+    columns = [field.column for child in CHILD_ENTITIES for field in child.foreign_keys]
     records = checkpoint(
         typed_records(pages, ENTITIES).select(*RECORD_KEY, "row_id", "fault", *columns)
     )
-    links = [
-        links_of(of_entities(records, [child]).where(SOUND), child, keep=[*RECORD_KEY, "row_id"])
-        for child in children
-    ]
+
+    def links_to_late_parents(child: Entity) -> DataFrame:
+        links = links_of(of_entities(records, [child]).where(SOUND), child, [*RECORD_KEY, "row_id"])
+        return links.join(checkpoint(late_parents(records, child, stored)), PARENT)
+
     return (
-        reduce(DataFrame.union, links)
-        .join(late_parents(records, children, stored), ["parent", "parent_id"])
+        reduce(DataFrame.union, map(links_to_late_parents, CHILD_ENTITIES))
         .where("arrives_ts IS NULL OR arrives_ts > snapshot_ts")
         .selectExpr(*RECORD_KEY, "column_name", "row_id AS object_id", "parent_id", "arrives_ts")
         .distinct()

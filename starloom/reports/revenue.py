@@ -16,7 +16,7 @@ from starloom.functions.money import MONEY, amount, money_total, to_money
 from starloom.functions.time import month_of
 from starloom.model import LINE_ITEM_ORDER
 from starloom.operators.intervals import with_version
-from starloom.operators.numbering import with_running_sums
+from starloom.operators.numbering import with_running_sum
 from starloom.operators.upsert import last_write_wins
 from starloom.runtime import checkpoint
 
@@ -110,15 +110,14 @@ def revenue_classes(products: DataFrame, facts: DataFrame) -> DataFrame:
     )
     total = revenues.selectExpr(money_total("revenue")).first()[0]
     classes = " ".join(
-        f"WHEN 100 * (running_revenue - revenue) < {100 * share:f} * {total:f} THEN '{name}'"
+        f"WHEN 100 * (running_sum - revenue) < {100 * share:f} * {total:f} THEN '{name}'"
         for name, share in REVENUE_CLASSES.items()
     )
-    sums = {"revenue_rank": "1", "running_revenue": "revenue"}
-    return with_running_sums(revenues, [F.desc("revenue"), "product_id"], sums).selectExpr(
+    return with_running_sum(revenues, [F.desc("revenue"), "product_id"], "revenue").selectExpr(
         "product_id",
         "revenue",
-        "revenue_rank",
-        f"CAST(running_revenue AS {MONEY}) AS running_revenue",
+        "row_no AS revenue_rank",
+        f"CAST(running_sum AS {MONEY}) AS running_revenue",
         f"CASE WHEN revenue <= 0 THEN '{LONG_TAIL_CLASS}' {classes}"
         f" ELSE '{LONG_TAIL_CLASS}' END AS revenue_class",
     )

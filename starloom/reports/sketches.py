@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import MONEY
 from starloom.model import Table
+from starloom.operators.skew import heavy_hitters
 from starloom.reports.revenue import with_amount
 
 KEY_SKETCHES = Table(
@@ -19,8 +18,8 @@ SKETCHED_KEYS = {"line_item_id": "line_items", "deal_id": "deals", "product_id":
 
 # 2^14 registers take 8 kB and have a standard error of 0.8%.
 HLL_BITS = 14
-# A quantile sketch of this size misplaces a value by about 0.1% of the ranks.
-QUANTILE_SKETCH_SIZE = 2500
+# A quantile sketch of this size misplaces a value by under 0.35% of the ranks, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 800
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -78,20 +77,14 @@ def deal_value_quantiles(facts: DataFrame, deals: DataFrame, products: DataFrame
 
 
 def hot_products(records: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per extract, every product with `share` of its rows, and none with under half of that.
-
-    The frequent-items sketch is sized to miscount by less than a quarter of `share`, and the cut is
-    made halfway between the two limits.
-    """
-    listed, tracked = ceil(2 / share), ceil(12 / share)
+    """Per extract, every product with `share` of its rows, and none with under half of that."""
     return (
         records.where("product_id IS NOT NULL")
         .groupBy("snapshot_ts")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr(f"approx_top_k(product_id, {listed}, {tracked}) AS commonest"),
+            F.expr(f"{heavy_hitters('product_id', share)} AS commonest"),
         )
         .selectExpr("snapshot_ts", "row_count", "inline(commonest) AS (product_id, estimated_rows)")
-        .where(f"estimated_rows >= {0.75 * share}D * row_count")
         .select("snapshot_ts", "product_id", "row_count", "estimated_rows")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.sources.files import Folder
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -53,11 +55,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later joins are planned on the true size."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpoint`, but as Parquet and for one block of actions.
+
+    Readers get only the columns that they ask for, and joins are planned on the true size.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_root(spark)).temporary_child() as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -69,16 +76,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Start an action in a thread that keeps the caller's job group and scheduler pool."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    running = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
-    """Run independent actions at once, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+    """Run independent actions at once, so that a small one does not leave the cluster idle.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    running = {name: in_background(spark, action) for name, action in actions.items()}
+    wait(running.values())
+    return {name: future.result() for name, future in running.items()}
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

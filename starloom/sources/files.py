@@ -1,8 +1,10 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Small metadata files and temporary folders, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +37,12 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path_of(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name}")
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """A new name in this folder. Whatever the block writes there is removed after it."""
+        child = self._path_of(self._path, f"temporary-{uuid.uuid4().hex}")
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

@@ -29,8 +29,9 @@ PRODUCT_UNITS = Table(
 WINDOW_DAYS = 7
 SIGHTINGS = Table(
     "demand_sightings",
-    {"product_id": "bigint", "is_deal": "boolean", "id": "bigint", "days": "array<date>"},
+    {"product_id": "bigint", "is_deal": "boolean", "id": "bigint", "day": "date"},
 )
+SIGHTED = ["product_id", "is_deal", "id"]
 WEEKLY_DEMAND = Table(
     "weekly_demand",
     {
@@ -103,36 +104,26 @@ def weekly_demand(store: TableStore) -> LatestRows:
 def follow_weekly_demand(records: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count distinct items and deals per product in seven-day windows of `created_at`, exactly.
 
-    SIGHTINGS remembers the days on which each item and deal has been seen with a product. A batch
-    adds one to just those windows that its new days reach and the remembered ones do not.
+    SIGHTINGS remembers the days on which each item and deal has been seen with a product. For those
+    with a new day, a batch takes back the windows counted so far and counts them afresh.
     """
     demand = weekly_demand(store.ensure(SIGHTINGS, WEEKLY_DEMAND))
-    who = ["product_id", "is_deal", "id"]
 
     def write(batch: DataFrame) -> Folders:
-        seen = batch.where("product_id IS NOT NULL AND created_at IS NOT NULL").selectExpr(
-            "product_id",
-            "stack(2, false, line_item_id, true, deal_id) AS (is_deal, id)",
-            "date(created_at) AS day",
-        ).where("id IS NOT NULL")
-        remembered = (
-            store.read(SIGHTINGS)
-            .join(seen.select(*who).distinct(), who, "left_semi")
-            .groupBy(*who)
-            .agg(F.expr("flatten(collect_list(days)) AS old_days"))
-        )
-        fresh = checkpoint(
-            seen.groupBy(*who)
-            .agg(F.expr("collect_set(day) AS days"))
-            .join(remembered, who, "left")
-            .selectExpr(*who, "nvl(old_days, array()) AS known", "array_except(days, known) AS days")
-            .where("size(days) > 0")
-        )
-        reached = f"array_except({_window_starts('days')}, {_window_starts('known')})"
+        remembered = store.read(SIGHTINGS)
+        unseen = _sightings(batch).join(remembered, SIGHTINGS.columns, "left_anti")
+        added = store.write(SIGHTINGS, unseen)
+        fresh = store.read(SIGHTINGS, added)
+        known = remembered.join(fresh, SIGHTED, "left_semi")
         gains = (
-            fresh.selectExpr("product_id", "is_deal", f"explode({reached}) AS start")
-            .groupBy(F.expr("CAST(start AS timestamp_ntz) AS window_start"), "product_id")
-            .agg(F.expr("count_if(NOT is_deal) new_items"), F.expr("count_if(is_deal) new_deals"))
+            _windows(fresh.union(known), sign=1)
+            .union(_windows(known, sign=-1))
+            .groupBy(demand.key)
+            .agg(
+                F.expr("sum(IF(is_deal, 0, sign)) AS new_items"),
+                F.expr("sum(IF(is_deal, sign, 0)) AS new_deals"),
+            )
+            .where("new_items + new_deals > 0")
         )
         counts = gains.join(demand.read(keys=gains), demand.key, "left").selectExpr(
             *demand.key,
@@ -140,11 +131,26 @@ def follow_weekly_demand(records: DataFrame, store: TableStore) -> DataStreamWri
             "nvl(deals, 0) + new_deals AS deals",
             f"{store.version} AS revision",
         )
-        return store.write_all(append={SIGHTINGS: fresh}) | {WEEKLY_DEMAND: demand.write(counts)}
+        return {SIGHTINGS: store.folders(SIGHTINGS) + added, WEEKLY_DEMAND: demand.write(counts)}
 
     return commit_each_batch(records, store, write)
 
 
-def _window_starts(days: str) -> str:
-    starts = ", ".join(f"date_sub(day, {back})" for back in range(WINDOW_DAYS))
-    return f"flatten(transform({days}, day -> array({starts})))"
+def _sightings(records: DataFrame) -> DataFrame:
+    ids = "stack(2, false, line_item_id, true, deal_id) AS (is_deal, id)"
+    return records.selectExpr("product_id", ids, "date(created_at) AS day").dropna().distinct()
+
+
+def _windows(sightings: DataFrame, sign: int) -> DataFrame:
+    """Each window that holds a day of an item or deal, once: a day skips those of the one before."""
+    gap = f"datediff(day, lag(day) OVER (PARTITION BY {', '.join(SIGHTED)} ORDER BY day))"
+    return (
+        sightings.selectExpr("*", f"least({gap}, {WINDOW_DAYS}) AS windows")
+        .selectExpr("*", "explode(sequence(0, windows - 1)) AS days_back")
+        .selectExpr(
+            "CAST(date_sub(day, days_back) AS timestamp_ntz) AS window_start",
+            "product_id",
+            "is_deal",
+            f"{sign} AS sign",
+        )
+    )

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Table
+from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Table, value_types
 from starloom.operators.foreign_keys import flag_orphans, missing_parents
 from starloom.operators.pages import decode_pages, distinct_pages, with_raw_content
-from starloom.operators.records import of_entities, rejects_of, route_entity, typed_records
+from starloom.operators.records import SOUND, of_entities, rejects_of, route_entity, typed_records
 from starloom.plans.quarantine import QUARANTINE
-from starloom.runtime import cached, run_together
+from starloom.runtime import cached, checkpoint, run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import Folders, TableStore
 from starloom.streaming.sink import LatestRows, commit_each_batch
@@ -40,11 +40,10 @@ EXTRACT_STATUS = Table(
 )
 LATE_AFTER = "INTERVAL 1 HOUR"
 
-DEAL_PARENTS = [field.parent for field in DEALS.foreign_keys]
 # Stored deals read as having no place in the source, so that any released record wins over them.
 LIVE_DEALS = Table(DEALS.table_name, DEALS.table.types | SOURCE_PLACE)
 WAITING_DEALS = Table("waiting_deals", LIVE_DEALS.types)
-LANDED_KEYS = {p.table: Table(f"landed_{p.name}", {p.key: "bigint"}) for p in DEAL_PARENTS}
+LANDED_KEYS = {p.table: Table(f"landed_{p.name}", {p.key: "bigint"}) for p in DEALS.parents}
 
 
 def follow_records(pages: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -52,8 +51,7 @@ def follow_records(pages: DataFrame, store: TableStore) -> DataStreamWriter:
     store.ensure(QUARANTINE, *FEEDS.values())
 
     def write(batch: DataFrame) -> Folders:
-        with cached(batch), cached(typed_records(batch, ENTITIES)) as records:
-            records.count()
+        with cached(batch), temporary_table(typed_records(batch, ENTITIES)) as records:
             outputs = {feed: route_entity(records, entity) for entity, feed in FEEDS.items()}
             outputs[QUARANTINE] = with_raw_content(rejects_of(records), batch)
             return store.write_all(append=outputs)
@@ -111,22 +109,24 @@ def follow_deals(pages: DataFrame, store: TableStore) -> DataStreamWriter:
         return store.read(parent).select(parent.key).union(store.read(landed, folders.get(landed)))
 
     def write(batch: DataFrame) -> Folders:
-        with cached(typed_records(use_all_cores(batch), [*DEAL_PARENTS, DEALS])) as records:
-            records.count()
-            arrivals = {
-                LANDED_KEYS[parent.table]: route_entity(records, parent)
-                .select(parent.key)
-                .distinct()
-                .join(known_keys(parent.table, {}), parent.key, "left_anti")
-                for parent in DEAL_PARENTS
-            }
-            folders = store.write_all(append=arrivals)
-            due = route_entity(records, DEALS).unionByName(store.read(WAITING_DEALS))
-            missing = missing_parents(due, DEALS, partial(known_keys, folders=folders))
+        decoded = typed_records(use_all_cores(batch), [*DEALS.parents, DEALS])
+        records = checkpoint(decoded.drop(*value_types(DEALS.parents)).where(SOUND))
+        arrivals = {
+            LANDED_KEYS[parent.table]: of_entities(records, [parent])
+            .selectExpr(f"row_id AS {parent.key}")
+            .distinct()
+            .join(known_keys(parent.table, {}), parent.key, "left_anti")
+            for parent in DEALS.parents
+        }
+        folders = store.write_all(append=arrivals)
+        due = route_entity(records, DEALS).unionByName(store.read(WAITING_DEALS))
+        unknown = missing_parents(due, DEALS, partial(known_keys, folders=folders))
+        with temporary_table(unknown) as missing:
             tried = flag_orphans(due, DEALS, missing)
+            released, parked = tried.where("NOT is_orphan"), tried.where("is_orphan").distinct()
             writes = {
-                LIVE_DEALS: partial(deals.write, deals.winners(tried.where("NOT is_orphan"))),
-                WAITING_DEALS: partial(store.write, WAITING_DEALS, tried.where("is_orphan").distinct()),
+                LIVE_DEALS: partial(deals.write, deals.winners(released)),
+                WAITING_DEALS: partial(store.write, WAITING_DEALS, parked),
             }
             return folders | run_together(store.spark, writes)
 
