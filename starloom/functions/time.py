@@ -24,9 +24,14 @@ def is_one_of(time: str, moments: Iterable[datetime]) -> str:
     return f"({time} IN ({listed}))" if listed else "false"
 
 
-def epoch_micros(time: str) -> str:
-    """Microseconds since 1970."""
-    return f"timestampdiff(MICROSECOND, {EPOCH}, {time})"
+def seconds_between(start: str, end: str) -> str:
+    """Exact seconds, as a decimal. `timestampdiff` would pass through the session's zone."""
+    return f"CAST({end} - {start} AS decimal(18,6))"
+
+
+def to_instant(time: str) -> str:
+    """The time read as UTC, in the zoned type that watermarks require."""
+    return f"timestamp_seconds({seconds_between(EPOCH, time)})"
 
 
 def month_of(time: str) -> str:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.time import timestamps
+from starloom.functions.time import seconds_between, timestamps
 from starloom.model import PRODUCTS
 from starloom.operators.scd2 import replayed_versions
 
@@ -21,7 +21,7 @@ LATE_AFTER = timedelta(hours=24)
 
 
 def interval_audit(history: DataFrame) -> DataFrame:
-    """Per product, its open versions, gaps and overlaps, and whether an all-null version froze it."""
+    """Per product, its open versions, gaps and overlaps, and whether a null version froze it."""
     all_null = " AND ".join(f"{column} IS NULL" for column in PRODUCTS.table.attributes)
     return (
         history.selectExpr("*", f"{all_null} AS is_blank")
@@ -76,17 +76,17 @@ def constant_price_periods(history: DataFrame) -> DataFrame:
 def time_weighted_prices(history: DataFrame, months: Sequence[datetime]) -> DataFrame:
     """Per product and month, the mean price weighted by how long each version was valid in it."""
     month_end = "month + INTERVAL 1 MONTH"
-    shared = f"timestampdiff(MICROSECOND, greatest(start_date, month), least(end_date, {month_end}))"
+    shared = seconds_between("greatest(start_date, month)", f"least(end_date, {month_end})")
     return (
         history.where("price IS NOT NULL")
         .repartition("product_id")
         .selectExpr("*", f"explode({timestamps(months)}) AS month")
-        .selectExpr("product_id", "date(month) AS month_start", "price", f"{shared} AS micros")
-        .where("micros > 0")
+        .selectExpr("product_id", "date(month) AS month_start", "price", f"{shared} AS seconds")
+        .where("seconds > 0")
         .groupBy("product_id", "month_start")
         .agg(
-            F.expr("sum(micros) / 1e6D AS covered_seconds"),
-            F.expr("sum(double(price) * micros) / sum(micros) AS average_price"),
+            F.expr("double(sum(seconds)) AS covered_seconds"),
+            F.expr("sum(double(price) * seconds) / sum(seconds) AS average_price"),
             F.expr("min(price) AS min_price"),
             F.expr("max(price) AS max_price"),
         )

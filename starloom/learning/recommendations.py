@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starloom.learning.clusters import SEED, with_cluster
 from starloom.operators.numbering import with_row_number
+from starloom.operators.skew import lookup
+from starloom.reports.revenue import with_company
 from starloom.runtime import checkpoint, small_frame
 
 # A fifth of the purchases is kept from the model, so that its lists can be tested against them.
@@ -23,7 +25,7 @@ RANKS_PER_ROW = 10_000
 
 def purchases(facts: DataFrame, deals: DataFrame) -> DataFrame:
     """The distinct pairs of a company and a product on one of its deals."""
-    return facts.join(deals, "deal_id").select("company_id", "product_id").dropna().distinct()
+    return with_company(facts, deals).select("company_id", "product_id").dropna().distinct()
 
 
 def recommend(bought: DataFrame, places: int = 10, max_clusters: int = 16) -> DataFrame:
@@ -71,9 +73,9 @@ def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
     sizes = sorted(members.groupBy("cluster").count().collect())
     buyers = [F.expr(f"count_if(cluster = {cluster})") for cluster, _ in sizes]
     products = checkpoint(
-        bought.join(members, "company_id")
+        lookup(bought, members, "company_id")
         .groupBy("product_id")
-        .agg(F.expr("count(*) AS all_buyers"), F.array(*buyers).cast("array<bigint>").alias("split"))
+        .agg(F.expr("count(*) AS all_buyers"), F.array(*buyers).alias("split"))
     )
     clusters = small_frame(
         bought.sparkSession,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.learning.clusters import with_cluster
+from starloom.reports.revenue import with_company
 
 MEASURES = ["deals", "line_items", "products"]
 
@@ -14,7 +15,7 @@ def company_activity(companies: DataFrame, deals: DataFrame, facts: DataFrame) -
     """Every company's numbers of deals, line items and distinct products."""
     dealing = deals.groupBy("company_id").agg(F.expr("count(*) AS deals"))
     buying = (
-        facts.join(deals, "deal_id")
+        with_company(facts, deals)
         .groupBy("company_id")
         .agg(F.expr("count(*) AS line_items"), F.expr("count(DISTINCT product_id) AS products"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import match_key
 from starloom.model import CONTACTS, DEALS, Table
 from starloom.operators.components import connected_components
-from starloom.operators.skew import with_group_aggregates
+from starloom.operators.skew import lookup, with_group_aggregates
 from starloom.runtime import checkpoint
 from starloom.sources.store import TableStore
 
@@ -53,7 +53,7 @@ def duplicate_contacts(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     keys = contacts.selectExpr(
         "contact_id", *(f"{match_key(column)} AS {column}" for column in CONTACTS.table.attributes)
     )
-    employed = checkpoint(keys.join(deals.drop("deal_id").distinct(), "contact_id"))
+    employed = checkpoint(lookup(deals.drop("deal_id").distinct(), keys, "contact_id", "inner"))
     same_address = _with_hub(keys, "contact_id", ["email"])
     same_name = _with_hub(employed, "contact_id", ["firstname", "lastname", "company_id"])
     links = same_address.select("contact_id", "hub").union(same_name.select("contact_id", "hub"))
@@ -71,12 +71,12 @@ def merge_contacts(store: TableStore) -> DataFrame:
     sized = with_group_aggregates(duplicates, ["survivor_id"], {"size": "count(*)"})
     tables = {
         CONTACTS.table: contacts.join(merged_away, "contact_id", "left_anti"),
-        DEALS.table: deals.join(merged_away, "contact_id", "left").selectExpr(
+        DEALS.table: lookup(deals, merged_away, "contact_id").selectExpr(
             "deal_id", "nvl(survivor_id, contact_id) AS contact_id", "company_id"
         ),
         CONTACT_SURVIVORS: contacts.join(sized, "contact_id", "left").selectExpr(
             "contact_id", "nvl(survivor_id, contact_id) survivor_id", "nvl(size, 1) group_size"
         ),
     }
-    store.commit(store.write_all(replace=tables))
+    store.commit(store.write_all(tables))
     return store.read(CONTACT_SURVIVORS)

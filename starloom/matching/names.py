@@ -20,8 +20,9 @@ def similar_companies(companies: DataFrame, threshold: Fraction = Fraction(7, 10
     companies only at the end, where every pair formed is a row of the result.
     """
     names = companies.selectExpr("company_id", f"{single_spaced(match_key('name'))} AS name")
+    names = names.where("length(name) >= 3")
     per_name = {"id": "min(company_id)", "namesakes": "count(*)"}
-    bearers = checkpoint(with_group_aggregates(names.where("length(name) >= 3"), ["name"], per_name))
+    bearers = checkpoint(with_group_aggregates(names, ["name"], per_name))
     equal = pairs_within(bearers.where("namesakes > 1"), "id", "company_id", "namesakes")
     distinct_names = bearers.where("company_id = id")
     similar = (

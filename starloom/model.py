@@ -167,6 +167,13 @@ PRODUCT_STAGING = Table("stg_products", PRODUCTS.table.types)
 PRODUCT_HISTORY = versioned_table("dim2_products", PRODUCTS.table)
 PRODUCT_PREVIOUS = previous_value_table("dim3_products", PRODUCTS.table)
 
+# The folder in which each of the three daily loads keeps its tables.
+LOAD_FOLDERS = {
+    "warehouse": WAREHOUSE_TABLES,
+    "product_history": (PRODUCT_HISTORY,),
+    "product_previous": (PRODUCT_PREVIOUS,),
+}
+
 PAGES = Table(
     "crm_pages",
     {

@@ -16,9 +16,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import lookup
 from starloom.runtime import checkpoint
 
 # Tasks carry the two functions that they run, so executors need not have the package installed.
@@ -30,10 +31,12 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` in the two bigint columns of `edges`, its `component`'s smallest node."""
     contract = partial(_contract_partition, limit=edges_per_task)
+    edges = edges.toDF("a", "b")
     passes = []
     while True:
+        # Sorting also makes a task that runs again contract the same portions as before.
         roots = checkpoint(
-            edges.toDF("a", "b")
+            edges.sortWithinPartitions(_neighbour_order(len(passes)))
             .mapInArrow(contract, "node bigint, root bigint")
             .groupBy("node")
             .agg(F.expr("min(root) AS root"), F.expr("collect_set(root) AS roots"))
@@ -43,19 +46,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         remaining = edges.count()
         if not remaining:
             break
-        edges = _bring_neighbours_together(edges, ceil(remaining / edges_per_task), len(passes))
+        # Ranges, unlike hashes, can split the edges of a hub.
+        tasks = ceil(remaining / edges_per_task)
+        edges = edges.repartitionByRange(tasks, *_neighbour_order(len(passes)))
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        relabelled = earlier.join(labels.toDF("root", "final"), "root", "left")
+        relabelled = lookup(earlier, labels.toDF("root", "final"), "root")
         labels = checkpoint(relabelled.selectExpr("node", "nvl(final, root) AS root"))
     return labels.toDF("node", "component")
 
 
-def _bring_neighbours_together(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Sort edges by a randomly preferred end. Ranges, unlike hashes, can split a hub's edges."""
+def _neighbour_order(seed: int) -> list[Column]:
+    """An order that brings edges together at one of their ends, chosen at random in each pass."""
     ends = f"xxhash64(a, {seed}), xxhash64(b, {seed})"
-    return edges.repartitionByRange(tasks, F.expr(f"least({ends})"), F.expr(f"greatest({ends})"))
+    return [F.expr(f"least({ends})"), F.expr(f"greatest({ends})")]
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,8 @@ def _mentions(records: DataFrame, child: Entity) -> DataFrame:
     """Each extract in which a parent is `needed` by a sound record of `child`, or is `listed`."""
     sound = records.where(SOUND)
     needs = links_of(of_entities(sound, [child]), child, keep=["snapshot_ts AS needed"])
-    listings = of_entities(sound, child.parents).selectExpr("entity", "row_id", "NULL", "snapshot_ts")
+    parents = of_entities(sound, child.parents)
+    listings = parents.selectExpr("entity", "row_id", "NULL", "snapshot_ts")
     return needs.selectExpr(*PARENT, "needed", "NULL AS listed").union(listings)
 
 

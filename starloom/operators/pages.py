@@ -95,13 +95,16 @@ def objects_of(pages: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFrame:
     return explode_results(pages, parts).where(f"pos <> {WHOLE_PAGE}")
 
 
-def with_raw_content(rejects: DataFrame, pages: DataFrame) -> DataFrame:
-    """Give each rejected page or record, once, its `reason` and its JSON text as `content`.
+def rejects_by_page(rejects: DataFrame) -> DataFrame:
+    """Each page's distinct rejects as an array, which the size of the page bounds."""
+    return rejects.groupBy(PAGE_KEY).agg(F.expr("collect_set(struct(pos, reason)) AS rejects"))
 
-    The text is looked up afterwards, so that the records that pass never carry it. Rejects are
-    grouped by page, which bounds a group by the page size and parses each body once.
+
+def with_raw_content(by_page: DataFrame, pages: DataFrame) -> DataFrame:
+    """Turn `rejects_by_page` into one row per reject, with its JSON text as `content`.
+
+    The text is looked up afterwards, so that the records that pass never carry it.
     """
-    by_page = rejects.groupBy(PAGE_KEY).agg(F.expr("collect_set(struct(pos, reason)) AS rejects"))
     return (
         distinct_pages(pages.select(*PAGE_KEY, "status", "body").join(by_page, PAGE_KEY))
         .selectExpr("*", "from_json(body, 'results array<string>').results AS texts")

@@ -55,10 +55,12 @@ def lacks_path(field: Field) -> str:
     return f"NOT coalesce({present}, false)"
 
 
-def by_entity(entities: Iterable[Entity], expression: Callable[[Entity], str]) -> str:
-    """Pick each row's expression by its entity."""
+def by_entity(
+    entities: Iterable[Entity], expression: Callable[[Entity], str], name: str = "entity"
+) -> str:
+    """Pick each row's expression by the entity in its column `name`."""
     branches = " ".join(f"WHEN '{entity.name}' THEN {expression(entity)}" for entity in entities)
-    return f"CASE entity {branches} END"
+    return f"CASE {name} {branches} END"
 
 
 def of_entities(rows: DataFrame, entities: Iterable[Entity]) -> DataFrame:

@@ -135,8 +135,8 @@ def _versions_from_edits(edits: DataFrame, table: Table, history: DataFrame | No
     end = _first_differing("slice(edits, place + 2, size(edits))", table)
     candidates = edits.selectExpr(
         table.key,
-        f"""transform(edits, (version, place) ->
-            struct(version.snapshot_ts AS start_date, {end} AS end_date, {values})) AS candidates""",
+        f"""transform(edits, (version, place) -> struct(
+            version.snapshot_ts AS start_date, {end} AS end_date, {values})) AS candidates""",
     )
     if history is not None:
         candidate = f"struct(start_date, end_date, {', '.join(table.attributes)})"

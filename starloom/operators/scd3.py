@@ -34,7 +34,9 @@ def _last_two(states: DataFrame, table: Table, before_first: str = "NULL") -> Da
 def _shift(dimension: DataFrame, loads: DataFrame, table: Table, on_change: bool) -> DataFrame:
     """Apply each key's array of loaded values, `states`, to the dimension."""
     stored = dimension.selectExpr(
-        table.key, f"{_values(table, 'previous_')} AS previous", f"array({_values(table)}) AS stored"
+        table.key,
+        f"{_values(table, 'previous_')} AS previous",
+        f"array({_values(table)}) AS stored",
     )
     states = stored.join(loads, table.key, "full").selectExpr(
         table.key, "previous", "concat(nvl(stored, array()), nvl(states, array())) AS states"

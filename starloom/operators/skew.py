@@ -8,10 +8,12 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import shuffle_partitions
+from starloom.runtime import fits_broadcast, shuffle_partitions
 
 # However many partitions there are, no group under this share of the rows counts as hot.
 MIN_HOT_SHARE = 1e-4
+# Salts land on partitions at random, so it takes a few per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def heavy_hitters(value: str, share: float) -> str:
@@ -21,7 +23,8 @@ def heavy_hitters(value: str, share: float) -> str:
     sized to miscount by less than a quarter of `share`, and the cut lies halfway between the two.
     """
     commonest = f"approx_top_k({value}, {ceil(2 / share)}, {ceil(12 / share)})"
-    return f"filter({commonest}, top -> top.count >= {0.75 * share}D * count({value}))"
+    is_heavy = f"top.item IS NOT NULL AND top.count >= {0.75 * share}D * count({value})"
+    return f"filter({commonest}, top -> {is_heavy})"
 
 
 def hot_values(rows: DataFrame, value: str) -> list:
@@ -33,6 +36,35 @@ def hot_values(rows: DataFrame, value: str) -> list:
     return sorted(rows.selectExpr(f"{heavy_hitters(value, share)}.item").first()[0])
 
 
+def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:
+    """A test for the hot groups of `rows`, the null group included. None if there are none."""
+    digest = f"xxhash64({', '.join(group)})"
+    hot = hot_values(rows, digest)
+    return f"{digest} IN ({', '.join(map(str, hot))})" if hot else None
+
+
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows, of which any share may have one key, to a dimension of any size.
+
+    A dimension within the broadcast threshold is left to Spark. Beyond it, the rows of hot keys are
+    salted over all partitions, and only those keys' dimension rows are copied to each. Finding them
+    takes a pass over the key column: of `keys_from`, if `rows` would be costly to compute twice.
+    """
+    is_hot = None if fits_broadcast(dimension) else _in_hot_group(keys_from or rows, [key])
+    if not is_hot:
+        return rows.join(dimension, key, how)
+    salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)}, 1)"
+    salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS salt")
+    copied = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    return salted.join(copied, [key, "salt"], how).drop("salt")
+
+
 def with_group_aggregates(
     rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
@@ -48,11 +80,10 @@ def with_group_aggregates(
     keys = ", ".join(group)
     rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in group))
     windows = [f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in aggregates.items()]
-    hot = hot_values(rows, f"xxhash64({keys})")
-    if not hot:
+    is_hot = _in_hot_group(rows, group)
+    if not is_hot:
         return rows.selectExpr("*", *windows)
 
-    is_hot = f"xxhash64({keys}) IN ({', '.join(map(str, hot))})"
     crowded = rows.where(is_hot)
     totals = crowded.groupBy(*group).agg(*(F.expr(s).alias(n) for n, s in aggregates.items()))
     ordinary = rows.where(f"NOT {is_hot}").selectExpr("*", *windows)

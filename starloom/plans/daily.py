@@ -6,19 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, WAREHOUSE_TABLES, Table
+from starloom.model import LOAD_FOLDERS, PAGES
 from starloom.plans.load_log import RUN_LOG, LoadLog, Outcome, outcomes_frame
 from starloom.plans.products import load_product_history, load_product_previous
 from starloom.plans.warehouse import load_warehouse
 from starloom.runtime import run_together
-from starloom.sources.datasets import read_pages
+from starloom.sources.datasets import read_table
 from starloom.sources.store import TableStore
 
-# Each load's folder under the warehouse root, its entry point and the tables that it maintains.
 LOADS = {
-    "warehouse": (load_warehouse, WAREHOUSE_TABLES),
-    "product_history": (load_product_history, (PRODUCT_HISTORY,)),
-    "product_previous": (load_product_previous, (PRODUCT_PREVIOUS,)),
+    "warehouse": load_warehouse,
+    "product_history": load_product_history,
+    "product_previous": load_product_previous,
 }
 
 
@@ -34,24 +33,17 @@ def run_daily_loads(
 
     The loads run side by side and each skips the extracts that it has dealt with, so this can be
     scheduled at any interval and repeated after a failure. Absent tables start as those of
-    `seed_dir`, or empty. Returns the run log of all calls so far, as written.
+    `seed_dir`, or empty. Afterwards `root` can be read as a dataset.
+
+    Returns the run log of all calls so far, as written.
     """
-    pages = read_pages(spark, input_dir)
+    pages = read_table(spark, input_dir, PAGES)
 
     def run(name: str) -> list[Outcome]:
-        load, tables = LOADS[name]
-        store = TableStore(spark, f"{root}/{name}").ensure(*tables, seed_dir=seed_dir)
-        load(pages, store, retry_refused=retry_refused)
+        store = TableStore(spark, f"{root}/{name}").ensure(*LOAD_FOLDERS[name], seed_dir=seed_dir)
+        LOADS[name](pages, store, retry_refused=retry_refused)
         return LoadLog(store).outcomes
 
     logs = run_together(spark, {name: partial(run, name) for name in LOADS})
     entries = outcomes_frame(spark, (outcome for log in logs.values() for outcome in log))
     return TableStore(spark, f"{root}/log").save(RUN_LOG, entries.coalesce(1))
-
-
-def read_loaded_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    """One of the seven tables that `run_daily_loads` keeps under `root`."""
-    for name, (_, tables) in LOADS.items():
-        if table in tables:
-            return TableStore(spark, f"{root}/{name}").read(table)
-    raise LookupError(f"No daily load maintains {table.name}")

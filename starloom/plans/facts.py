@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starloom.operators.foreign_keys import PARENT, flag_orphans, links_of, miss
 from starloom.operators.timelines import extract_times
 from starloom.operators.upsert import classify, last_write_wins, upsert
 from starloom.plans.load_log import in_extracts
-from starloom.runtime import temporary_table
+from starloom.runtime import run_together, temporary_table
 from starloom.sources.store import TableStore
 
 FACTS = LINE_ITEMS.table
@@ -48,7 +49,11 @@ def backfill_facts(records: DataFrame, store: TableStore) -> None:
         merged = upsert(store.read(FACTS), flagged.where("NOT is_orphan"), FACTS, LINE_ITEM_ORDER)
         orphans = flagged.where("is_orphan").distinct()
         fresh = orphans.join(store.read(ORPHAN_RECORDS), LINE_ITEM_ORDER, "left_anti")
-        store.commit(store.write_all(replace={FACTS: merged}, append={ORPHAN_RECORDS: fresh}))
+        writes = {
+            FACTS: partial(store.write, FACTS, merged),
+            ORPHAN_RECORDS: partial(store.append, ORPHAN_RECORDS, fresh),
+        }
+        store.commit(run_together(store.spark, writes))
 
 
 def preview_backfill(records: DataFrame, facts: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def add_missing_parents(records: DataFrame, store: TableStore) -> DataFrame:
                 F.expr(f"count(DISTINCT {FACTS.key}) AS line_items"),
             )
         )
-        store.commit(store.write_all(replace=tables))
+        store.commit(store.write_all(tables))
     return store.read(INFERRED_PARENTS)
 
 
@@ -120,7 +125,7 @@ def record_fact_loads(records: DataFrame, store: TableStore) -> None:
         )
     )
     store.commit(
-        store.write_all(append={FACT_LOADS: loads}),
+        {FACT_LOADS: store.append(FACT_LOADS, loads)},
         fact_loads=[extract.isoformat() for extract in loaded + extracts],
     )
 

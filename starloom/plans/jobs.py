@@ -14,6 +14,7 @@ from starloom.model import (
     DEALS,
     LINE_ITEM_RECORDS,
     LINE_ITEMS,
+    PAGES,
     PRODUCT_HISTORY,
     PRODUCT_PREVIOUS,
     PRODUCT_STAGING,
@@ -29,14 +30,14 @@ from starloom.plans.quarantine import QUARANTINE, load_with_quarantine, with_anc
 from starloom.plans.staging import reload_staging_table
 from starloom.plans.warehouse import load_warehouse, warehouse_rows
 from starloom.runtime import scratch_folder
-from starloom.sources.datasets import read_pages, read_table, read_tables
+from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.store import open_store
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load four dimensions and the fact table, each extract as far as it is free of faults."""
     store = open_store(spark, output_dir).ensure(*WAREHOUSE_TABLES, seed_dir=data_dir)
-    load_warehouse(read_pages(spark, data_dir), store)
+    load_warehouse(read_table(spark, data_dir, PAGES), store)
     return warehouse_rows(store)
 
 
@@ -45,7 +46,7 @@ def warehouse_load_atomic(
 ) -> DataFrame:
     """Load the five tables all or nothing, so that readers never see them from different days."""
     store = open_store(spark, output_dir).ensure(*WAREHOUSE_TABLES, seed_dir=data_dir)
-    load_warehouse(read_pages(spark, data_dir), store, atomic=True)
+    load_warehouse(read_table(spark, data_dir, PAGES), store, atomic=True)
     return warehouse_rows(store)
 
 
@@ -54,7 +55,7 @@ def warehouse_load_quarantine(
 ) -> DataFrame:
     """Load the five tables around bad pages, faulty records and orphans, and list those."""
     store = open_store(spark, output_dir).ensure(*WAREHOUSE_TABLES, seed_dir=data_dir)
-    load_with_quarantine(read_pages(spark, data_dir), store)
+    load_with_quarantine(read_table(spark, data_dir, PAGES), store)
     return store.read(QUARANTINE).select(*RECORD_KEY, "reason")
 
 
@@ -63,7 +64,7 @@ def product_history_load(
 ) -> DataFrame:
     """Load product pages into the version history, refusing faulty extracts."""
     store = open_store(spark, output_dir).ensure(PRODUCT_HISTORY, seed_dir=data_dir)
-    load_product_history(read_pages(spark, data_dir), store)
+    load_product_history(read_table(spark, data_dir, PAGES), store)
     return store.read(PRODUCT_HISTORY)
 
 
@@ -72,7 +73,7 @@ def product_history_load_quarantine(
 ) -> DataFrame:
     """Load product pages into the version history, setting faults aside instead of losing a day."""
     store = open_store(spark, output_dir).ensure(PRODUCT_HISTORY, seed_dir=data_dir)
-    load_product_history(read_pages(spark, data_dir), store, quarantine=True)
+    load_product_history(read_table(spark, data_dir, PAGES), store, quarantine=True)
     return store.read(PRODUCT_HISTORY)
 
 
@@ -81,7 +82,7 @@ def product_previous_load(
 ) -> DataFrame:
     """Load product pages into the previous-value dimension, refusing faulty extracts."""
     store = open_store(spark, output_dir).ensure(PRODUCT_PREVIOUS, seed_dir=data_dir)
-    load_product_previous(read_pages(spark, data_dir), store)
+    load_product_previous(read_table(spark, data_dir, PAGES), store)
     return store.read(PRODUCT_PREVIOUS)
 
 
@@ -97,7 +98,7 @@ def daily_loads_run_log(
 def reload_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill the product staging table from each extract that passes the checks."""
     store = open_store(spark, output_dir).ensure(PRODUCT_STAGING, seed_dir=data_dir)
-    reload_staging_table(read_pages(spark, data_dir), store)
+    reload_staging_table(read_table(spark, data_dir, PAGES), store)
     return store.read(PRODUCT_STAGING)
 
 
@@ -106,7 +107,7 @@ def _catch_up(
 ) -> DataFrame:
     tables = [involved.table for involved in with_ancestors([entity])]
     store = open_store(spark, output_dir).ensure(*tables, seed_dir=data_dir)
-    load_with_quarantine(read_pages(spark, data_dir), store, [entity])
+    load_with_quarantine(read_table(spark, data_dir, PAGES), store, [entity])
     return store.read(entity.table)
 
 

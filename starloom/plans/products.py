@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from starloom.functions.time import is_one_of
 from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, PRODUCTS
 from starloom.operators import scd2, scd3
-from starloom.operators.pages import with_raw_content
 from starloom.operators.records import of_entities
 from starloom.plans.load_log import LoadLog, Outcome, RowCounts, commit_groups, in_extracts
-from starloom.plans.quarantine import QUARANTINE
+from starloom.plans.quarantine import QUARANTINE, write_quarantine
 from starloom.plans.staging import StagedExtracts
 from starloom.sources.store import TableStore
 
@@ -80,7 +79,7 @@ def load_product_history(
 def roll_back_product_history(store: TableStore, moment: datetime) -> None:
     """Undo the loads after `moment` and forget their extracts, so that they can be loaded again."""
     restored = scd2.rollback(store.read(PRODUCT_HISTORY), moment)
-    folders = store.write_all(replace={PRODUCT_HISTORY: restored})
+    folders = {PRODUCT_HISTORY: store.write(PRODUCT_HISTORY, restored)}
     store.commit(folders, outcomes=LoadLog(store).truncated(moment))
 
 
@@ -145,13 +144,15 @@ def _load(
         for extract in accepted:
             staged.replace_staging(extract)
         before, listed = store.read(table), staged.listings(accepted)
-        merged = {table: dimension.merge(before, listed, accepted)} if accepted else {}
-        set_aside = {}
+        folders = {}
+        if accepted:
+            folders[table] = store.write(table, dimension.merge(before, listed, accepted))
         if quarantine:
-            set_aside[QUARANTINE] = with_raw_content(staged.rejects(group), in_extracts(pages, group))
-        folders = store.write_all(replace=merged, append=set_aside)
+            rejects = staged.rejects(group)
+            folders[QUARANTINE] = write_quarantine(rejects, in_extracts(pages, group), store)
         if accepted or counts is None:
-            counts = dimension.count(before, listed, store.read(table, folders.get(table)), accepted)
+            after = store.read(table, folders.get(table))
+            counts = dimension.count(before, listed, after, accepted)
         done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
         store.commit(folders, outcomes=log.extended(done))
         outcomes += done

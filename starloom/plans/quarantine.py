@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.model import ENTITIES, RECORD_KEY, RECORD_ORDER, Entity, Table
+from starloom.model import ENTITIES, RECORD_KEY, Entity, Table
 from starloom.operators.foreign_keys import fault_orphans, late_parents
-from starloom.operators.pages import with_raw_content
-from starloom.operators.records import of_entities, rejects_of, route_entity, typed_records
-from starloom.operators.upsert import upsert
-from starloom.runtime import temporary_table
+from starloom.operators.pages import rejects_by_page, with_raw_content
+from starloom.operators.records import of_entities, rejects_of, typed_records
+from starloom.plans.warehouse import write_upserted
+from starloom.runtime import run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
@@ -30,6 +31,12 @@ QUARANTINE = Table(
 )
 
 
+def write_quarantine(rejects: DataFrame, pages: DataFrame, store: TableStore) -> list[str]:
+    """Add rejects, with their raw text from `pages`, to the quarantine, ready to be committed."""
+    with temporary_table(rejects_by_page(rejects)) as by_page:
+        return store.append(QUARANTINE, with_raw_content(by_page, pages))
+
+
 def with_ancestors(entities: Sequence[Entity]) -> list[Entity]:
     """The entities and all that they point at, directly or not, in load order."""
     needed = set(entities)
@@ -45,23 +52,21 @@ def load_with_quarantine(
     """Catch up the tables of `entities` from all the extracts in `pages`, in one commit.
 
     Bad pages, unsound records and orphans go to the quarantine with their reason and raw text. A
-    record that is set aside is no parent for others. Of a key's remaining records the last wins,
-    so `pages` must reach up to the newest extract loaded. Repeating the call changes nothing.
+    record that is set aside is no parent for others and is not tried again. Of a key's remaining
+    records the last wins, so `pages` must reach up to the newest extract loaded. Repeating the call
+    changes nothing.
     """
     involved = with_ancestors(entities)
     store.ensure(QUARANTINE, *(entity.table for entity in involved))
     with ExitStack() as scratch:
         decoded = typed_records(use_all_cores(of_entities(pages, involved)), involved)
-        records = scratch.enter_context(temporary_table(decoded))
+        untried = decoded.join(store.read(QUARANTINE), RECORD_KEY, "left_anti")
+        records = scratch.enter_context(temporary_table(untried))
         # Parents are judged first, so that an orphan makes orphans of its own children.
         for child in (entity for entity in involved if entity.parents):
             late = scratch.enter_context(temporary_table(late_parents(records, child, store.read)))
             records = fault_orphans(records, child, late)
-        merged = {
-            e.table: upsert(store.read(e.table), route_entity(records, e), e.table, RECORD_ORDER)
-            for e in entities
-        }
         rejects = rejects_of(of_entities(records, entities))
-        fresh = rejects.join(store.read(QUARANTINE), RECORD_KEY, "left_anti")
-        set_aside = {QUARANTINE: with_raw_content(fresh, of_entities(pages, entities))}
-        store.commit(store.write_all(replace=merged, append=set_aside))
+        writes = {e.table: partial(write_upserted, records, e, store) for e in entities}
+        writes[QUARANTINE] = partial(write_quarantine, rejects, of_entities(pages, entities), store)
+        store.commit(run_together(store.spark, writes))

@@ -13,7 +13,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starloom.functions.time import is_one_of
-from starloom.model import CHILD_ENTITIES, ENTITIES, RECORD_ORDER, VALUE_COLUMNS, WAREHOUSE_TABLES, Entity, Table
+from starloom.model import (
+    CHILD_ENTITIES,
+    ENTITIES,
+    RECORD_ORDER,
+    VALUE_COLUMNS,
+    WAREHOUSE_TABLES,
+    Entity,
+    Table,
+)
 from starloom.operators.foreign_keys import keys_of, unstored_parents
 from starloom.operators.records import (
     SOUND,
@@ -85,6 +93,13 @@ def load_warehouse(
     return outcomes
 
 
+def write_upserted(records: DataFrame, entity: Entity, store: TableStore) -> list[str]:
+    """Write an entity's whole table with its sound records upserted, ready to be committed."""
+    table = entity.table
+    merged = upsert(store.read(table), route_entity(records, entity), table, RECORD_ORDER)
+    return store.write(table, merged)
+
+
 def warehouse_rows(store: TableStore) -> DataFrame:
     """The five tables as one frame: `table_name`, the key as `row_id`, and all other columns."""
     tables = [
@@ -112,8 +127,8 @@ def _admitted(verdicts: Verdicts, entity: Entity) -> list[datetime]:
 
 
 def _is_admitted(verdicts: Verdicts, entity: str = "entity", time: str = "snapshot_ts") -> str:
-    tests = [f"{entity} = '{e.name}' AND {is_one_of(time, _admitted(verdicts, e))}" for e in ENTITIES]
-    return "(" + " OR ".join(tests) + ")"
+    """True if the entity named by one expression loads in the extract given by the other."""
+    return by_entity(ENTITIES, lambda e: is_one_of(time, _admitted(verdicts, e)), entity)
 
 
 def _judge(
@@ -167,11 +182,9 @@ def _write_tables(
     records: DataFrame, store: TableStore, verdicts: Verdicts
 ) -> dict[Table, list[str]]:
     """Write, in load order but not yet committed, each table that admits one of the extracts."""
-
-    def write(entity: Entity) -> list[str]:
-        batch = route_entity(in_extracts(records, _admitted(verdicts, entity)), entity)
-        merged = upsert(store.read(entity.table), batch, entity.table, RECORD_ORDER)
-        return store.write(entity.table, merged)
-
-    loading = [entity for entity in ENTITIES if _admitted(verdicts, entity)]
-    return run_together(store.spark, {entity.table: partial(write, entity) for entity in loading})
+    writes = {
+        entity.table: partial(write_upserted, in_extracts(records, admitted), entity, store)
+        for entity in ENTITIES
+        if (admitted := _admitted(verdicts, entity))
+    }
+    return run_together(store.spark, writes)

@@ -19,6 +19,7 @@ from starloom.model import (
     PAGE_KEY,
     RECORD_KEY,
     RECORD_ORDER,
+    Entity,
     value_types,
 )
 from starloom.operators.foreign_keys import PARENT, TableReader, late_parents, links_of

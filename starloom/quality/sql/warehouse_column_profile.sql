@@ -13,6 +13,11 @@ WITH cells AS (
     UNION ALL
     SELECT 'fact_line_items' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_line_items)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+), counted AS (
+    SELECT table_name, column_name, cell, count(*) AS copies FROM cells GROUP BY ALL
+    UNION ALL
+    SELECT table_name, column_name, NULL, 0 FROM information_schema.columns
+    WHERE table_name IN ('dim_contacts', 'dim_companies', 'dim_deals', 'dim_products', 'fact_line_items')
 )
 SELECT table_name, column_name,
        CAST(sum(copies) AS BIGINT) AS row_count,
@@ -22,5 +27,5 @@ SELECT table_name, column_name,
        CAST(max(length(cell)) FILTER (
            column_name IN ('firstname', 'lastname', 'email', 'name', 'description')) AS INT)
            AS max_length
-FROM (SELECT table_name, column_name, cell, count(*) AS copies FROM cells GROUP BY ALL)
+FROM counted
 GROUP BY table_name, column_name

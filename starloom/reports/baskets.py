@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from starloom.operators.pairs import frequent_items, frequent_itemsets, frequent_pairs
+from starloom.operators.skew import lookup
 from starloom.runtime import checkpoint
 
 
@@ -23,7 +24,7 @@ def product_pairs(facts: DataFrame, min_deals: int = 3) -> DataFrame:
     contents, deals = _baskets(facts)
     products = frequent_items(contents, min_deals)
     return (
-        frequent_pairs(contents.join(products, "item", "left_semi"), min_deals)
+        frequent_pairs(lookup(contents, products, "item", "left_semi"), min_deals)
         .join(products.toDF("item_a", "deals_a"), "item_a")
         .join(products.toDF("item_b", "deals_b"), "item_b")
         .selectExpr(

@@ -94,7 +94,7 @@ def approx_extract_cardinality(
     store = open_store(spark, output_dir).ensure(table)
     sketched = is_one_of("snapshot_ts", extract_times(store.read(table)))
     fresh = read_table(spark, data_dir, LINE_ITEM_RECORDS).where(f"NOT {sketched}")
-    store.commit(store.write_all(append={table: sketches.key_sketches(fresh)}))
+    store.commit({table: store.append(table, sketches.key_sketches(fresh))})
     return sketches.key_cardinalities(store.read(table))
 
 

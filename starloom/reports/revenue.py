@@ -1,8 +1,7 @@
 """Revenue reports. A line's amount is its quantity times its product's price to the cent.
 
-Facts meet dimensions in plain equi-joins whose sides come straight from a scan or a shuffle. That
-lets adaptive execution broadcast a dimension that it has measured as small, and otherwise split
-the partitions of a hot product or company.
+Any product, deal, contact or company may be on a large share of the lines. So lines are either
+summed by a key before they are joined on it, or go through `lookup`.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from starloom.functions.time import month_of
 from starloom.model import LINE_ITEM_ORDER
 from starloom.operators.intervals import with_version
 from starloom.operators.numbering import with_running_sum
+from starloom.operators.skew import lookup
 from starloom.operators.upsert import last_write_wins
 from starloom.runtime import checkpoint
 
@@ -31,11 +31,16 @@ def unit_prices(products: DataFrame) -> DataFrame:
 
 def with_amount(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's `amount`, which is null without a quantity or a price."""
-    return lines.join(unit_prices(products), "product_id", "left").selectExpr(
+    return lookup(lines, unit_prices(products), "product_id").selectExpr(
         *lines.columns, f"{amount('quantity', 'unit_price')} AS amount"
     )
 
 
+def with_company(lines: DataFrame, deals: DataFrame) -> DataFrame:
+    """The lines whose deal has a company, with its `company_id`."""
+    return lookup(lines, deals.select("deal_id", "company_id").dropna(), "deal_id", "inner")
+
+
 def wide_line_items(
     contacts: DataFrame,
     companies: DataFrame,
@@ -45,17 +50,13 @@ def wide_line_items(
 ) -> DataFrame:
     """Every fact with the attributes of its four dimensions. A broken link drops no line."""
     # People and companies are joined to the deals, which are fewer than the lines.
-    wide_deals = deals.join(contacts, "contact_id", "left").join(
-        companies.withColumnRenamed("name", "company_name"), "company_id", "left"
-    )
+    names = companies.withColumnRenamed("name", "company_name")
+    wide_deals = lookup(lookup(deals, contacts, "contact_id"), names, "company_id", keys_from=deals)
     catalog = products.selectExpr(
         "product_id", "name AS product_name", "price", f"{to_money('price')} AS unit_price"
     )
-    return (
-        facts.join(catalog, "product_id", "left")
-        .join(wide_deals, "deal_id", "left")
-        .selectExpr("* EXCEPT (unit_price)", f"{amount('quantity', 'unit_price')} AS amount")
-    )
+    lines = lookup(lookup(facts, catalog, "product_id"), wide_deals, "deal_id", keys_from=facts)
+    return lines.selectExpr("* EXCEPT (unit_price)", f"{amount('quantity', 'unit_price')} amount")
 
 
 def totals_by_deal(facts: DataFrame, deals: DataFrame, products: DataFrame) -> DataFrame:
@@ -133,8 +134,7 @@ def top_products(
     """
     place = "row_number() OVER (PARTITION BY company_id ORDER BY revenue DESC, product_id)"
     return (
-        facts.where("quantity IS NOT NULL")
-        .join(deals.where("company_id IS NOT NULL"), "deal_id")
+        with_company(facts.where("quantity IS NOT NULL"), deals)
         .groupBy("company_id", "product_id")
         .agg(F.expr("sum(quantity) AS units"))
         .join(unit_prices(products.where("price IS NOT NULL")), "product_id")
@@ -186,7 +186,7 @@ def repricing_impact(previous_values: DataFrame, facts: DataFrame) -> DataFrame:
         "product_id", f"{to_money('previous_price')} old_price", f"{to_money('price')} new_price"
     ).where("old_price <> new_price")
     sales = (
-        facts.join(repriced, "product_id", "left_semi")
+        lookup(facts, repriced, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.expr("sum(quantity) AS units"), F.expr("count(DISTINCT deal_id) AS deals"))
     )

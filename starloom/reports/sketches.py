@@ -36,15 +36,14 @@ def key_sketches(records: DataFrame) -> DataFrame:
 def key_cardinalities(sketches: DataFrame) -> DataFrame:
     """Distinct keys per extract, and distinct line items so far, from the sketches alone."""
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY key ORDER BY snapshot_ts)"
+    columns = [f"max(own) FILTER (WHERE key = '{k}') {name}" for k, name in SKETCHED_KEYS.items()]
+    columns.append("max(so_far) FILTER (WHERE key = 'line_item_id') line_items_so_far")
     return (
         sketches.selectExpr(
             "*", "hll_sketch_estimate(sketch) AS own", f"hll_sketch_estimate({so_far}) AS so_far"
         )
         .groupBy("snapshot_ts", "row_count")
-        .agg(
-            *(F.expr(f"max(IF(key = '{k}', own, NULL)) {name}") for k, name in SKETCHED_KEYS.items()),
-            F.expr("max(IF(key = 'line_item_id', so_far, NULL)) AS line_items_so_far"),
-        )
+        .agg(*map(F.expr, columns))
     )
 
 

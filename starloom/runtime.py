@@ -106,3 +106,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle, which is what it has been sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if Spark's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

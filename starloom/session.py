@@ -11,8 +11,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Dimension lookups leave it to adaptive execution to broadcast a side that it has measured
-    # as small, and otherwise to split the partitions of hot keys.
+    # Jobs salt the joins in which they expect hot keys. Adaptive execution covers the others.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -49,16 +49,15 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database named in `spark.starloom.jdbc.url`, with credentials from the environment.
-
-    A local session that names none gets a new in-memory Derby database, for trying things out.
-    Only that session's own process can see it.
-    """
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database named in `spark.starloom.jdbc.url`, with credentials from the environment."""
     url = spark.conf.get(URL_SETTING, None)
-    if url:
-        given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
-        return Database(url, {key: value for key, value in given.items() if value})
+    given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
+    return Database(url, {key: value for key, value in given.items() if value}) if url else None
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """A new in-memory Derby database. Only the process of a local session can see it."""
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     discard = "java.io.OutputStream.nullOutputStream"

@@ -1,19 +1,20 @@
-"""A dataset is a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""A dataset is a folder with one Parquet file or folder per table, named `<table>.parquet`.
+
+Where the daily loads keep their stores in the same folder, their committed tables are read instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import PAGES, Table
-
-
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+from starloom.sources.files import Folder
+from starloom.sources.store import locate, read_folders
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    return read_folders(spark, table, locate(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -41,5 +42,8 @@ def stream_table(
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern. As a pattern, the name may also be a single file's.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    name = f"{table.name}.parquet"
+    if Folder(spark, data_dir).has_file(name):
+        # A stream takes a folder or a pattern, so a single file is named by a pattern.
+        name = f"{{{name}}}"
+    return reader.parquet(f"{data_dir}/{name}")

@@ -20,6 +20,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._path_of(self._path, name))
+
+    def names(self) -> list[str]:
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
         try:

@@ -19,19 +19,15 @@ from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
-from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import Table
+from starloom.model import LOAD_FOLDERS, Table
 from starloom.runtime import run_together, scratch_folder, small_frame
-from starloom.sources.datasets import table_path
 from starloom.sources.files import Folder
 
 Folders = Mapping[Table, list[str]]
-Rows = Mapping[Table, DataFrame]
-NO_ROWS: Rows = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -77,22 +73,15 @@ class TableStore:
         """
         absent = [table for table in tables if not self.has(table)]
         if absent:
-            self.commit({t: [table_path(seed_dir, t)] if seed_dir else [] for t in absent})
+            self.commit({t: locate(self.spark, seed_dir, t) if seed_dir else [] for t in absent})
         return self
 
     def read(self, table: Table, folders: list[str] | None = None) -> DataFrame:
         """The committed rows of a table, or the rows in the given folders of it."""
-        folders = self.folders(table) if folders is None else folders
-        if not folders:
-            return small_frame(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema)
-        if not table.partition_by:
-            return reader.parquet(*folders)
-        # Spark discovers partitions under one folder at a time.
-        return reduce(DataFrame.union, map(reader.parquet, folders)).select(table.columns)
+        return read_folders(self.spark, table, self.folders(table) if folders is None else folders)
 
     def new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{table.name}/{_folder_prefix(self.version + 1)}{uuid.uuid4().hex[:8]}"
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, which stays invisible until it is passed to `commit`."""
@@ -100,11 +89,13 @@ class TableStore:
         rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by).parquet(folder)
         return [folder]
 
-    def write_all(self, replace: Rows = NO_ROWS, append: Rows = NO_ROWS) -> dict[Table, list[str]]:
-        """`write` several tables at the same time, some anew and some in addition to their rows."""
-        writes = {t: partial(self.write, t, rows) for t, rows in {**replace, **append}.items()}
-        folders = run_together(self.spark, writes)
-        return folders | {t: self.folders(t) + folders[t] for t in append if self.has(t)}
+    def append(self, table: Table, rows: DataFrame) -> list[str]:
+        """Like `write`, but the returned folders also hold the rows committed so far."""
+        return self._head.tables.get(table.name, []) + self.write(table, rows)
+
+    def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, list[str]]:
+        """`write` several tables at the same time."""
+        return run_together(self.spark, {t: partial(self.write, t, tables[t]) for t in tables})
 
     def commit(self, folders: Folders, **progress: Any) -> None:
         """Make the given folders the contents of their tables, all at once."""
@@ -127,6 +118,24 @@ class TableStore:
         self.commit({table: self.write(table, rows)})
         return self.read(table)
 
+    def obsolete_folders(self, keep_commits: int = 10) -> list[str]:
+        """The folders that none of the last commits needs, for a retention job to remove.
+
+        They hold old versions and the output of writes that never finished. Ask while no load is
+        running, as a load may still commit what it has written.
+        """
+        oldest = max(self.version - keep_commits + 1, 1)
+        commits = [self._read_commit(version) for version in range(oldest, self.version + 1)]
+        commits += [self._read_commit(c.resume_from) for c in commits if c.resume_from]
+        needed = [path for commit in commits for paths in commit.tables.values() for path in paths]
+        earlier = [
+            f"{self.root}/{table}/{name}"
+            for table in self._head.tables
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if _folder_prefix(0) < name < _folder_prefix(oldest)
+        ]
+        return [folder for folder in earlier if not any(p.startswith(folder) for p in needed)]
+
     def _publish(self, folders: Folders, progress: dict[str, Any], resume_from: int | None) -> None:
         tables = self._head.tables | {table.name: paths for table, paths in folders.items()}
         self._append_commit(Commit(tables, self._head.progress | progress, resume_from))
@@ -157,6 +166,31 @@ def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _folder_prefix(version: int) -> str:
+    return f"v{version:08d}-"
+
+
+def locate(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """Where a dataset has a table: in the store of a daily load, or else in `<table>.parquet`."""
+    for folder, tables in LOAD_FOLDERS.items():
+        if any(table.name == loaded.name for loaded in tables):
+            store = TableStore(spark, f"{data_dir}/{folder}")
+            if store.has(table):
+                return store.folders(table)
+    return [f"{data_dir}/{table.name}.parquet"]
+
+
+def read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    """Scan folders with a table's declared schema. Without any, the table is empty."""
+    if not folders:
+        return small_frame(spark, [], table.schema)
+    reader = spark.read.schema(table.schema)
+    if not table.partition_by:
+        return reader.parquet(*folders)
+    # Spark discovers partitions under one folder at a time.
+    return reduce(DataFrame.union, map(reader.parquet, folders)).select(table.columns)
+
+
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store at `root`, or a new one in shared scratch space."""
     return TableStore(spark, root or scratch_folder(spark, "store"))

@@ -20,7 +20,8 @@ from starloom.streaming.sink import LatestRows, commit_each_batch
 
 # Stored facts read as having no place in the source, so that any record wins over them.
 LIVE_FACTS = Table(
-    LINE_ITEMS.table_name, LINE_ITEMS.table.types | {"snapshot_ts": "timestamp_ntz", "seq": "bigint"}
+    LINE_ITEMS.table_name,
+    LINE_ITEMS.table.types | {"snapshot_ts": "timestamp_ntz", "seq": "bigint"},
 )
 PRODUCT_UNITS = Table(
     "product_units", {"product_id": "bigint", "line_items": "bigint", "units": "bigint"}
@@ -142,7 +143,7 @@ def _sightings(records: DataFrame) -> DataFrame:
 
 
 def _windows(sightings: DataFrame, sign: int) -> DataFrame:
-    """Each window that holds a day of an item or deal, once: a day skips those of the one before."""
+    """An item's or deal's windows, each once: a day skips those that hold the day before it."""
     gap = f"datediff(day, lag(day) OVER (PARTITION BY {', '.join(SIGHTED)} ORDER BY day))"
     return (
         sightings.selectExpr("*", f"least({gap}, {WINDOW_DAYS}) AS windows")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Table, value_types
+from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Entity, Table, value_types
 from starloom.operators.foreign_keys import flag_orphans, missing_parents
-from starloom.operators.pages import decode_pages, distinct_pages, with_raw_content
+from starloom.operators.pages import decode_pages, distinct_pages
 from starloom.operators.records import SOUND, of_entities, rejects_of, route_entity, typed_records
-from starloom.plans.quarantine import QUARANTINE
+from starloom.plans.quarantine import QUARANTINE, write_quarantine
 from starloom.runtime import cached, checkpoint, run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import Folders, TableStore
@@ -52,9 +52,12 @@ def follow_records(pages: DataFrame, store: TableStore) -> DataStreamWriter:
 
     def write(batch: DataFrame) -> Folders:
         with cached(batch), temporary_table(typed_records(batch, ENTITIES)) as records:
-            outputs = {feed: route_entity(records, entity) for entity, feed in FEEDS.items()}
-            outputs[QUARANTINE] = with_raw_content(rejects_of(records), batch)
-            return store.write_all(append=outputs)
+            writes = {
+                feed: partial(store.append, feed, route_entity(records, entity))
+                for entity, feed in FEEDS.items()
+            }
+            writes[QUARANTINE] = partial(write_quarantine, rejects_of(records), batch, store)
+            return run_together(store.spark, writes)
 
     return commit_each_batch(distinct_pages(of_entities(pages, ENTITIES)), store, write)
 
@@ -108,17 +111,16 @@ def follow_deals(pages: DataFrame, store: TableStore) -> DataStreamWriter:
         landed = LANDED_KEYS[parent]
         return store.read(parent).select(parent.key).union(store.read(landed, folders.get(landed)))
 
+    def note_arrivals(records: DataFrame, parent: Entity) -> list[str]:
+        keys = of_entities(records, [parent]).selectExpr(f"row_id AS {parent.key}").distinct()
+        fresh = keys.join(known_keys(parent.table, {}), parent.key, "left_anti")
+        return store.append(LANDED_KEYS[parent.table], fresh)
+
     def write(batch: DataFrame) -> Folders:
         decoded = typed_records(use_all_cores(batch), [*DEALS.parents, DEALS])
         records = checkpoint(decoded.drop(*value_types(DEALS.parents)).where(SOUND))
-        arrivals = {
-            LANDED_KEYS[parent.table]: of_entities(records, [parent])
-            .selectExpr(f"row_id AS {parent.key}")
-            .distinct()
-            .join(known_keys(parent.table, {}), parent.key, "left_anti")
-            for parent in DEALS.parents
-        }
-        folders = store.write_all(append=arrivals)
+        arrivals = {LANDED_KEYS[p.table]: partial(note_arrivals, records, p) for p in DEALS.parents}
+        folders = run_together(store.spark, arrivals)
         due = route_entity(records, DEALS).unionByName(store.read(WAITING_DEALS))
         unknown = missing_parents(due, DEALS, partial(known_keys, folders=folders))
         with temporary_table(unknown) as missing:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.money import MONEY, amount, to_money
-from starloom.functions.time import epoch_micros
+from starloom.functions.time import to_instant
 from starloom.model import Table
 from starloom.operators.timelines import timelines
-from starloom.runtime import checkpoint, shuffle_partitions
+from starloom.runtime import checkpoint, run_together, shuffle_partitions
 from starloom.sources.store import Folders, TableStore
 from starloom.streaming.sink import LatestRows, commit_each_batch
 
@@ -41,7 +43,7 @@ PRICED_LINE_ITEMS = Table(
         "amount": MONEY,
     },
 )
-MAX_LANDING_GAP = "INTERVAL 168 HOURS"
+MAX_LANDING_GAP = timedelta(days=7)
 # Rows come in landing order, but those of one instant may be split over two batches.
 LANDING_SLACK = "1 hour"
 
@@ -77,10 +79,14 @@ def follow_price_alerts(
                 f"{to_money('old.price')} AS old_price",
                 f"{to_money('new.price')} AS new_price",
             )
-            .where(f"old_price > 0 AND abs(new_price - old_price) * 100 >= old_price * {100 * threshold:f}")
+            .where(f"old_price > 0 AND abs(new_price - old_price) >= old_price * {threshold:f}")
         )
         latest = prices.selectExpr("product_id", "inline(slice(prices, -1, 1))")
-        return store.write_all(append={PRICE_ALERTS: alerts}) | {LAST_PRICES: memory.write(latest)}
+        writes = {
+            PRICE_ALERTS: partial(store.append, PRICE_ALERTS, alerts),
+            LAST_PRICES: partial(memory.write, latest),
+        }
+        return run_together(store.spark, writes)
 
     return commit_each_batch(snapshots, store, write)
 
@@ -105,10 +111,14 @@ def follow_priced_line_items(
 
     items = _once(records, ["snapshot_ts", "seq"], ["line_item_id", "product_id", "quantity"])
     prices = _once(snapshots, ["snapshot_ts", "product_id"], ["price"])
+    # The range tells Spark when state expires. It is a day wider than the exact test that follows,
+    # because adding an interval to a zoned time depends on daylight saving.
+    reach = f"INTERVAL {MAX_LANDING_GAP.days + 1} DAYS"
     matches = f"""item.product_id = listed.product_id AND item.snapshot_ts = listed.snapshot_ts
         AND item.salt = listed.salt
-        AND item.landed >= listed.landed - {MAX_LANDING_GAP}
-        AND item.landed <= listed.landed + {MAX_LANDING_GAP}"""
+        AND item.landed >= listed.landed - {reach} AND item.landed <= listed.landed + {reach}
+        AND abs(unix_micros(item.landed) - unix_micros(listed.landed))
+            <= {MAX_LANDING_GAP // timedelta(microseconds=1)}"""
     priced = (
         items.selectExpr("*", f"pmod(hash(seq), {salts}) AS salt")
         .alias("item")
@@ -120,7 +130,7 @@ def follow_priced_line_items(
     )
 
     def write(batch: DataFrame) -> Folders:
-        return store.write_all(append={PRICED_LINE_ITEMS: batch})
+        return {PRICED_LINE_ITEMS: store.append(PRICED_LINE_ITEMS, batch)}
 
     return commit_each_batch(priced, store, write)
 
@@ -129,7 +139,7 @@ def _once(stream: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataF
     """Rows with a product, without copies, watermarked by their landing time `landed`."""
     return (
         stream.where("product_id IS NOT NULL")
-        .selectExpr(*key, *values, f"timestamp_micros({epoch_micros('landed_at')}) AS landed")
+        .selectExpr(*key, *values, f"{to_instant('landed_at')} AS landed")
         .withWatermark("landed", LANDING_SLACK)
         .dropDuplicates([*key, "landed"])
     )
