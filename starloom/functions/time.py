@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def timestamp(moment: datetime) -> str:
     """A literal. A load stamps all its rows with one, as the clock would move between actions."""
@@ -29,11 +27,6 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS decimal(18,6))"
 
 
-def to_instant(time: str) -> str:
-    """The time read as UTC, in the zoned type that watermarks require."""
-    return f"timestamp_seconds({seconds_between(EPOCH, time)})"
-
-
 def month_of(time: str) -> str:
     """The first day of the calendar month, as a date."""
     return f"trunc(CAST({time} AS date), 'month')"

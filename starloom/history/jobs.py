@@ -101,6 +101,22 @@ def unseen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.unseen_versions(staged, history, PRODUCTS.table)
 
 
+def scd2_close(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Show the stored versions as a merge would leave them, without its new ones."""
+    history, staged = read_tables(spark, data_dir, PRODUCT_HISTORY, PRODUCT_STAGING)
+    return scd2.close_versions(history, staged, PRODUCTS.table, run_time)
+
+
+def scd2_new_versions(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Show the versions that a merge would add, with their surrogate keys and start."""
+    history, staged = read_tables(spark, data_dir, PRODUCT_HISTORY, PRODUCT_STAGING)
+    return scd2.new_versions(history, staged, PRODUCTS.table, run_time)
+
+
 def scd2_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build in one job the history that daily merges of the archived snapshots would have left."""
     history = scd2.replay(read_table(spark, data_dir, PRODUCT_SNAPSHOTS), PRODUCTS.table)
@@ -141,6 +157,11 @@ def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.interval_audit(read_table(spark, data_dir, PRODUCT_HISTORY))
 
 
+def init_previous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the previous-value dimension that a first load of the staged products would make."""
+    return scd3.init_previous_columns(read_table(spark, data_dir, PRODUCT_STAGING), PRODUCTS.table)
+
+
 def scd3_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the staged products into the dataset's previous-value dimension."""
     dimension, staged = read_tables(spark, data_dir, PRODUCT_PREVIOUS, PRODUCT_STAGING)

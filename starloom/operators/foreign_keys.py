@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import Entity, Table
 from starloom.operators.records import SOUND, of_entities
+from starloom.operators.skew import lookup
 
 TableReader = Callable[[Table], DataFrame]
 
@@ -37,11 +38,18 @@ def links_of(rows: DataFrame, child: Entity, keep: Sequence[str] = ()) -> DataFr
 
 def _mentions(records: DataFrame, child: Entity) -> DataFrame:
     """Each extract in which a parent is `needed` by a sound record of `child`, or is `listed`."""
-    sound = records.where(SOUND)
-    needs = links_of(of_entities(sound, [child]), child, keep=["snapshot_ts AS needed"])
-    parents = of_entities(sound, child.parents)
-    listings = parents.selectExpr("entity", "row_id", "NULL", "snapshot_ts")
-    return needs.selectExpr(*PARENT, "needed", "NULL AS listed").union(listings)
+    is_child = f"entity = '{child.name}'"
+    needs = [
+        f"'{field.parent.name}', IF({is_child}, {field.column}, NULL), snapshot_ts, NULL"
+        for field in child.foreign_keys
+    ]
+    listing = f"entity, IF({is_child}, NULL, row_id), NULL, snapshot_ts"
+    mentions = f"stack({len(needs) + 1}, {', '.join(needs)}, {listing})"
+    return (
+        of_entities(records.where(SOUND), [child, *child.parents])
+        .selectExpr(f"{mentions} AS (parent, parent_id, needed, listed)")
+        .where("parent_id IS NOT NULL")
+    )
 
 
 def _not_stored(parents: DataFrame, child: Entity, stored: TableReader) -> DataFrame:
@@ -89,16 +97,15 @@ def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
     Pass `late` as a written table. Spark then sees from its size whether it can be broadcast, which
     it usually can, and `rows` are not shuffled.
     """
-    columns = rows.columns
-    unknown = []
+    joined, unknown = rows, []
     for field in child.foreign_keys:
         wait = f"wait_for_{field.column}"
         parents = late.where(f"parent = '{field.parent.name}'").selectExpr(
             f"parent_id AS {field.column}", f"struct(arrives_ts) AS {wait}"
         )
-        rows = rows.join(parents, field.column, "left")
+        joined = lookup(joined, parents, field.column, keys_from=rows)
         unknown.append(f"({wait} IS NOT NULL AND nvl({wait}.arrives_ts > snapshot_ts, true))")
-    return rows.selectExpr(*columns, f"{' OR '.join(unknown)} AS is_orphan")
+    return joined.selectExpr(*rows.columns, f"{' OR '.join(unknown)} AS is_orphan")
 
 
 def fault_orphans(records: DataFrame, child: Entity, late: DataFrame) -> DataFrame:

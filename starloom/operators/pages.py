@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import PAGE_KEY
+from starloom.operators.skew import lookup
 
 # The `pos` of a row that stands for a whole page instead of one of its records.
 WHOLE_PAGE = -1
@@ -106,7 +107,7 @@ def with_raw_content(by_page: DataFrame, pages: DataFrame) -> DataFrame:
     The text is looked up afterwards, so that the records that pass never carry it.
     """
     return (
-        distinct_pages(pages.select(*PAGE_KEY, "status", "body").join(by_page, PAGE_KEY))
+        distinct_pages(lookup(pages, by_page, PAGE_KEY, "inner"))
         .selectExpr("*", "from_json(body, 'results array<string>').results AS texts")
         .selectExpr(*PAGE_KEY, "status", "body", "texts", "inline(rejects)")
         .selectExpr(

@@ -46,7 +46,7 @@ def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -56,13 +56,15 @@ def lookup(
     salted over all partitions, and only those keys' dimension rows are copied to each. Finding them
     takes a pass over the key column: of `keys_from`, if `rows` would be costly to compute twice.
     """
-    is_hot = None if fits_broadcast(dimension) else _in_hot_group(keys_from or rows, [key])
+    key = [on] if isinstance(on, str) else list(on)
+    is_hot = None if fits_broadcast(dimension) else _in_hot_group(keys_from or rows, key)
     if not is_hot:
         return rows.join(dimension, key, how)
     salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)}, 1)"
-    salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS salt")
+    # The task's number spreads even rows that are exact copies of each other.
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    return salted.join(copied, [*key, "salt"], how).drop("salt")
 
 
 def with_group_aggregates(

@@ -25,15 +25,21 @@ def last_write_wins(
     return grouped.selectExpr(*(f"{c}.*" if c == "last_write" else c for c in grouped.columns))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """Insert new keys and overwrite known ones, nulls included. Unlisted keys stay.
+def winners(batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """The rows that a batch leaves in a table: each key's last."""
+    last = last_write_wins(batch.selectExpr(*table.columns, *order), [table.key], order)
+    return last.selectExpr(*table.columns)
 
-    Only the batch's keys meet the stored table, so a batch small enough for Spark to broadcast
-    leaves that table unshuffled.
-    """
-    winners = last_write_wins(batch.selectExpr(*table.columns, *order), [table.key], order)
-    kept = stored.join(batch.select(table.key).distinct(), table.key, "left_anti")
-    return kept.unionByName(winners.selectExpr(*table.columns))
+
+def untouched(stored: DataFrame, written: DataFrame, table: Table) -> DataFrame:
+    """The stored rows whose key is not written."""
+    return stored.join(written, table.key, "left_anti")
+
+
+def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """Insert new keys and overwrite known ones, nulls included. Unlisted keys stay."""
+    written = winners(batch, table, order)
+    return untouched(stored, written, table).unionByName(written)
 
 
 def classify(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:

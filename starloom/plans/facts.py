@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starloom.functions.time import timestamp
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEM_RECORDS, LINE_ITEMS, Table
 from starloom.operators.foreign_keys import PARENT, flag_orphans, links_of, missing_parents
+from starloom.operators.skew import lookup
 from starloom.operators.timelines import extract_times
 from starloom.operators.upsert import classify, last_write_wins, upsert
 from starloom.plans.load_log import in_extracts
+from starloom.plans.upserts import write_upserted
 from starloom.runtime import run_together, temporary_table
 from starloom.sources.store import TableStore
 
@@ -46,11 +48,10 @@ def backfill_facts(records: DataFrame, store: TableStore) -> None:
     store.ensure(FACTS, ORPHAN_RECORDS, *FACT_PARENTS)
     with temporary_table(missing_parents(records, LINE_ITEMS, store.read)) as missing:
         flagged = flag_orphans(records, LINE_ITEMS, missing)
-        merged = upsert(store.read(FACTS), flagged.where("NOT is_orphan"), FACTS, LINE_ITEM_ORDER)
-        orphans = flagged.where("is_orphan").distinct()
+        linked, orphans = flagged.where("NOT is_orphan"), flagged.where("is_orphan").distinct()
         fresh = orphans.join(store.read(ORPHAN_RECORDS), LINE_ITEM_ORDER, "left_anti")
         writes = {
-            FACTS: partial(store.write, FACTS, merged),
+            FACTS: partial(write_upserted, linked, FACTS, LINE_ITEM_ORDER, store),
             ORPHAN_RECORDS: partial(store.append, ORPHAN_RECORDS, fresh),
         }
         store.commit(run_together(store.spark, writes))
@@ -82,9 +83,9 @@ def add_missing_parents(records: DataFrame, store: TableStore) -> DataFrame:
             )
             for parent in LINE_ITEMS.parents
         }
+        links = links_of(records, LINE_ITEMS, keep=[FACTS.key, "snapshot_ts"])
         tables[INFERRED_PARENTS] = (
-            links_of(records, LINE_ITEMS, keep=[FACTS.key, "snapshot_ts"])
-            .join(missing, PARENT, "left_semi")
+            lookup(links, missing, PARENT, "left_semi")
             .groupBy(F.expr(f"decode(parent, {table_names}) AS parent_table"), "parent_id")
             .agg(
                 F.expr("min(snapshot_ts) AS first_seen"),

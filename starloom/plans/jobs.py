@@ -12,6 +12,7 @@ from starloom.model import (
     COMPANIES,
     CONTACTS,
     DEALS,
+    LINE_ITEM_ORDER,
     LINE_ITEM_RECORDS,
     LINE_ITEMS,
     PAGES,
@@ -23,6 +24,7 @@ from starloom.model import (
     WAREHOUSE_TABLES,
     Entity,
 )
+from starloom.operators.upsert import winners
 from starloom.plans import facts
 from starloom.plans.daily import run_daily_loads
 from starloom.plans.products import load_product_history, load_product_previous
@@ -148,6 +150,11 @@ def fact_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.read(facts.FACTS)
 
 
+def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the line item records to each item's last, which is what an upsert would write."""
+    return winners(read_table(spark, data_dir, LINE_ITEM_RECORDS), facts.FACTS, LINE_ITEM_ORDER)
+
+
 def classify_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which incoming line items would be inserted, changed or rewritten unchanged."""
     return facts.preview_backfill(*read_tables(spark, data_dir, LINE_ITEM_RECORDS, facts.FACTS))

@@ -12,7 +12,7 @@ from starloom.model import ENTITIES, RECORD_KEY, Entity, Table
 from starloom.operators.foreign_keys import fault_orphans, late_parents
 from starloom.operators.pages import rejects_by_page, with_raw_content
 from starloom.operators.records import of_entities, rejects_of, typed_records
-from starloom.plans.warehouse import write_upserted
+from starloom.plans.upserts import write_entity
 from starloom.runtime import run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
@@ -67,6 +67,6 @@ def load_with_quarantine(
             late = scratch.enter_context(temporary_table(late_parents(records, child, store.read)))
             records = fault_orphans(records, child, late)
         rejects = rejects_of(of_entities(records, entities))
-        writes = {e.table: partial(write_upserted, records, e, store) for e in entities}
+        writes = {e.table: partial(write_entity, records, e, store) for e in entities}
         writes[QUARANTINE] = partial(write_quarantine, rejects, of_entities(pages, entities), store)
         store.commit(run_together(store.spark, writes))

@@ -13,25 +13,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starloom.functions.time import is_one_of
-from starloom.model import (
-    CHILD_ENTITIES,
-    ENTITIES,
-    RECORD_ORDER,
-    VALUE_COLUMNS,
-    WAREHOUSE_TABLES,
-    Entity,
-    Table,
-)
+from starloom.model import CHILD_ENTITIES, ENTITIES, VALUE_COLUMNS, WAREHOUSE_TABLES, Entity, Table
 from starloom.operators.foreign_keys import keys_of, unstored_parents
 from starloom.operators.records import (
     SOUND,
     STRUCTURAL_FAULTS,
     by_entity,
     rejects_of,
-    route_entity,
     typed_records,
 )
-from starloom.operators.upsert import upsert
 from starloom.plans.load_log import (
     Faults,
     LoadLog,
@@ -42,6 +32,7 @@ from starloom.plans.load_log import (
     describe,
     in_extracts,
 )
+from starloom.plans.upserts import write_entity
 from starloom.runtime import checkpoint, in_background, run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
@@ -93,13 +84,6 @@ def load_warehouse(
     return outcomes
 
 
-def write_upserted(records: DataFrame, entity: Entity, store: TableStore) -> list[str]:
-    """Write an entity's whole table with its sound records upserted, ready to be committed."""
-    table = entity.table
-    merged = upsert(store.read(table), route_entity(records, entity), table, RECORD_ORDER)
-    return store.write(table, merged)
-
-
 def warehouse_rows(store: TableStore) -> DataFrame:
     """The five tables as one frame: `table_name`, the key as `row_id`, and all other columns."""
     tables = [
@@ -183,7 +167,7 @@ def _write_tables(
 ) -> dict[Table, list[str]]:
     """Write, in load order but not yet committed, each table that admits one of the extracts."""
     writes = {
-        entity.table: partial(write_upserted, in_extracts(records, admitted), entity, store)
+        entity.table: partial(write_entity, in_extracts(records, admitted), entity, store)
         for entity in ENTITIES
         if (admitted := _admitted(verdicts, entity))
     }

@@ -34,7 +34,7 @@ from starloom.operators.records import (
     of_entities,
     typed_records,
 )
-from starloom.operators.skew import with_group_aggregates
+from starloom.operators.skew import lookup, with_group_aggregates
 from starloom.operators.upsert import last_write_wins
 from starloom.runtime import checkpoint
 
@@ -138,7 +138,7 @@ def unknown_parents(pages: DataFrame, stored: TableReader) -> DataFrame:
 
     def links_to_late_parents(child: Entity) -> DataFrame:
         links = links_of(of_entities(records, [child]).where(SOUND), child, [*RECORD_KEY, "row_id"])
-        return links.join(checkpoint(late_parents(records, child, stored)), PARENT)
+        return lookup(links, late_parents(records, child, stored), PARENT, "inner")
 
     return (
         reduce(DataFrame.union, map(links_to_late_parents, CHILD_ENTITIES))

@@ -18,6 +18,10 @@ SETTINGS = {
     # Streams remember every page key, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load plans dozens of queries. These keep their generated code for the next extract, and
+    # spare each column expression several calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

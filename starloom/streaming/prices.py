@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.money import MONEY, amount, to_money
-from starloom.functions.time import to_instant
-from starloom.model import Table
+from starloom.functions.time import seconds_between, timestamp
+from starloom.model import LINE_ITEM_ORDER, Table
+from starloom.operators.skew import lookup
 from starloom.operators.timelines import timelines
-from starloom.runtime import checkpoint, run_together, shuffle_partitions
+from starloom.runtime import cached, checkpoint, run_together
 from starloom.sources.store import Folders, TableStore
 from starloom.streaming.sink import LatestRows, commit_each_batch
 
@@ -31,21 +31,23 @@ PRICE_ALERTS = Table(
         "new_price": MONEY,
     },
 )
-PRICED_LINE_ITEMS = Table(
-    "priced_line_items",
+
+MAX_LANDING_GAP = timedelta(days=7)
+RECENT_PRICES = Table("recent_prices", LAST_PRICES.types | {"listed_at": "timestamp_ntz"})
+UNPRICED_LINE_ITEMS = Table(
+    "unpriced_line_items",
     {
         "snapshot_ts": "timestamp_ntz",
         "seq": "bigint",
         "line_item_id": "bigint",
         "product_id": "bigint",
         "quantity": "int",
-        "price": "float",
-        "amount": MONEY,
+        "landed_at": "timestamp_ntz",
     },
 )
-MAX_LANDING_GAP = timedelta(days=7)
-# Rows come in landing order, but those of one instant may be split over two batches.
-LANDING_SLACK = "1 hour"
+PRICED_LINE_ITEMS = Table(
+    "priced_line_items", UNPRICED_LINE_ITEMS.types | {"price": "float", "amount": MONEY}
+)
 
 
 def follow_price_alerts(
@@ -92,54 +94,66 @@ def follow_price_alerts(
 
 
 def follow_priced_line_items(
-    records: DataFrame, snapshots: DataFrame, store: TableStore, hot_products: Sequence[int] = ()
+    records: DataFrame, snapshots: DataFrame, store: TableStore
 ) -> DataStreamWriter:
     """Append each line item record with its product's price in the same day's extract.
 
-    Both streams must come in order of `landed_at`. Either side of a match may come first, by up to
-    seven days; after that the watermark frees its state.
+    Both streams come in order of `landed_at`, and either side of a match may come first, by up to
+    MAX_LANDING_GAP. A row waits until the other stream has moved that far past it.
 
-    Spark cannot rebalance a stateful join, so the records of `hot_products` are salted over all
-    partitions and their prices copied to each. The salting is part of the state: the first run
-    records it in the store, and later runs keep to it.
+    Spark's stream-stream join would hold every record for the whole gap and send a hot product to
+    one task. A record has only one price, so here just the few without one have to wait.
     """
-    if not store.has(PRICED_LINE_ITEMS):
-        salting = {"hot_products": sorted(hot_products), "salts": shuffle_partitions(store.spark)}
-        store.commit({PRICED_LINE_ITEMS: []}, **salting)
-    hot = ", ".join(map(str, store.progress["hot_products"])) or "NULL"
-    salts = f"IF(product_id IN ({hot}), {store.progress['salts']}, 1)"
-
-    items = _once(records, ["snapshot_ts", "seq"], ["line_item_id", "product_id", "quantity"])
-    prices = _once(snapshots, ["snapshot_ts", "product_id"], ["price"])
-    # The range tells Spark when state expires. It is a day wider than the exact test that follows,
-    # because adding an interval to a zoned time depends on daylight saving.
-    reach = f"INTERVAL {MAX_LANDING_GAP.days + 1} DAYS"
-    matches = f"""item.product_id = listed.product_id AND item.snapshot_ts = listed.snapshot_ts
-        AND item.salt = listed.salt
-        AND item.landed >= listed.landed - {reach} AND item.landed <= listed.landed + {reach}
-        AND abs(unix_micros(item.landed) - unix_micros(listed.landed))
-            <= {MAX_LANDING_GAP // timedelta(microseconds=1)}"""
-    priced = (
-        items.selectExpr("*", f"pmod(hash(seq), {salts}) AS salt")
-        .alias("item")
-        .join(
-            prices.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt").alias("listed"),
-            F.expr(matches),
-        )
-        .selectExpr("item.*", "price", f"{amount('quantity', to_money('price'))} AS amount")
+    store.ensure(RECENT_PRICES, UNPRICED_LINE_ITEMS, PRICED_LINE_ITEMS)
+    both = records.select(UNPRICED_LINE_ITEMS.columns).unionByName(
+        snapshots.selectExpr(*LAST_PRICES.columns, "landed_at AS listed_at"),
+        allowMissingColumns=True,
     )
+    return commit_each_batch(both, store, partial(_price_batch, store=store))
 
-    def write(batch: DataFrame) -> Folders:
-        return {PRICED_LINE_ITEMS: store.append(PRICED_LINE_ITEMS, batch)}
 
-    return commit_each_batch(priced, store, write)
+def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
+    first_landed, last_landed, last_listed = batch.selectExpr(
+        "min(landed_at)", "max(landed_at)", "max(listed_at)"
+    ).first()
+    listings = batch.where("listed_at IS NOT NULL").select(RECENT_PRICES.columns).distinct()
+    day_and_product = ["snapshot_ts", "product_id"]
+    price_folders = store.append(
+        RECENT_PRICES, listings.join(store.read(RECENT_PRICES), day_and_product, "left_anti")
+    )
 
+    items = batch.where("landed_at IS NOT NULL AND product_id IS NOT NULL")
+    offered = store.read(UNPRICED_LINE_ITEMS).union(items.select(UNPRICED_LINE_ITEMS.columns))
+    due = offered.distinct()
+    if first_landed:
+        # A copy has its original's landing time, so only the newest output can hold that.
+        emitted = store.read(PRICED_LINE_ITEMS).where(f"landed_at >= {timestamp(first_landed)}")
+        due = due.join(emitted, LINE_ITEM_ORDER, "left_anti")
+    prices = store.read(RECENT_PRICES, price_folders).selectExpr("*", f"{to_money('price')} money")
+
+    with cached(lookup(due, prices, day_and_product, keys_from=offered)) as tried:
+        gap = seconds_between("landed_at", "listed_at")
+        priced = tried.where(f"abs({gap}) <= {MAX_LANDING_GAP.total_seconds()}").selectExpr(
+            "*", f"{amount('quantity', 'money')} AS amount"
+        )
+        unpriced = tried.where(f"listed_at IS NULL AND {_can_match('landed_at', last_listed)}")
+        return {
+            PRICED_LINE_ITEMS: store.append(PRICED_LINE_ITEMS, priced),
+            UNPRICED_LINE_ITEMS: store.write(UNPRICED_LINE_ITEMS, unpriced),
+            RECENT_PRICES: _unexpired(price_folders, last_landed, store),
+        }
 
-def _once(stream: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Rows with a product, without copies, watermarked by their landing time `landed`."""
-    return (
-        stream.where("product_id IS NOT NULL")
-        .selectExpr(*key, *values, f"{to_instant('landed_at')} AS landed")
-        .withWatermark("landed", LANDING_SLACK)
-        .dropDuplicates([*key, "landed"])
-    )
+
+def _can_match(time: str, other_time: datetime | None) -> str:
+    """False once the other stream has moved too far past a row. A silent stream has not moved."""
+    return f"{time} >= {timestamp(other_time - MAX_LANDING_GAP)}" if other_time else "true"
+
+
+def _unexpired(folders: list[str], last_landed: datetime | None, store: TableStore) -> list[str]:
+    """The price folders, from the oldest that a record still to come could match."""
+
+    def is_expired(folder: str) -> bool:
+        prices = store.read(RECENT_PRICES, [folder])
+        return prices.where(_can_match("listed_at", last_landed)).isEmpty()
+
+    return list(dropwhile(is_expired, folders))

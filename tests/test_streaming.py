@@ -17,6 +17,7 @@ from starloom.plans.load_log import LoadLog
 from starloom.sources.landing import land_pages
 from starloom.sources.store import TableStore
 from starloom.streaming import jobs
+from starloom.streaming.prices import RECENT_PRICES, UNPRICED_LINE_ITEMS
 from starloom.streaming.sink import LatestRows
 from tests.builders import day, frame, page, pages, product
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
@@ -84,7 +85,7 @@ def test_a_repeated_extract_is_ignored_and_an_overtaken_one_refused(spark, small
     assert {o.snapshot_ts: o.loaded for o in log} == {day(1): True, day(2): False, day(3): True}
 
 
-def test_either_side_of_a_price_match_may_be_up_to_seven_days_late(spark, tmp_path):
+def test_either_side_of_a_price_match_waits_seven_days_and_no_longer(spark, tmp_path):
     week, too_late = day(32), day(32) + timedelta(microseconds=1)
 
     def land(items, listings):
@@ -99,6 +100,12 @@ def test_either_side_of_a_price_match_may_be_up_to_seven_days_late(spark, tmp_pa
     priced = land({3: week, 4: too_late}, {1: week, 2: too_late})
     assert_rows(priced.select("product_id", "amount"), [(1, Decimal("0.39")), (3, Decimal("0.39"))])
 
+    land({5: day(33)}, {})
+    land({6: day(50)}, {7: day(50)})
+    store = TableStore(spark, f"{tmp_path}/output")
+    assert_rows(store.read(UNPRICED_LINE_ITEMS).select("product_id"), [(6,)])
+    assert_rows(store.read(RECENT_PRICES).select("product_id"), [(7,)])
+
 
 def test_folding_the_folders_of_a_table_keeps_its_latest_rows(spark, store):
     table = Table("readings", {"id": "int", "step": "int", "value": "string"})
