@@ -17,7 +17,7 @@ def timestamps(moments: Iterable[datetime]) -> str:
 
 
 def is_one_of(time: str, moments: Iterable[datetime]) -> str:
-    """A membership test that file scans can push down."""
+    """A membership test that can prune partitions."""
     listed = ", ".join(map(timestamp, moments))
     return f"({time} IN ({listed}))" if listed else "false"
 

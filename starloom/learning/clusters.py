@@ -12,12 +12,10 @@ from starloom.runtime import checkpoint
 SEED = 7
 
 
-def with_cluster(rows: DataFrame, point: str, clusters: int, weight: str = "1") -> DataFrame:
+def with_cluster(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     """Add `cluster`, from 0, by the array expression `point`. Equal points share a cluster."""
-    points = checkpoint(
-        rows.withColumns({"features": array_to_vector(F.expr(point)), "weight": F.expr(weight)})
-    )
+    points = checkpoint(rows.withColumn("features", array_to_vector(F.expr(point))))
     if clusters < 2 or points.isEmpty():
         return points.selectExpr(*rows.columns, "0 AS cluster")
-    means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", tol=0.01, seed=SEED)
+    means = KMeans(k=clusters, predictionCol="cluster", tol=0.01, seed=SEED)
     return means.fit(points).transform(points).select(*rows.columns, "cluster")

@@ -14,17 +14,32 @@ from starloom.runtime import fits_broadcast, shuffle_partitions
 MIN_HOT_SHARE = 1e-4
 # Salts land on partitions at random, so it takes a few per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
+# Sketches are merged in this many groups first, so that no task has to read those of all others.
+SKETCH_GROUPS = 256
 
 
-def heavy_hitters(value: str, share: float) -> str:
-    """An aggregate: the array of `item` and estimated `count` of the commonest non-null values.
+def heavy_hitters(rows: DataFrame, value: str, share: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per group `by`, the commonest non-null values as `item`, with their estimated `count`.
 
-    It lists every value with `share` of the rows and none with under half of that. The sketch is
-    sized to miscount by less than a quarter of `share`, and the cut lies halfway between the two.
+    `total` counts the group's non-null values. Every value with `share` of those is listed, and
+    none with under half of that: estimates are off by less than a quarter of `share`, and the cut
+    lies halfway between the two.
     """
-    commonest = f"approx_top_k({value}, {ceil(2 / share)}, {ceil(12 / share)})"
-    is_heavy = f"top.item IS NOT NULL AND top.count >= {0.75 * share}D * count({value})"
-    return f"filter({commonest}, top -> {is_heavy})"
+    error = share / 4
+    commonest = f"approx_top_k(item, {ceil(1 / error)}, {ceil(3 / error)})"
+    notable = f"filter({commonest}, top -> top.count >= {error}D * count(*))"
+    return (
+        rows.where(f"{value} IS NOT NULL")
+        .selectExpr(*by, f"{value} AS item", f"spark_partition_id() % {SKETCH_GROUPS} AS part")
+        .groupBy(*by, "part")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"{notable} AS notable"))
+        .groupBy(*by)
+        .agg(F.expr("sum(rows) AS total"), F.expr("flatten(collect_list(notable)) AS notable"))
+        .selectExpr(*by, "total", "inline(notable)")
+        .groupBy(*by, "total", "item")
+        .agg(F.expr("sum(count) AS count"))
+        .where(f"count >= {share - error}D * total")
+    )
 
 
 def hot_values(rows: DataFrame, value: str) -> list:
@@ -33,7 +48,7 @@ def hot_values(rows: DataFrame, value: str) -> list:
     There can be no more than four per partition, and finding them shuffles only sketches.
     """
     share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    return sorted(rows.selectExpr(f"{heavy_hitters(value, share)}.item").first()[0])
+    return sorted(row.item for row in heavy_hitters(rows, value, share).collect())
 
 
 def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:

@@ -6,53 +6,25 @@ then run at the same time, and a refusal in one does not touch the other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.time import is_one_of
-from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, PRODUCTS
+from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, PRODUCTS, Table
 from starloom.operators import scd2, scd3
 from starloom.operators.records import of_entities
 from starloom.plans.load_log import LoadLog, Outcome, RowCounts, commit_groups, in_extracts
 from starloom.plans.quarantine import QUARANTINE, write_quarantine
 from starloom.plans.staging import StagedExtracts
+from starloom.runtime import in_background
 from starloom.sources.store import TableStore
 
-
-@dataclass(frozen=True)
-class _History:
-    run_time: datetime | None = None
-    table = PRODUCT_HISTORY
-
-    def merge(self, before: DataFrame, listed: DataFrame, times: Sequence[datetime]) -> DataFrame:
-        if len(times) == 1:
-            return scd2.merge(before, listed, PRODUCTS.table, self.run_time or times[0])
-        return scd2.replay(listed, PRODUCTS.table, before)
-
-    def count(
-        self, before: DataFrame, listed: DataFrame, after: DataFrame, times: Sequence[datetime]
-    ) -> RowCounts:
-        arrival = f"IF({is_one_of('start_date', times)}, start_date, NULL) AS snapshot_ts"
-        return RowCounts(after.selectExpr(f"'{self.table.name}' AS table_name", arrival))
-
-
-class _PreviousValues:
-    table = PRODUCT_PREVIOUS
-
-    def merge(self, before: DataFrame, listed: DataFrame, times: Sequence[datetime]) -> DataFrame:
-        apply = scd3.merge if len(times) == 1 else scd3.replay
-        return apply(before, listed, PRODUCTS.table)
-
-    def count(
-        self, before: DataFrame, listed: DataFrame, after: DataFrame, times: Sequence[datetime]
-    ) -> RowCounts:
-        keys = listed.unionByName(before, allowMissingColumns=True).selectExpr(
-            f"'{self.table.name}' AS table_name", f"{PRODUCTS.key} AS row_id", "snapshot_ts"
-        )
-        return RowCounts.of_keys(keys)
+# Writes a dimension with the products listed in some accepted extracts merged into it. Returns its
+# folders, which are unchanged if there is no such extract, and its size after each extract.
+MergeWriter = Callable[[DataFrame, Sequence[datetime], TableStore], tuple[list[str], RowCounts]]
 
 
 def load_product_history(
@@ -73,7 +45,8 @@ def load_product_history(
     extracts = LoadLog(store).pending(pages, retry_refused)
     if run_time and len(extracts) > 1:
         raise ValueError(f"A run time fits one extract, but {len(extracts)} are waiting")
-    return _load(pages, extracts, store, _History(run_time), extracts_per_commit, quarantine)
+    merge = partial(_write_history, run_time=run_time)
+    return _load(pages, extracts, store, PRODUCT_HISTORY, merge, extracts_per_commit, quarantine)
 
 
 def roll_back_product_history(store: TableStore, moment: datetime) -> None:
@@ -97,7 +70,8 @@ def load_product_previous(
     previous values. Faults are treated as in `load_product_history`.
     """
     extracts = LoadLog(store).pending(pages, retry_refused)
-    return _load(pages, extracts, store, _PreviousValues(), extracts_per_commit, quarantine)
+    merge = _write_previous_values
+    return _load(pages, extracts, store, PRODUCT_PREVIOUS, merge, extracts_per_commit, quarantine)
 
 
 def load_previous_from_snapshots(
@@ -111,9 +85,7 @@ def load_previous_from_snapshots(
     outcomes = []
     for group in commit_groups(extracts, extracts_per_commit):
         accepted = [extract for extract in group if extract not in refused]
-        before, listed = store.read(table), in_extracts(snapshots, accepted)
-        folders = store.write(table, scd3.replay(before, listed, PRODUCTS.table))
-        counts = _PreviousValues().count(before, listed, store.read(table, folders), accepted)
+        folders, counts = _write_previous_values(in_extracts(snapshots, accepted), accepted, store)
         done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
         store.commit({table: folders}, outcomes=log.extended(done))
         outcomes += done
@@ -124,11 +96,11 @@ def _load(
     pages: DataFrame,
     extracts: Sequence[datetime],
     store: TableStore,
-    dimension: _History | _PreviousValues,
+    table: Table,
+    write_merge: MergeWriter,
     extracts_per_commit: int | None,
     quarantine: bool,
 ) -> list[Outcome]:
-    table = dimension.table
     log = LoadLog(store.ensure(table))
     if not extracts:
         return []
@@ -138,22 +110,50 @@ def _load(
     refused = overtaken if quarantine else overtaken | staged.refusals
 
     outcomes = []
-    counts = None
     for group in commit_groups(extracts, extracts_per_commit):
         accepted = [e for e in group if e in staged.sizes and e not in refused]
         for extract in accepted:
             staged.replace_staging(extract)
-        before, listed = store.read(table), staged.listings(accepted)
-        folders = {}
-        if accepted:
-            folders[table] = store.write(table, dimension.merge(before, listed, accepted))
+        merged, counts = write_merge(staged.listings(accepted), accepted, store)
+        folders = {table: merged}
         if quarantine:
             rejects = staged.rejects(group)
             folders[QUARANTINE] = write_quarantine(rejects, in_extracts(pages, group), store)
-        if accepted or counts is None:
-            after = store.read(table, folders.get(table))
-            counts = dimension.count(before, listed, after, accepted)
         done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
         store.commit(folders, outcomes=log.extended(done))
         outcomes += done
     return outcomes
+
+
+def _write_history(
+    listed: DataFrame,
+    extracts: Sequence[datetime],
+    store: TableStore,
+    run_time: datetime | None = None,
+) -> tuple[list[str], RowCounts]:
+    table = PRODUCT_HISTORY
+    before, folders = store.read(table), store.folders(table)
+    if len(extracts) > 1:
+        folders = store.write(table, scd2.replay(listed, PRODUCTS.table, before))
+    elif extracts:
+        merged = scd2.merge(before, listed, PRODUCTS.table, run_time or extracts[0])
+        folders = store.write(table, merged)
+    arrivals = store.read(table, folders).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"IF({is_one_of('start_date', extracts)}, start_date, NULL) AS snapshot_ts",
+    )
+    return folders, RowCounts(arrivals)
+
+
+def _write_previous_values(
+    listed: DataFrame, extracts: Sequence[datetime], store: TableStore
+) -> tuple[list[str], RowCounts]:
+    table = PRODUCT_PREVIOUS
+    before, folders = store.read(table), store.folders(table)
+    keys = listed.unionByName(before, allowMissingColumns=True).selectExpr(
+        f"'{table.name}' AS table_name", f"{table.key} AS row_id", "snapshot_ts"
+    )
+    counts = in_background(store.spark, partial(RowCounts.of_keys, keys))
+    if extracts:
+        folders = store.write(table, scd3.replay(before, listed, PRODUCTS.table))
+    return folders, counts.result()

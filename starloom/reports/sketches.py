@@ -77,13 +77,6 @@ def deal_value_quantiles(facts: DataFrame, deals: DataFrame, products: DataFrame
 
 def hot_products(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Per extract, every product with `share` of its rows, and none with under half of that."""
-    return (
-        records.where("product_id IS NOT NULL")
-        .groupBy("snapshot_ts")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"{heavy_hitters('product_id', share)} AS commonest"),
-        )
-        .selectExpr("snapshot_ts", "row_count", "inline(commonest) AS (product_id, estimated_rows)")
-        .select("snapshot_ts", "product_id", "row_count", "estimated_rows")
+    return heavy_hitters(records, "product_id", share, by=["snapshot_ts"]).selectExpr(
+        "snapshot_ts", "item AS product_id", "total AS row_count", "count AS estimated_rows"
     )

@@ -19,11 +19,17 @@ from starloom.streaming.sink import for_each_batch
 
 
 def follow_extracts(
-    pages: DataFrame, store: TableStore, load: Callable[..., list[Outcome]]
+    pages: DataFrame,
+    store: TableStore,
+    load: Callable[..., list[Outcome]],
+    extracts_per_commit: int | None = 1,
 ) -> DataStreamWriter:
-    """Feed pages to `load_warehouse`, `load_product_history` or `load_product_previous`."""
+    """Feed pages to `load_warehouse`, `load_product_history` or `load_product_previous`.
+
+    To catch up on a long backlog with one rewrite per table, set `extracts_per_commit` to None.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load(use_all_cores(batch), store, extracts_per_commit=1)
+        load(use_all_cores(batch), store, extracts_per_commit=extracts_per_commit)
 
     return for_each_batch(pages, store, process)

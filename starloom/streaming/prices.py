@@ -48,6 +48,8 @@ UNPRICED_LINE_ITEMS = Table(
 PRICED_LINE_ITEMS = Table(
     "priced_line_items", UNPRICED_LINE_ITEMS.types | {"price": "float", "amount": MONEY}
 )
+# The newest folders of the output, in which a record that is delivered again would be found.
+RECENTLY_PRICED = Table("recently_priced", PRICED_LINE_ITEMS.types)
 
 
 def follow_price_alerts(
@@ -104,7 +106,7 @@ def follow_priced_line_items(
     Spark's stream-stream join would hold every record for the whole gap and send a hot product to
     one task. A record has only one price, so here just the few without one have to wait.
     """
-    store.ensure(RECENT_PRICES, UNPRICED_LINE_ITEMS, PRICED_LINE_ITEMS)
+    store.ensure(RECENT_PRICES, UNPRICED_LINE_ITEMS, PRICED_LINE_ITEMS, RECENTLY_PRICED)
     both = records.select(UNPRICED_LINE_ITEMS.columns).unionByName(
         snapshots.selectExpr(*LAST_PRICES.columns, "landed_at AS listed_at"),
         allowMissingColumns=True,
@@ -113,47 +115,41 @@ def follow_priced_line_items(
 
 
 def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
-    first_landed, last_landed, last_listed = batch.selectExpr(
-        "min(landed_at)", "max(landed_at)", "max(listed_at)"
-    ).first()
-    listings = batch.where("listed_at IS NOT NULL").select(RECENT_PRICES.columns).distinct()
+    last_landed, last_listed = batch.selectExpr("max(landed_at)", "max(listed_at)").first()
     day_and_product = ["snapshot_ts", "product_id"]
-    price_folders = store.append(
-        RECENT_PRICES, listings.join(store.read(RECENT_PRICES), day_and_product, "left_anti")
-    )
 
-    items = batch.where("landed_at IS NOT NULL AND product_id IS NOT NULL")
-    offered = store.read(UNPRICED_LINE_ITEMS).union(items.select(UNPRICED_LINE_ITEMS.columns))
-    due = offered.distinct()
-    if first_landed:
-        # A copy has its original's landing time, so only the newest output can hold that.
-        emitted = store.read(PRICED_LINE_ITEMS).where(f"landed_at >= {timestamp(first_landed)}")
-        due = due.join(emitted, LINE_ITEM_ORDER, "left_anti")
+    listings = batch.where("listed_at IS NOT NULL").select(RECENT_PRICES.columns).distinct()
+    new_prices = listings.join(store.read(RECENT_PRICES), day_and_product, "left_anti")
+    price_folders = store.append(RECENT_PRICES, new_prices)
     prices = store.read(RECENT_PRICES, price_folders).selectExpr("*", f"{to_money('price')} money")
 
+    items = batch.where("landed_at IS NOT NULL AND product_id IS NOT NULL")
+    offered = store.read(UNPRICED_LINE_ITEMS).union(items.select(UNPRICED_LINE_ITEMS.columns))
+    due = offered.distinct().join(store.read(RECENTLY_PRICED), LINE_ITEM_ORDER, "left_anti")
     with cached(lookup(due, prices, day_and_product, keys_from=offered)) as tried:
         gap = seconds_between("landed_at", "listed_at")
         priced = tried.where(f"abs({gap}) <= {MAX_LANDING_GAP.total_seconds()}").selectExpr(
             "*", f"{amount('quantity', 'money')} AS amount"
         )
-        unpriced = tried.where(f"listed_at IS NULL AND {_can_match('landed_at', last_listed)}")
-        return {
-            PRICED_LINE_ITEMS: store.append(PRICED_LINE_ITEMS, priced),
-            UNPRICED_LINE_ITEMS: store.write(UNPRICED_LINE_ITEMS, unpriced),
-            RECENT_PRICES: _unexpired(price_folders, last_landed, store),
-        }
-
+        unpriced = tried.where(f"listed_at IS NULL AND {_is_recent('landed_at', last_listed)}")
+        output = store.write(PRICED_LINE_ITEMS, priced)
+        waiting = store.write(UNPRICED_LINE_ITEMS, unpriced)
 
-def _can_match(time: str, other_time: datetime | None) -> str:
-    """False once the other stream has moved too far past a row. A silent stream has not moved."""
-    return f"{time} >= {timestamp(other_time - MAX_LANDING_GAP)}" if other_time else "true"
+    def unexpired(table: Table, folders: list[str], time: str) -> list[str]:
+        def is_expired(folder: str) -> bool:
+            return store.read(table, [folder]).where(_is_recent(time, last_landed)).isEmpty()
 
+        return [*dropwhile(is_expired, folders[:-1]), folders[-1]]
 
-def _unexpired(folders: list[str], last_landed: datetime | None, store: TableStore) -> list[str]:
-    """The price folders, from the oldest that a record still to come could match."""
+    recent_output = store.folders(RECENTLY_PRICED) + output
+    return {
+        PRICED_LINE_ITEMS: store.folders(PRICED_LINE_ITEMS) + output,
+        UNPRICED_LINE_ITEMS: waiting,
+        RECENT_PRICES: unexpired(RECENT_PRICES, price_folders, "listed_at"),
+        RECENTLY_PRICED: unexpired(RECENTLY_PRICED, recent_output, "landed_at"),
+    }
 
-    def is_expired(folder: str) -> bool:
-        prices = store.read(RECENT_PRICES, [folder])
-        return prices.where(_can_match("listed_at", last_landed)).isEmpty()
 
-    return list(dropwhile(is_expired, folders))
+def _is_recent(time: str, reached: datetime | None) -> str:
+    """False once a stream has `reached` too far past a row. A silent stream expires nothing."""
+    return f"{time} >= {timestamp(reached - MAX_LANDING_GAP)}" if reached else "true"

@@ -14,9 +14,11 @@ import pytest
 from starloom.expected import expected_sql
 from starloom.model import LINE_ITEM_RECORDS, PAGES, PRODUCT_SNAPSHOTS, Table
 from starloom.plans.load_log import LoadLog
+from starloom.sources.datasets import stream_table
 from starloom.sources.landing import land_pages
 from starloom.sources.store import TableStore
 from starloom.streaming import jobs
+from starloom.streaming.line_items import follow_facts, live_facts
 from starloom.streaming.prices import RECENT_PRICES, UNPRICED_LINE_ITEMS
 from starloom.streaming.sink import LatestRows
 from tests.builders import day, frame, page, pages, product
@@ -107,6 +109,21 @@ def test_either_side_of_a_price_match_waits_seven_days_and_no_longer(spark, tmp_
     assert_rows(store.read(RECENT_PRICES).select("product_id"), [(7,)])
 
 
+def test_a_running_stream_takes_files_one_batch_at_a_time(spark, store, tmp_path):
+    folder = f"{tmp_path}/{LINE_ITEM_RECORDS.name}.parquet"
+    for n in (2, 3, 1):
+        record = (1, day(n), 0, None, None, n, None, day(n))
+        frame(spark, LINE_ITEM_RECORDS, [record]).coalesce(1).write.parquet(folder, mode="append")
+    records = stream_table(spark, str(tmp_path), LINE_ITEM_RECORDS, files_per_batch=1)
+    query = follow_facts(records, store).trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.progress["batch_id"] == 2
+    assert_rows(live_facts(store).read().select("quantity"), [(3,)])
+
+
 def test_folding_the_folders_of_a_table_keeps_its_latest_rows(spark, store):
     table = Table("readings", {"id": "int", "step": "int", "value": "string"})
     latest = LatestRows(store.ensure(table), table, ["id"], ["step"], max_folders=2)
