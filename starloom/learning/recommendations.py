@@ -46,7 +46,7 @@ def recommend(bought: DataFrame, places: int = 10, max_clusters: int = 16) -> Da
     ).selectExpr("*", f"explode(sequence(start, least(start + {RANKS_PER_ROW - 1}, {depth}))) rank")
     place = "row_number() OVER (PARTITION BY company_id ORDER BY rank)"
     return (
-        wanted.join(_rankings(bought, members), ["cluster", "rank"])
+        lookup(wanted, _rankings(bought, members), ["cluster", "rank"], "inner")
         .join(bought, ["company_id", "product_id"], "left_anti")
         .selectExpr("company_id", f"{place} AS place", "product_id", "score")
         .where(f"place <= {places}")

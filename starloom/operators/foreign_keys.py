@@ -109,8 +109,7 @@ def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
 
 
 def fault_orphans(records: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
-    """Give the fault `orphan` to the sound records of `child` that `flag_orphans` finds."""
-    judged = flag_orphans(of_entities(records, [child]), child, late).selectExpr(
+    """Give the fault `orphan` to those sound `records` of `child` that `flag_orphans` finds."""
+    return flag_orphans(records, child, late).selectExpr(
         "* EXCEPT (fault, is_orphan)", f"IF({SOUND} AND is_orphan, 'orphan', fault) AS fault"
     )
-    return records.where(f"entity <> '{child.name}'").unionByName(judged)

@@ -52,7 +52,12 @@ def hot_values(rows: DataFrame, value: str) -> list:
 
 
 def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:
-    """A test for the hot groups of `rows`, the null group included. None if there are none."""
+    """A test for the hot groups of `rows`, the null group included. None if there are none.
+
+    Rows so few that every executor could hold them all are not searched.
+    """
+    if fits_broadcast(rows):
+        return None
     digest = f"xxhash64({', '.join(group)})"
     hot = hot_values(rows, digest)
     return f"{digest} IN ({', '.join(map(str, hot))})" if hot else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from starloom.operators.foreign_keys import fault_orphans, late_parents
 from starloom.operators.pages import rejects_by_page, with_raw_content
 from starloom.operators.records import of_entities, rejects_of, typed_records
 from starloom.plans.upserts import write_entity
-from starloom.runtime import run_together, temporary_table
+from starloom.runtime import fits_broadcast, run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
@@ -62,11 +62,16 @@ def load_with_quarantine(
         decoded = typed_records(use_all_cores(of_entities(pages, involved)), involved)
         untried = decoded.join(store.read(QUARANTINE), RECORD_KEY, "left_anti")
         records = scratch.enter_context(temporary_table(untried))
+        judged = {entity: of_entities(records, [entity]) for entity in involved}
         # Parents are judged first, so that an orphan makes orphans of its own children.
         for child in (entity for entity in involved if entity.parents):
-            late = scratch.enter_context(temporary_table(late_parents(records, child, store.read)))
-            records = fault_orphans(records, child, late)
-        rejects = rejects_of(of_entities(records, entities))
-        writes = {e.table: partial(write_entity, records, e, store) for e in entities}
+            family = reduce(DataFrame.union, (judged[e] for e in [child, *child.parents]))
+            late = scratch.enter_context(temporary_table(late_parents(family, child, store.read)))
+            judged[child] = fault_orphans(judged[child], child, late)
+            if not fits_broadcast(late):
+                # That took shuffles, which each reader would otherwise repeat.
+                judged[child] = scratch.enter_context(temporary_table(judged[child]))
+        rejects = rejects_of(reduce(DataFrame.union, (judged[entity] for entity in entities)))
+        writes = {e.table: partial(write_entity, judged[e], e, store) for e in entities}
         writes[QUARANTINE] = partial(write_quarantine, rejects, of_entities(pages, entities), store)
         store.commit(run_together(store.spark, writes))

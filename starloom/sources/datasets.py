@@ -29,7 +29,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would leave cores idle. A larger scan is not shuffled.
 
-    JSON bodies compress tenfold and are slow to decode, so their file size understates the work.
+    Spark splits files by their size, which understates slow work per row such as decoding JSON.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -15,7 +15,7 @@ from starloom.functions.time import seconds_between, timestamp
 from starloom.model import LINE_ITEM_ORDER, Table
 from starloom.operators.skew import lookup
 from starloom.operators.timelines import timelines
-from starloom.runtime import cached, checkpoint, run_together
+from starloom.runtime import checkpoint, run_together
 from starloom.sources.store import Folders, TableStore
 from starloom.streaming.sink import LatestRows, commit_each_batch
 
@@ -126,14 +126,16 @@ def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
     items = batch.where("landed_at IS NOT NULL AND product_id IS NOT NULL")
     offered = store.read(UNPRICED_LINE_ITEMS).union(items.select(UNPRICED_LINE_ITEMS.columns))
     due = offered.distinct().join(store.read(RECENTLY_PRICED), LINE_ITEM_ORDER, "left_anti")
-    with cached(lookup(due, prices, day_and_product, keys_from=offered)) as tried:
-        gap = seconds_between("landed_at", "listed_at")
-        priced = tried.where(f"abs({gap}) <= {MAX_LANDING_GAP.total_seconds()}").selectExpr(
-            "*", f"{amount('quantity', 'money')} AS amount"
-        )
-        unpriced = tried.where(f"listed_at IS NULL AND {_is_recent('landed_at', last_listed)}")
-        output = store.write(PRICED_LINE_ITEMS, priced)
-        waiting = store.write(UNPRICED_LINE_ITEMS, unpriced)
+    gap = seconds_between("landed_at", "listed_at")
+    priced = (
+        lookup(due, prices, day_and_product, "inner", keys_from=offered)
+        .where(f"abs({gap}) <= {MAX_LANDING_GAP.total_seconds()}")
+        .selectExpr("*", f"{amount('quantity', 'money')} AS amount")
+    )
+    hopeful = offered.where(_is_recent("landed_at", last_listed))
+    waiting = lookup(hopeful, prices.select(day_and_product), day_and_product, "left_anti")
+    written = store.write_all({PRICED_LINE_ITEMS: priced, UNPRICED_LINE_ITEMS: waiting.distinct()})
+    output = written[PRICED_LINE_ITEMS]
 
     def unexpired(table: Table, folders: list[str], time: str) -> list[str]:
         def is_expired(folder: str) -> bool:
@@ -142,9 +144,8 @@ def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
         return [*dropwhile(is_expired, folders[:-1]), folders[-1]]
 
     recent_output = store.folders(RECENTLY_PRICED) + output
-    return {
+    return written | {
         PRICED_LINE_ITEMS: store.folders(PRICED_LINE_ITEMS) + output,
-        UNPRICED_LINE_ITEMS: waiting,
         RECENT_PRICES: unexpired(RECENT_PRICES, price_folders, "listed_at"),
         RECENTLY_PRICED: unexpired(RECENTLY_PRICED, recent_output, "landed_at"),
     }

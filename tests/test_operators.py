@@ -28,8 +28,9 @@ def chance():
 
 
 @pytest.fixture(autouse=True)
-def several_partitions(configure):
+def as_if_large(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def test_running_sums_continue_across_ranges(spark, chance):
