@@ -69,7 +69,10 @@ def _with_taste(companies: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """Every product's `score` and `rank` in every cluster. Overall popularity breaks ties."""
+    """Every product's `score` and `rank` in every cluster. Overall popularity breaks ties.
+
+    Only one row per cluster is collected and broadcast.
+    """
     sizes = sorted(members.groupBy("cluster").count().collect())
     buyers = [F.expr(f"count_if(cluster = {cluster})") for cluster, _ in sizes]
     products = checkpoint(

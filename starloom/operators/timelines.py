@@ -58,6 +58,7 @@ def changes(snapshots: DataFrame, table: Table) -> DataFrame:
     before and after as the structs `old` and `new`. A key that returns is inserted again.
     """
     times = extract_times(snapshots)
+    # One row per extract, and so small enough to broadcast at any scale.
     calendar = small_frame(
         snapshots.sparkSession,
         zip(times, [*times[1:], None]),

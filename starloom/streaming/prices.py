@@ -1,9 +1,8 @@
-"""Streams of product snapshots: price alerts, and the pricing of line items."""
+"""Pricing the stream of line items from the stream of product snapshots."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from decimal import Decimal
 from functools import partial
 from itertools import dropwhile
 
@@ -14,26 +13,19 @@ from starloom.functions.money import MONEY, amount, to_money
 from starloom.functions.time import seconds_between, timestamp
 from starloom.model import LINE_ITEM_ORDER, Table
 from starloom.operators.skew import lookup
-from starloom.operators.timelines import timelines
-from starloom.runtime import checkpoint, run_together
 from starloom.sources.store import Folders, TableStore
-from starloom.streaming.sink import LatestRows, commit_each_batch
+from starloom.streaming.sink import commit_each_batch
 
-PRICES = Table("prices", {"product_id": "bigint", "price": "float"})
-LAST_PRICES = Table("last_prices", PRICES.types | {"snapshot_ts": "timestamp_ntz"})
-PRICE_ALERTS = Table(
-    "price_alerts",
+MAX_LANDING_GAP = timedelta(days=7)
+RECENT_PRICES = Table(
+    "recent_prices",
     {
-        "product_id": "bigint",
         "snapshot_ts": "timestamp_ntz",
-        "previous_ts": "timestamp_ntz",
-        "old_price": MONEY,
-        "new_price": MONEY,
+        "product_id": "bigint",
+        "price": "float",
+        "listed_at": "timestamp_ntz",
     },
 )
-
-MAX_LANDING_GAP = timedelta(days=7)
-RECENT_PRICES = Table("recent_prices", LAST_PRICES.types | {"listed_at": "timestamp_ntz"})
 UNPRICED_LINE_ITEMS = Table(
     "unpriced_line_items",
     {
@@ -52,49 +44,6 @@ PRICED_LINE_ITEMS = Table(
 RECENTLY_PRICED = Table("recently_priced", PRICED_LINE_ITEMS.types)
 
 
-def follow_price_alerts(
-    snapshots: DataFrame, store: TableStore, threshold: Decimal = Decimal("0.2")
-) -> DataStreamWriter:
-    """Append an alert whenever a price moves by `threshold` of the product's last known price.
-
-    Extracts must come oldest first, in any portions. Rows without a price are skipped, and a row
-    that is no newer than the remembered price is a copy.
-    """
-    store.ensure(LAST_PRICES, PRICE_ALERTS)
-    memory = LatestRows(store, LAST_PRICES, ["product_id"], ["snapshot_ts"])
-
-    def write(batch: DataFrame) -> Folders:
-        listed = timelines(batch.where("price IS NOT NULL"), PRICES)
-        last = memory.read(keys=listed).selectExpr("product_id", "struct(snapshot_ts, price) last")
-        newer = "filter(timeline, this -> nvl(this.snapshot_ts > last.snapshot_ts, true))"
-        prices = checkpoint(
-            listed.join(last, "product_id", "left").selectExpr(
-                "product_id", f"array_compact(array_prepend({newer}, last)) AS prices"
-            )
-        )
-        steps = "arrays_zip(slice(prices, 1, size(prices) - 1), slice(prices, 2, size(prices)))"
-        alerts = (
-            prices.selectExpr("product_id", f"inline({steps}) AS (old, new)")
-            .where("old.price <> new.price")
-            .selectExpr(
-                "product_id",
-                "new.snapshot_ts",
-                "old.snapshot_ts AS previous_ts",
-                f"{to_money('old.price')} AS old_price",
-                f"{to_money('new.price')} AS new_price",
-            )
-            .where(f"old_price > 0 AND abs(new_price - old_price) >= old_price * {threshold:f}")
-        )
-        latest = prices.selectExpr("product_id", "inline(slice(prices, -1, 1))")
-        writes = {
-            PRICE_ALERTS: partial(store.append, PRICE_ALERTS, alerts),
-            LAST_PRICES: partial(memory.write, latest),
-        }
-        return run_together(store.spark, writes)
-
-    return commit_each_batch(snapshots, store, write)
-
-
 def follow_priced_line_items(
     records: DataFrame, snapshots: DataFrame, store: TableStore
 ) -> DataStreamWriter:
@@ -108,13 +57,14 @@ def follow_priced_line_items(
     """
     store.ensure(RECENT_PRICES, UNPRICED_LINE_ITEMS, PRICED_LINE_ITEMS, RECENTLY_PRICED)
     both = records.select(UNPRICED_LINE_ITEMS.columns).unionByName(
-        snapshots.selectExpr(*LAST_PRICES.columns, "landed_at AS listed_at"),
+        snapshots.withColumnRenamed("landed_at", "listed_at").select(RECENT_PRICES.columns),
         allowMissingColumns=True,
     )
     return commit_each_batch(both, store, partial(_price_batch, store=store))
 
 
 def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
+    """Process a batch of records, which have `landed_at`, and prices, which have `listed_at`."""
     last_landed, last_listed = batch.selectExpr("max(landed_at)", "max(listed_at)").first()
     day_and_product = ["snapshot_ts", "product_id"]
 
