@@ -6,7 +6,8 @@ and the many parents that are in order never meet the records again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.model import Entity, Table
 from starloom.operators.records import SOUND, of_entities
 from starloom.operators.skew import lookup
+from starloom.runtime import fits_broadcast, temporary_table
 
 TableReader = Callable[[Table], DataFrame]
 
@@ -91,12 +93,20 @@ def missing_parents(rows: DataFrame, child: Entity, stored: TableReader) -> Data
     return missing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS arrives_ts")
 
 
-def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
-    """Add `is_orphan`: the row points at one of the `late` parents before it has arrived.
+@contextmanager
+def orphans_flagged(rows: DataFrame, child: Entity, late: DataFrame) -> Iterator[DataFrame]:
+    """For a block of actions, `rows` with `is_orphan`: a `late` parent has not arrived for the row.
 
-    Pass `late` as a written table. Spark then sees from its size whether it can be broadcast, which
-    it usually can, and `rows` are not shuffled.
+    The late parents are written first, which shows whether they can be broadcast. Usually they can,
+    and `rows` are not shuffled. If not, the result is written too, so they are shuffled only once.
     """
+    with temporary_table(late) as parents:
+        keep = nullcontext if fits_broadcast(parents) else temporary_table
+        with keep(_flag_orphans(rows, child, parents)) as flagged:
+            yield flagged
+
+
+def _flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
     joined, unknown = rows, []
     for field in child.foreign_keys:
         wait = f"wait_for_{field.column}"
@@ -108,8 +118,8 @@ def flag_orphans(rows: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
     return joined.selectExpr(*rows.columns, f"{' OR '.join(unknown)} AS is_orphan")
 
 
-def fault_orphans(records: DataFrame, child: Entity, late: DataFrame) -> DataFrame:
-    """Give the fault `orphan` to those sound `records` of `child` that `flag_orphans` finds."""
-    return flag_orphans(records, child, late).selectExpr(
+def fault_orphans(flagged: DataFrame) -> DataFrame:
+    """Turn `is_orphan` into the fault `orphan`, for records that have no other fault."""
+    return flagged.selectExpr(
         "* EXCEPT (fault, is_orphan)", f"IF({SOUND} AND is_orphan, 'orphan', fault) AS fault"
     )

@@ -6,20 +6,25 @@ arrays and windows here are bounded by the number of extracts and do not grow wi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.comparison import attributes_equal
+from starloom.functions.time import is_one_of
 from starloom.model import Table
 from starloom.runtime import small_frame
 
 
-def extract_times(rows: DataFrame) -> list[datetime]:
-    """The distinct `snapshot_ts`, oldest first: one value per load."""
-    return sorted(row.snapshot_ts for row in rows.select("snapshot_ts").distinct().collect())
+def extract_times(rows: DataFrame, skip: Iterable[datetime] = ()) -> list[datetime]:
+    """The distinct `snapshot_ts`, oldest first: one value per load.
+
+    On a folder that is partitioned by extract, the files of those in `skip` are not opened.
+    """
+    times = rows.where(f"NOT {is_one_of('snapshot_ts', skip)}").selectExpr("snapshot_ts").distinct()
+    return sorted(row.snapshot_ts for row in times.collect())
 
 
 def timelines(listings: DataFrame, table: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import timestamp
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEM_RECORDS, LINE_ITEMS, Table
-from starloom.operators.foreign_keys import PARENT, flag_orphans, links_of, missing_parents
+from starloom.operators.foreign_keys import PARENT, links_of, missing_parents, orphans_flagged
 from starloom.operators.skew import lookup
 from starloom.operators.timelines import extract_times
 from starloom.operators.upsert import classify, last_write_wins, upsert
@@ -46,8 +46,8 @@ def backfill_facts(records: DataFrame, store: TableStore) -> None:
     earlier records. Repeating the call changes nothing.
     """
     store.ensure(FACTS, ORPHAN_RECORDS, *FACT_PARENTS)
-    with temporary_table(missing_parents(records, LINE_ITEMS, store.read)) as missing:
-        flagged = flag_orphans(records, LINE_ITEMS, missing)
+    missing = missing_parents(records, LINE_ITEMS, store.read)
+    with orphans_flagged(records, LINE_ITEMS, missing) as flagged:
         linked, orphans = flagged.where("NOT is_orphan"), flagged.where("is_orphan").distinct()
         fresh = orphans.join(store.read(ORPHAN_RECORDS), LINE_ITEM_ORDER, "left_anti")
         writes = {
@@ -104,7 +104,7 @@ def record_fact_loads(records: DataFrame, store: TableStore) -> None:
     """
     store.ensure(FACTS, FACT_LOADS)
     loaded = [datetime.fromisoformat(time) for time in store.progress.get("fact_loads", [])]
-    extracts = [extract for extract in extract_times(records) if extract not in loaded]
+    extracts = extract_times(records, skip=loaded)
     if not extracts:
         return
     if loaded and extracts[0] < loaded[-1]:

@@ -68,7 +68,7 @@ class LoadLog:
         if retry_refused:
             refused = {outcome.snapshot_ts for outcome in outcomes if not outcome.loaded}
             done -= refused - self.overtaken(refused).keys()
-        return [extract for extract in extract_times(rows) if extract not in done]
+        return extract_times(rows, skip=done)
 
     def overtaken(self, extracts: Iterable[datetime]) -> dict[datetime, str]:
         """The extracts older than one already loaded, each with the cause for refusing it."""

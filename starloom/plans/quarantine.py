@@ -9,11 +9,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starloom.model import ENTITIES, RECORD_KEY, Entity, Table
-from starloom.operators.foreign_keys import fault_orphans, late_parents
+from starloom.operators.foreign_keys import fault_orphans, late_parents, orphans_flagged
 from starloom.operators.pages import rejects_by_page, with_raw_content
 from starloom.operators.records import of_entities, rejects_of, typed_records
 from starloom.plans.upserts import write_entity
-from starloom.runtime import fits_broadcast, run_together, temporary_table
+from starloom.runtime import run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import TableStore
 
@@ -66,11 +66,9 @@ def load_with_quarantine(
         # Parents are judged first, so that an orphan makes orphans of its own children.
         for child in (entity for entity in involved if entity.parents):
             family = reduce(DataFrame.union, (judged[e] for e in [child, *child.parents]))
-            late = scratch.enter_context(temporary_table(late_parents(family, child, store.read)))
-            judged[child] = fault_orphans(judged[child], child, late)
-            if not fits_broadcast(late):
-                # That took shuffles, which each reader would otherwise repeat.
-                judged[child] = scratch.enter_context(temporary_table(judged[child]))
+            late = late_parents(family, child, store.read)
+            flagged = scratch.enter_context(orphans_flagged(judged[child], child, late))
+            judged[child] = fault_orphans(flagged)
         rejects = rejects_of(reduce(DataFrame.union, (judged[entity] for entity in entities)))
         writes = {e.table: partial(write_entity, judged[e], e, store) for e in entities}
         writes[QUARANTINE] = partial(write_quarantine, rejects, of_entities(pages, entities), store)

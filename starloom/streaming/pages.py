@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Entity, Table, value_types
-from starloom.operators.foreign_keys import flag_orphans, missing_parents
+from starloom.operators.foreign_keys import missing_parents, orphans_flagged
 from starloom.operators.pages import decode_pages, distinct_pages
 from starloom.operators.records import SOUND, of_entities, rejects_of, route_entity, typed_records
 from starloom.plans.quarantine import QUARANTINE, write_quarantine
@@ -123,8 +123,7 @@ def follow_deals(pages: DataFrame, store: TableStore) -> DataStreamWriter:
         folders = run_together(store.spark, arrivals)
         due = route_entity(records, DEALS).unionByName(store.read(WAITING_DEALS))
         unknown = missing_parents(due, DEALS, partial(known_keys, folders=folders))
-        with temporary_table(unknown) as missing:
-            tried = flag_orphans(due, DEALS, missing)
+        with orphans_flagged(due, DEALS, unknown) as tried:
             released, parked = tried.where("NOT is_orphan"), tried.where("is_orphan").distinct()
             writes = {
                 LIVE_DEALS: partial(deals.write, deals.winners(released)),
