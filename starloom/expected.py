@@ -27,7 +27,7 @@ def _expanded(file: Traversable) -> str:
 
 def has_expected_sql(job: Callable) -> bool:
     """False for jobs that estimate or learn, whose rows SQL cannot state."""
-    return _statement_file(job).is_file()
+    return "." in job.__module__ and _statement_file(job).is_file()
 
 
 def expected_sql(job: Callable) -> str:

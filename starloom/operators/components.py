@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.operators.skew import lookup
 from starloom.runtime import checkpoint
 
-# Tasks carry the two functions that they run, so executors need not have the package installed.
+# Tasks carry the functions that they run, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_TASK = 1_000_000
@@ -79,12 +79,17 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     """Each node's smallest reachable node within one portion of edges."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
-    left, right = np.split(places, 2)
-    root = np.arange(len(nodes))
+    root = unite(np.arange(len(nodes)), *np.split(places, 2))
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the smallest member of each item's set, the same once the pairs' sets are joined."""
+    left, right = root[left], root[right]
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root != (shortcut := root[root])).any():
             root = shortcut
         left, right = root[left], root[right]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.runtime import fits_broadcast, shuffle_partitions
 
-# However many partitions there are, no group under this share of the rows counts as hot.
-MIN_HOT_SHARE = 1e-4
+# A sketch for a smaller share of the rows than this would cost more than counting them exactly.
+MIN_SKETCH_SHARE = 1e-4
 # Salts land on partitions at random, so it takes a few per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
 # Sketches are merged in this many groups first, so that no task has to read those of all others.
@@ -45,13 +45,18 @@ def heavy_hitters(rows: DataFrame, value: str, share: float, by: Sequence[str] =
 def hot_values(rows: DataFrame, value: str) -> list:
     """The values with enough rows to fill half a shuffle partition each.
 
-    There can be no more than four per partition, and finding them shuffles only sketches.
+    There can be no more than four per partition, and finding them shuffles only sketches or counts.
     """
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    return sorted(row.item for row in heavy_hitters(rows, value, share).collect())
+    share = 0.5 / shuffle_partitions(rows.sparkSession)
+    if share >= MIN_SKETCH_SHARE:
+        hot = heavy_hitters(rows, value, share)
+    else:
+        items = rows.selectExpr(f"{value} AS item").dropna()
+        hot = items.groupBy("item").count().where(F.col("count") >= share * items.count())
+    return sorted(row.item for row in hot.collect())
 
 
-def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:
+def in_hot_group(rows: DataFrame, group: Sequence[str]) -> str | None:
     """A test for the hot groups of `rows`, the null group included. None if there are none.
 
     Rows so few that every executor could hold them all are not searched.
@@ -69,20 +74,23 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    spread_by: str = "*",
 ) -> DataFrame:
     """Join rows, of which any share may have one key, to a dimension of any size.
 
     A dimension within the broadcast threshold is left to Spark. Beyond it, the rows of hot keys are
     salted over all partitions, and only those keys' dimension rows are copied to each. Finding them
     takes a pass over the key column: of `keys_from`, if `rows` would be costly to compute twice.
+    A row's salt is drawn from the columns `spread_by`.
     """
     key = [on] if isinstance(on, str) else list(on)
-    is_hot = None if fits_broadcast(dimension) else _in_hot_group(keys_from or rows, key)
+    is_hot = None if fits_broadcast(dimension) else in_hot_group(keys_from or rows, key)
     if not is_hot:
         return rows.join(dimension, key, how)
     salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)}, 1)"
     # The task's number spreads even rows that are exact copies of each other.
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS salt")
+    salt = f"pmod(hash(spark_partition_id(), {spread_by}), {salts})"
+    salted = rows.selectExpr("*", f"{salt} AS salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
     return salted.join(copied, [*key, "salt"], how).drop("salt")
 
@@ -102,7 +110,7 @@ def with_group_aggregates(
     keys = ", ".join(group)
     rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in group))
     windows = [f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in aggregates.items()]
-    is_hot = _in_hot_group(rows, group)
+    is_hot = in_hot_group(rows, group)
     if not is_hot:
         return rows.selectExpr("*", *windows)
 

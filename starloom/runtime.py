@@ -55,16 +55,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `checkpoint`, but as Parquet and for one block of actions.
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet.
 
-    Readers get only the columns that they ask for, and joins are planned on the true size.
+    Readers get only the columns and partitions that they ask for, and joins are planned on the
+    true size.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """A `scratch_table` that is removed after one block of actions."""
     spark = rows.sparkSession
     with Folder(spark, shared_root(spark)).temporary_child() as folder:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield _written(rows, folder, partition_by)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 @contextmanager
