@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from starloom.functions.text import match_key, single_spaced, trigrams
-from starloom.operators.pairs import pairs_within
+from starloom.operators.pairs import pairs_within, with_both_items
 from starloom.operators.similarity import similar_sets
-from starloom.operators.skew import with_group_aggregates
+from starloom.operators.skew import lookup, with_group_aggregates
 from starloom.runtime import checkpoint
 
 
@@ -25,11 +25,26 @@ def similar_companies(companies: DataFrame, threshold: Fraction = Fraction(7, 10
     bearers = checkpoint(with_group_aggregates(names, ["name"], per_name))
     equal = pairs_within(bearers.where("namesakes > 1"), "id", "company_id", "namesakes")
     distinct_names = bearers.where("company_id = id")
-    similar = (
-        similar_sets(distinct_names.selectExpr("id", f"{trigrams('name')} AS tokens"), threshold)
-        .join(bearers.selectExpr("id AS id_a", "company_id AS one"), "id_a")
-        .join(bearers.selectExpr("id AS id_b", "company_id AS other"), "id_b")
-    )
-    return similar.selectExpr(
+    similar = similar_sets(distinct_names.selectExpr("id", f"{trigrams('name')} tokens"), threshold)
+    pairs = with_bearers(similar, bearers).selectExpr(
         "least(one, other) AS company_a", "greatest(one, other) AS company_b", "similarity"
-    ).union(equal.selectExpr("a.company_id", "b.company_id", "1D"))
+    )
+    return pairs.union(equal.selectExpr("a.company_id", "b.company_id", "1D"))
+
+
+def with_bearers(similar: DataFrame, bearers: DataFrame) -> DataFrame:
+    """Expand pairs of names to pairs of companies, `one` and `other`.
+
+    The rarer name is expanded first. The bearers of a common name are then the salted side of the
+    last join, and are never gathered under the other name.
+    """
+    sizes = bearers.where("company_id = id").select("id", "namesakes")
+    names = similar.selectExpr("id_a AS item_a", "id_b AS item_b", "similarity")
+    pairs = with_both_items(names, sizes, "size").selectExpr(
+        "IF(size_a <= size_b, item_a, item_b) AS rarer",
+        "IF(size_a <= size_b, item_b, item_a) AS commoner",
+        "similarity",
+    )
+    for name, company in (("rarer", "one"), ("commoner", "other")):
+        pairs = lookup(bearers.select("id", "company_id").toDF(name, company), pairs, name, "inner")
+    return pairs

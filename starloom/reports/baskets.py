@@ -7,7 +7,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.pairs import frequent_items, frequent_itemsets, frequent_pairs
+from starloom.operators.pairs import (
+    frequent_items,
+    frequent_itemsets,
+    frequent_pairs,
+    with_both_items,
+)
 from starloom.operators.skew import lookup
 from starloom.runtime import checkpoint
 
@@ -23,18 +28,14 @@ def product_pairs(facts: DataFrame, min_deals: int = 3) -> DataFrame:
     """Pairs of products that share `min_deals` deals, and their lift over chance."""
     contents, deals = _baskets(facts)
     products = frequent_items(contents, min_deals)
-    return (
-        frequent_pairs(lookup(contents, products, "item", "left_semi"), min_deals)
-        .join(products.toDF("item_a", "deals_a"), "item_a")
-        .join(products.toDF("item_b", "deals_b"), "item_b")
-        .selectExpr(
-            "item_a AS product_a",
-            "item_b AS product_b",
-            "shared AS shared_deals",
-            "deals_a",
-            "deals_b",
-            f"double(shared) * {deals} / (double(deals_a) * deals_b) AS lift",
-        )
+    pairs = frequent_pairs(lookup(contents, products, "item", "left_semi"), min_deals)
+    return with_both_items(pairs, products, "deals").selectExpr(
+        "item_a AS product_a",
+        "item_b AS product_b",
+        "shared AS shared_deals",
+        "deals_a",
+        "deals_b",
+        f"double(shared) * {deals} / (double(deals_a) * deals_b) AS lift",
     )
 
 

@@ -133,31 +133,35 @@ def top_products(
     the whole catalog sends only a few rows per task to its window.
     """
     place = "row_number() OVER (PARTITION BY company_id ORDER BY revenue DESC, product_id)"
-    return (
+    units = (
         with_company(facts.where("quantity IS NOT NULL"), deals)
         .groupBy("company_id", "product_id")
         .agg(F.expr("sum(quantity) AS units"))
-        .join(unit_prices(products.where("price IS NOT NULL")), "product_id")
+    )
+    prices = unit_prices(products.where("price IS NOT NULL"))
+    return (
+        lookup(units, prices, "product_id", "inner", keys_from=facts)
         .selectExpr("*", f"{amount('units', 'unit_price')} AS revenue")
         .selectExpr("company_id", f"{place} AS place", "product_id", "units", "revenue")
         .where(f"place <= {places}")
     )
 
 
-def _latest_items(records: DataFrame, *columns: str) -> DataFrame:
+def latest_items(records: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each line item's last record."""
     narrow = records.select("line_item_id", *LINE_ITEM_ORDER, *columns)
     return last_write_wins(narrow, ["line_item_id"], LINE_ITEM_ORDER).drop(*LINE_ITEM_ORDER)
 
 
 def item_versions(records: DataFrame, history: DataFrame) -> DataFrame:
     """Each line item with the product version that was valid when it was created."""
-    items = _latest_items(records, "product_id", "created_at")
+    items = latest_items(records, "product_id", "created_at")
     return with_version(items, history, "product_id", "created_at", ["surrogate_key", "price"])
 
 
 def restated_revenue(records: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue at the prices of the time beside the same items at today's prices."""
-    items = _latest_items(records, "product_id", "created_at", "quantity")
+    items = latest_items(records, "product_id", "created_at", "quantity")
     dated = items.where("created_at IS NOT NULL")
     return (
         with_version(dated, history, "product_id", "created_at", ["price"])

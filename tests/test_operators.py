@@ -42,6 +42,12 @@ def test_running_sums_continue_across_ranges(spark, chance):
     assert_rows(with_running_sum(table, [F.desc("value"), "id"], "value"), expected)
 
 
+def test_ever_smaller_groups_are_hot_as_the_partitions_grow(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.skew.shuffle_partitions", lambda spark: 50_000)
+    rows = spark.range(500_000).selectExpr("CASE WHEN id < 5 THEN 0 WHEN id > 99 THEN id END key")
+    assert hot_values(rows, "key") == [0]
+
+
 def test_a_hot_group_gets_its_aggregates_without_meeting_in_one_task(spark):
     rows = [(id, "hot" if id % 3 == 0 else None if id == 1 else str(id // 4)) for id in range(900)]
     table = small_frame(spark, rows, "id int, key string")
@@ -92,11 +98,12 @@ def test_giant_baskets_are_not_paired_up(spark):
     assert_rows(frequent_pairs(contents, 3), [(1, 2, 4)])
 
 
-def test_itemsets_are_exact_and_stop_at_the_largest_size(spark, chance):
+@pytest.mark.parametrize("tile_size", [3, 1000])
+def test_itemsets_are_exact_and_stop_at_the_largest_size(spark, chance, tile_size):
     baskets = [chance.sample(range(14), chance.randint(1, 7)) for _ in range(90)]
     baskets += [list(range(100, 112))] * 4
     expected = frequent(baskets, 2, 4) | frequent(baskets, 3, 4) | frequent(baskets, 4, 4)
-    found = frequent_itemsets(baskets_frame(spark, baskets), 4, 4).collect()
+    found = frequent_itemsets(baskets_frame(spark, baskets), 4, 4, tile_size).collect()
     assert sorted((tuple(items), count) for items, count in found) == sorted(expected.items())
 
 
