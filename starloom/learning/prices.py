@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -14,26 +14,33 @@ ROLE = """CASE WHEN NOT nvl(price > 0, false) THEN 'unpriced'
                WHEN product_id % 5 = 0 THEN 'test' ELSE 'train' END"""
 # The ridge penalty, as the number of average-priced products that each word is assumed to be in.
 PRIOR_PRODUCTS = 1.0
+# Words are hashed to this many times as many weights as there are words, so few share one.
+WEIGHTS_PER_WORD = 16
+MIN_WEIGHTS = 1024
 
 
-def estimate_prices(products: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
+def estimate_prices(products: DataFrame) -> DataFrame:
     """Every product with its `role` and an `estimated_price` from its name and description alone.
 
-    The model is a ridge regression of the logarithm of the price on the commonest words, so each
-    word multiplies the price by a factor. Estimates stay within the range of the training prices.
+    The model is a ridge regression of the logarithm of the price on all words and numbers, so each
+    multiplies the price by a factor. Estimates stay within the range of the training prices.
     """
-    words = r"regexp_extract_all(lower(concat_ws(' ', name, description)), r'\p{L}+', 0)"
+    words = r"regexp_extract_all(lower(concat_ws(' ', name, description)), r'[\p{L}\p{N}]+', 0)"
     described = products.selectExpr("product_id", "price", f"{ROLE} AS role", f"{words} AS words")
     with cached(described.where("role = 'train'").selectExpr("words", "ln(price) label")) as train:
-        count, lowest, highest, mean, has_words = train.selectExpr(
-            "count(*)", "min(label)", "max(label)", "avg(label)", "any(size(words) > 0)"
+        count, lowest, highest, mean = train.selectExpr(
+            "count(*)", "min(label)", "max(label)", "avg(label)"
         ).first()
-        if has_words and lowest < highest:
-            presence = CountVectorizer(
-                inputCol="words", outputCol="features", binary=True, vocabSize=vocabulary_size
+        every_word = train.selectExpr("explode(words) AS word")
+        distinct_words = every_word.selectExpr("approx_count_distinct(word)").first()[0]
+        if distinct_words and lowest < highest:
+            size = max(WEIGHTS_PER_WORD * distinct_words, MIN_WEIGHTS)
+            hashed = HashingTF(inputCol="words", outputCol="features", binary=True)
+            ridge = LinearRegression(
+                regParam=PRIOR_PRODUCTS / count, standardization=False, solver="l-bfgs", tol=1e-3
             )
-            ridge = LinearRegression(regParam=PRIOR_PRODUCTS / count, standardization=False)
-            described = Pipeline(stages=[presence, ridge]).fit(train).transform(described)
+            model = Pipeline(stages=[hashed.setNumFeatures(size), ridge]).fit(train)
+            described = model.transform(described)
             estimate = f"greatest({lowest}D, least({highest}D, prediction))"
         else:
             estimate = f"{mean or 0}D"

@@ -7,19 +7,24 @@ member its exact best products, without scoring each company against the whole c
 
 from __future__ import annotations
 
+from math import cbrt, ceil
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.learning.clusters import SEED, with_cluster
 from starloom.operators.numbering import with_row_number
-from starloom.operators.skew import lookup
+from starloom.operators.skew import lookup, with_group_aggregates
 from starloom.reports.revenue import with_company
-from starloom.runtime import checkpoint, small_frame
+from starloom.runtime import checkpoint
 
 # A fifth of the purchases is kept from the model, so that its lists can be tested against them.
 HELD_OUT = "(pmod(company_id, 5) + pmod(product_id, 5)) % 5 = 0"
-MIN_COMPANIES_PER_CLUSTER = 15
+# Clusters number this many times the cube root of the companies, so they grow in count and size.
+CLUSTER_FACTOR = 1.5
+# The ranking by overall popularity, which fills up a list when its cluster has bought too little.
+OVERALL = -1
 RANKS_PER_ROW = 10_000
 
 
@@ -28,68 +33,76 @@ def purchases(facts: DataFrame, deals: DataFrame) -> DataFrame:
     return with_company(facts, deals).select("company_id", "product_id").dropna().distinct()
 
 
-def recommend(bought: DataFrame, places: int = 10, max_clusters: int = 16) -> DataFrame:
+def recommend(bought: DataFrame, places: int = 10) -> DataFrame:
     """For each company in `bought`, the best products that others have bought and it has not."""
     bought = checkpoint(bought)
-    companies = checkpoint(bought.groupBy("company_id").agg(F.expr("count(*) AS owned")))
-    clusters = min(max_clusters, companies.count() // MIN_COMPANIES_PER_CLUSTER)
-    if clusters > 1:
-        members = with_cluster(_with_taste(companies, bought), "taste", clusters).drop("taste")
-    else:
-        members = companies.selectExpr("*", "0 AS cluster")
+    companies = _numbered(bought, "company_id", "owned", "company_no")
+    products = _numbered(bought, "product_id", "all_buyers", "product_no")
+    count = companies.count()
+    if not count:
+        return bought.selectExpr("company_id", "1 AS place", "product_id", "0D AS score")
+    tastes = _with_taste(companies, products, bought)
+    members = with_cluster(tastes, "taste", ceil(CLUSTER_FACTOR * cbrt(count)))
+    members = members.select("company_id", "owned", "cluster")
+    members = checkpoint(with_group_aggregates(members, ["cluster"], {"peers": "count(*)"}))
 
     # At most `owned` of a ranking's leaders are the company's own, so its list is found among the
     # first `owned + places`. Those ranks are listed in portions, as `owned` can be huge.
     depth = f"owned + {places}"
-    wanted = members.selectExpr(
-        "*", f"explode(sequence(1, {depth}, {RANKS_PER_ROW})) AS start"
-    ).selectExpr("*", f"explode(sequence(start, least(start + {RANKS_PER_ROW - 1}, {depth}))) rank")
-    place = "row_number() OVER (PARTITION BY company_id ORDER BY rank)"
+    portion = f"sequence(start, least(start + {RANKS_PER_ROW - 1}, {depth}))"
+    wanted = (
+        members.selectExpr("* EXCEPT (cluster)", f"explode(array(cluster, {OVERALL})) AS cluster")
+        .selectExpr("*", f"explode(sequence(1, {depth}, {RANKS_PER_ROW})) AS start")
+        .selectExpr("company_id", "peers", "cluster", f"explode({portion}) AS rank")
+    )
+    place = "row_number() OVER (PARTITION BY company_id ORDER BY score DESC, product_id)"
     return (
-        lookup(wanted, _rankings(bought, members), ["cluster", "rank"], "inner")
+        lookup(wanted, _rankings(bought, members, products, count), ["cluster", "rank"], "inner")
+        .groupBy("company_id", "product_id")
+        .agg(F.expr("max(votes / (peers + 1)) AS score"))
         .join(bought, ["company_id", "product_id"], "left_anti")
         .selectExpr("company_id", f"{place} AS place", "product_id", "score")
         .where(f"place <= {places}")
     )
 
 
-def _with_taste(companies: DataFrame, bought: DataFrame) -> DataFrame:
+def _numbered(bought: DataFrame, key: str, count: str, number: str) -> DataFrame:
+    """Each key with its `count` of purchases, and a `number` that fits the 32-bit ids of ALS."""
+    counts = with_row_number(bought.groupBy(key).agg(F.expr(f"count(*) AS {count}")), [key])
+    return counts.selectExpr(key, count, f"int(row_no) AS {number}")
+
+
+def _with_taste(companies: DataFrame, products: DataFrame, bought: DataFrame) -> DataFrame:
     """Add each company's latent factors, scaled to length one so that its size plays no part."""
     blocks = bought.sparkSession.sparkContext.defaultParallelism
-    # ALS takes 32-bit ids. Two ids with one hash merely share a taste.
-    ratings = bought.selectExpr("hash(company_id) `user`", "hash(product_id) item", "1F AS rating")
+    ratings = lookup(bought, companies, "company_id")
+    ratings = lookup(ratings, products, "product_id", keys_from=bought)
+    ratings = checkpoint(ratings.selectExpr("company_no `user`", "product_no item", "1F AS rating"))
     als = ALS(rank=8, maxIter=5, regParam=0.1, implicitPrefs=True, alpha=5.0, seed=SEED)
     factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     length = "sqrt(aggregate(features, 1e-12D, (sum, x) -> sum + x * x))"
     return (
-        companies.join(factors, F.expr("hash(company_id) = id"))
+        companies.join(factors.toDF("company_no", "features"), "company_no")
         .selectExpr("*", f"{length} AS length")
         .selectExpr(*companies.columns, "transform(features, x -> x / length) AS taste")
     )
 
 
-def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """Every product's `score` and `rank` in every cluster. Overall popularity breaks ties.
+def _rankings(bought: DataFrame, members: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The `votes` and `rank` of each product that a `cluster` bought, and of all in OVERALL.
 
-    Only one row per cluster is collected and broadcast.
+    Each of the cluster's buyers has one vote, and all `count` companies share another.
     """
-    sizes = sorted(members.groupBy("cluster").count().collect())
-    buyers = [F.expr(f"count_if(cluster = {cluster})") for cluster, _ in sizes]
-    products = checkpoint(
+    in_clusters = (
         lookup(bought, members, "company_id")
-        .groupBy("product_id")
-        .agg(F.expr("count(*) AS all_buyers"), F.array(*buyers).alias("split"))
-    )
-    clusters = small_frame(
-        bought.sparkSession,
-        [(number, *size) for number, size in enumerate(sizes)],
-        "number int, cluster int, size bigint",
+        .groupBy("cluster", "product_id")
+        .agg(F.expr("count(*) AS buyers"))
     )
-    score = f"(buyers + all_buyers / {sum(size for _, size in sizes)}) / (size + 1) AS score"
-    scores = (
-        products.selectExpr("*", "posexplode(split) AS (number, buyers)")
-        .join(F.broadcast(clusters), "number")
-        .selectExpr("number", "cluster", "product_id", score)
+    votes = checkpoint(
+        lookup(in_clusters, products, "product_id", keys_from=bought)
+        .unionByName(products.selectExpr("*", f"{OVERALL} AS cluster", "0L AS buyers"))
+        .selectExpr("cluster", "product_id", f"buyers + all_buyers / {count} AS votes")
     )
-    ordered = with_row_number(scores, ["number", F.desc("score"), "product_id"])
-    return ordered.selectExpr("*", f"row_no - number * {products.count()}L AS rank")
+    ordered = with_row_number(votes, ["cluster", F.desc("votes"), "product_id"])
+    ranked = with_group_aggregates(ordered, ["cluster"], {"first": "min(row_no)"})
+    return ranked.selectExpr("cluster", "product_id", "votes", "row_no - first + 1 AS rank")

@@ -1,5 +1,6 @@
 """The learned jobs, by their accuracy on rows that they have not seen."""
 
+import random
 from collections import Counter, defaultdict
 from math import isfinite, log
 from statistics import geometric_mean, median
@@ -8,7 +9,7 @@ import numpy as np
 
 from starloom.learning import jobs
 from starloom.learning.prices import estimate_prices
-from starloom.learning.recommendations import recommend
+from starloom.learning.recommendations import HELD_OUT, recommend
 from starloom.learning.segments import segment_companies
 from starloom.model import PRODUCTS
 from starloom.runtime import small_frame
@@ -49,6 +50,19 @@ def test_price_estimates_beat_the_average_price(spark, medium_data):
     assert all(row.estimated_price > 0 and isfinite(row.estimated_price) for row in rows)
 
 
+def test_price_estimates_learn_from_thousands_of_rare_words_and_numbers(spark):
+    products = spark.range(32_000).selectExpr(
+        "id AS product_id",
+        "concat('Model ', id DIV 4) AS name",
+        "string(NULL) AS description",
+        "float(exp(pmod(hash(id DIV 4), 1000) / 150)) AS price",
+    )
+    tested = estimate_prices(products).where("role = 'test'").collect()
+    average = geometric_mean(row.price for row in tested)
+    error = median(abs(log(row.estimated_price / row.price)) for row in tested)
+    assert error <= 0.3 * median(abs(log(average / row.price)) for row in tested)
+
+
 def test_price_estimates_do_not_see_the_test_prices(spark):
     known = [(1, "bolt", None, 2.0), (2, "Pump", "", 800.0), (3, None, None, 40.0)]
     unpriced = [(4, "pump", None, None), (6, "", "😀", 0.0), (7, "bolt", "", -1.0)]
@@ -68,12 +82,10 @@ def test_prices_are_estimated_even_without_anything_to_learn_from(spark):
     assert_rows(estimate_prices(products), [(1, None, "unpriced", 1.0)])
 
 
-def test_recommendations_beat_the_best_sellers(spark, medium_data):
-    purchases = duckdb_over(medium_data).sql("""
-        SELECT DISTINCT company_id, product_id FROM fact_line_items JOIN dim_deals USING (deal_id)
-        WHERE company_id IS NOT NULL AND product_id IS NOT NULL""")
+def hits_against_best_sellers(purchases, recommended) -> tuple[int, int]:
+    """Check the lists, and count the held-out purchases in them and in lists of best sellers."""
     held_out, owned = set(), defaultdict(set)
-    for company, product in purchases.fetchall():
+    for company, product in purchases:
         if (company + product) % 5 == 0:
             held_out.add((company, product))
         else:
@@ -82,7 +94,7 @@ def test_recommendations_beat_the_best_sellers(spark, medium_data):
     best_sellers = sorted(sales, key=lambda product: (-sales[product], product))
 
     lists = defaultdict(list)
-    for row in sorted(jobs.product_recommendations(spark, medium_data).collect()):
+    for row in sorted(recommended.collect()):
         lists[row.company_id].append(row)
     assert lists.keys() == owned.keys()
 
@@ -94,9 +106,31 @@ def test_recommendations_beat_the_best_sellers(spark, medium_data):
         assert len(set(products) & set(candidates)) == 10
         hits += sum((company, product) in held_out for product in products)
         plain_hits += sum((company, product) in held_out for product in candidates[:10])
+    return hits, plain_hits
+
+
+def test_recommendations_beat_the_best_sellers(spark, medium_data):
+    purchases = duckdb_over(medium_data).sql("""
+        SELECT DISTINCT company_id, product_id FROM fact_line_items JOIN dim_deals USING (deal_id)
+        WHERE company_id IS NOT NULL AND product_id IS NOT NULL""")
+    recommended = jobs.product_recommendations(spark, medium_data)
+    hits, plain_hits = hits_against_best_sellers(purchases.fetchall(), recommended)
     assert hits > 1.2 * plain_hits
 
 
+def test_the_tastes_of_a_few_companies_with_large_ids_are_learned_too(spark):
+    chance = random.Random(1)
+    bought = [
+        (company << 40, (company % 3 << 40) + product)
+        for company in range(29)
+        for product in chance.sample(range(150), 100)
+    ]
+    purchases = small_frame(spark, bought, "company_id bigint, product_id bigint")
+    recommended = recommend(purchases.where(f"NOT {HELD_OUT}"))
+    hits, plain_hits = hits_against_best_sellers(bought, recommended)
+    assert hits > 2 * plain_hits
+
+
 def test_a_small_catalog_is_recommended_whole(spark):
     bought = [(1, 10), (1, 11), (1, 12), (2, 11), (3, 12), (4, 12)]
     lists = recommend(small_frame(spark, bought, "company_id bigint, product_id bigint"))
