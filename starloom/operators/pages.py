@@ -10,6 +10,7 @@ check removes them from its few findings. Jobs that emit or count every record c
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,27 +22,52 @@ from starloom.operators.skew import lookup
 # The `pos` of a row that stands for a whole page instead of one of its records.
 WHOLE_PAGE = -1
 
+ASSOCIATION = "struct<results:array<struct<id:string>>>"
 OBJECT_PARTS = {
     "id": "string",
     "properties": "map<string,string>",
-    "associations": "map<string,struct<results:array<struct<id:string>>>>",
+    "associations": f"map<string,{ASSOCIATION}>",
 }
 ALL_PARTS = tuple(OBJECT_PARTS)
 PAGING = "struct<next:struct<after:string>>"
 STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                      'columnNameOfCorruptRecord', 'error')"""
+# A name that no body can know, and so cannot use to close or reopen the envelope around it.
+_SEAL = f"s{uuid.uuid4().hex[:16]}"
 
 
 def _parse_body(object_type: str, paging_type: str) -> str:
     """Parse `body` inside an envelope, since `from_json` ignores text after the first value."""
-    page = f"struct<results:array<{object_type}>,paging:{paging_type}>"
-    return f"""from_json(concat('{{"pages":[', body, '],"closed":true}}'),
-        'pages array<{page}>, closed boolean, error string', {STRICT_JSON})"""
+    page = f"struct<results:array<{object_type}>,paging:{paging_type},{_SEAL}:boolean>"
+    return f"""from_json(concat('{{"pages_{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}'),
+        'pages_{_SEAL} array<{page}>, error string', {STRICT_JSON})"""
 
 
 def _only_page(envelope: str) -> str:
-    return f"""CASE WHEN {envelope}.error IS NULL AND {envelope}.closed
-        AND size({envelope}.pages) = 1 THEN {envelope}.pages[0] END"""
+    pages = f"{envelope}.pages_{_SEAL}"
+    return f"""CASE WHEN {envelope}.error IS NULL AND size({pages}) = 2
+        AND get({pages}, 1).{_SEAL} THEN {pages}[0] END"""
+
+
+def _parse_object(text: str, parts: Sequence[str]) -> str:
+    """Parse one object, and each of its associations apart, so that a misshapen one is alone."""
+    types = {part: OBJECT_PARTS[part] for part in parts}
+    fields = {part: f"object.{part}" for part in parts}
+    if "associations" in parts:
+        types["associations"] = "map<string,string>"
+        links = f"(kind, links) -> from_json(links, '{ASSOCIATION}')"
+        fields["associations"] = f"transform_values(object.associations, {links})"
+    schema = ", ".join(f"{part} {kind}" for part, kind in types.items())
+    rebuilt = ", ".join(f"{value} AS {part}" for part, value in fields.items())
+    return f"transform(array(from_json({text}, '{schema}')), object -> struct({rebuilt}))[0]"
+
+
+def _last_of_each_key(entries: str) -> str:
+    """A parsed map without repeated keys. As in most JSON readers, the last value counts."""
+    keys = f"map_keys({entries})"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size({entries})), entry.key)"
+    distinct = f"map_from_entries(filter(map_entries({entries}), (entry, place) -> {is_last}))"
+    return f"IF(size(array_distinct({keys})) < size({entries}), {distinct}, {entries})"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -64,7 +90,7 @@ def decode_pages(pages: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFram
         .selectExpr(
             "* EXCEPT (typed, loose)",
             f"""coalesce(({typed}).results,
-                transform(({loose}).results, raw -> from_json(raw, '{object_type}'))) AS results""",
+                transform(({loose}).results, raw -> {_parse_object("raw", parts)})) AS results""",
             f"""coalesce(({typed}).paging,
                 from_json(({loose}).paging, '{PAGING}')).next.after AS next_page""",
         )
@@ -84,10 +110,12 @@ def explode_results(
     A page without objects gives one row with `pos` WHOLE_PAGE, so that neither a bad page nor an
     empty extract goes unnoticed.
     """
+    properties = f"{_last_of_each_key('object.properties')} AS properties"
+    fields = [properties if part == "properties" else f"object.{part}" for part in parts]
     return (
         decode_pages(pages, parts)
         .selectExpr(*PAGE_KEY, *keep, "page_fault", "posexplode_outer(results) AS (pos, object)")
-        .selectExpr(*PAGE_KEY, f"coalesce(pos, {WHOLE_PAGE}) pos", "object.*", "page_fault", *keep)
+        .selectExpr(*PAGE_KEY, f"coalesce(pos, {WHOLE_PAGE}) pos", *fields, "page_fault", *keep)
     )
 
 

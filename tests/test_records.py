@@ -2,10 +2,10 @@
 
 import json
 
-from starloom.model import DEALS, ENTITIES, LINE_ITEMS
+from starloom.model import DEALS, ENTITIES, LINE_ITEMS, PRODUCTS
 from starloom.operators.pages import decode_pages, objects_of
 from starloom.operators.records import route_entity, typed_records
-from starloom.operators.selections import current_links
+from starloom.operators.selections import current_links, named_properties
 from starloom.quality import extracts
 from tests.builders import company, contact, day, deal, links, page, pages, raw_page, record
 from tests.compare import assert_rows
@@ -17,6 +17,7 @@ def test_only_a_json_object_with_a_results_array_is_a_good_body(spark):
     bad += ['[{"results":[]}]', "{'results':[]}", '{"results":[],"x":NaN}']
     bad += ['{"results":[{"id":"1"}]', '{"results":[],"paging":{"ne']
     bad += ['{"results":[]} x', '{"results":[]}}', '{"results":[]},{"results":[]}']
+    bad += ['{"results":[]}],"x":[1', '{"results":[]}],"closed":true} x']
     decoded = decode_pages(pages(spark, *(raw_page("deals", 1, body) for body in good + bad)))
     expected = [(body, None) for body in good] + [(body, "bad_body") for body in bad]
     assert_rows(decoded.select("body", "page_fault"), expected)
@@ -36,6 +37,18 @@ def test_a_misshapen_object_leaves_its_neighbours_whole(spark):
     )
 
 
+def test_a_misshapen_association_leaves_the_others_whole(spark):
+    odd = record(1, {"contacts": links(2), "notes": [], "companies": links(3)})
+    records = typed_records(pages(spark, page("deals", 1, odd)), [DEALS])
+    assert_rows(route_entity(records, DEALS), [(1, 2, 3, day(1), 0, 0)])
+
+
+def test_the_last_value_of_a_repeated_property_counts(spark):
+    body = '{"results":[{"id":"1","properties":{"name":"a","price":"2","name":"b"}}]}'
+    found = named_properties(pages(spark, raw_page("products", 1, body)), PRODUCTS, ["name"])
+    assert_rows(found.select("property_value"), [("b",)])
+
+
 def test_the_first_link_counts_and_the_product_comes_from_the_property(spark):
     item = record(1000, {"deals": links(100), "products": links(8)}, hs_product_id=7, quantity=4)
     landed = pages(
