@@ -185,6 +185,8 @@ PAGES = Table(
         "landed_at": "timestamp_ntz",
     },
 )
+# Pages that were fetched here also tell the request: its path and its paging cursor.
+FETCHED_PAGES = Table(PAGES.name, PAGES.types | {"path": "string", "cursor": "string"})
 LINE_ITEM_RECORDS = Table(
     "line_item_records",
     {

@@ -36,7 +36,7 @@ from starloom.operators.records import (
 )
 from starloom.operators.skew import lookup, with_group_aggregates
 from starloom.operators.upsert import last_write_wins
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, scratch_table
 
 
 def failed_responses(pages: DataFrame) -> DataFrame:
@@ -45,9 +45,13 @@ def failed_responses(pages: DataFrame) -> DataFrame:
 
 
 def page_problems(pages: DataFrame) -> DataFrame:
-    """The pages that are not good, or that announce a next page which has not landed."""
+    """The pages that are not good, or that announce a next page which has not landed.
+
+    A page answers to the `cursor` that it was fetched with, or else to its number.
+    """
+    cursor = "cursor" if "cursor" in pages.columns else "NULL"
     landed = pages.selectExpr(
-        "entity", "snapshot_ts", "string(page_no) AS next_page", "true AS has_landed"
+        "entity", "snapshot_ts", f"nvl({cursor}, string(page_no)) next_page", "true AS has_landed"
     ).distinct()
     missing = "IF(next_page IS NOT NULL AND has_landed IS NULL, 'next_page_missing', NULL)"
     return (
@@ -132,9 +136,8 @@ def unknown_parents(pages: DataFrame, stored: TableReader) -> DataFrame:
     `arrives_ts` is the first later extract that lists the parent, if there is one.
     """
     columns = [field.column for child in CHILD_ENTITIES for field in child.foreign_keys]
-    records = checkpoint(
-        typed_records(pages, ENTITIES).select(*RECORD_KEY, "row_id", "fault", *columns)
-    )
+    decoded = typed_records(pages, ENTITIES).select(*RECORD_KEY, "row_id", "fault", *columns)
+    records = scratch_table(decoded, "entity")
 
     def links_to_late_parents(child: Entity) -> DataFrame:
         links = links_of(of_entities(records, [child]).where(SOUND), child, [*RECORD_KEY, "row_id"])

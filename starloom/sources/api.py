@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.model import ENTITIES, PAGE_KEY, PAGES, Entity, Table
+from starloom.model import ENTITIES, FETCHED_PAGES, PAGE_KEY, Entity
 from starloom.operators.pages import distinct_pages
 from starloom.operators.records import by_entity, of_entities
 from starloom.runtime import small_frame
 from starloom.sources import connections
 from starloom.sources.connections import (
     Connection,
+    pages_for,
     request_headers,
-    responses_to,
     token_from_environment,
 )
 
 # Tasks carry this one module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(connections)
 
-FETCHED_PAGES = Table(PAGES.name, PAGES.types | {"path": "string"})
 PAGES_PER_BATCH = 256
 
 
@@ -59,8 +58,8 @@ def fetch_pages(
     """Send each request (entity, snapshot_ts, page_no, after) and return the answers as pages.
 
     A failed request gives a page too, so that the loads can refuse its extract. With
-    `follow_paging`, a task goes on along the cursors and numbers the pages consecutively. Every
-    action on the result calls the service again: land it before anything else.
+    `follow_paging`, a task goes on along the cursors. Every action on the result calls the service
+    again: land it before anything else.
     """
     schema = StructType.fromDDL(FETCHED_PAGES.schema)
     arrow_schema = to_arrow_schema(schema)
@@ -68,14 +67,10 @@ def fetch_pages(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         headers = request_headers(token())
         pages = (
-            row
-            | response._asdict()
-            | {"page_no": page_no, "landed_at": datetime.now(UTC).replace(tzinfo=None)}
+            row | page | {"landed_at": datetime.now(UTC).replace(tzinfo=None)}
             for batch in batches
             for row in batch.to_pylist()
-            for page_no, response in enumerate(
-                responses_to(row, connection, headers, follow_paging), start=row["page_no"]
-            )
+            for page in pages_for(row, connection, headers, follow_paging)
         )
         for portion in batched(pages, PAGES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(portion), arrow_schema)

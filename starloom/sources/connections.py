@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -105,16 +106,21 @@ def next_cursor(response: Response) -> str | None:
     return None if cursor is None else str(cursor)
 
 
-def responses_to(
+def pages_for(
     row: Mapping[str, Any], connection: Connection, headers: Mapping[str, str], follow_paging: bool
-) -> Iterator[Response]:
-    """The response to one request and, with `follow_paging`, the pages that follow it."""
-    cursor = row["after"]
-    visited = {None}
-    while True:
-        response = connection(Request(row["path"], cursor, headers, row))
-        yield response
+) -> Iterator[dict[str, Any]]:
+    """The page that answers one request and, with `follow_paging`, those that follow it.
+
+    A cursor that is a higher page number becomes the page's number; otherwise pages count on. A
+    cursor that comes round again gives a failed page, so that the broken crawl is not loaded.
+    """
+    page_no, cursor, visited = row["page_no"], row["after"], set()
+    while cursor not in visited:
         visited.add(cursor)
+        response = connection(Request(row["path"], cursor, headers, row))
+        yield {"page_no": page_no, "cursor": cursor} | response._asdict()
         cursor = next_cursor(response) if follow_paging else None
-        if cursor in visited:
+        if cursor is None:
             return
+        page_no = max(page_no + 1, int(cursor) if re.fullmatch("[0-9]{1,18}", cursor) else 0)
+    yield {"page_no": page_no, "cursor": cursor, "status": None, "body": "The cursors form a loop"}

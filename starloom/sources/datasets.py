@@ -5,12 +5,18 @@ Where the daily loads keep their stores in the same folder, their committed tabl
 
 from __future__ import annotations
 
+from hashlib import sha256
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import PAGES, Table
 from starloom.sources.files import Folder
 from starloom.sources.store import locate, read_folders
 
+# Spark skips files that are this much older than the newest that it has seen, by default a week.
+MAX_FILE_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
@@ -21,9 +27,18 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, data_dir: str, table: Table = PAGES) -> DataFrame:
     """Scan the API pages, ready for decoding."""
-    return use_all_cores(read_table(spark, data_dir, PAGES))
+    return use_all_cores(read_table(spark, data_dir, table))
+
+
+def table_stamp(scan: DataFrame) -> str:
+    """A digest that changes when a table is written anew, even with the same rows."""
+    marks = sorted(scan.inputFiles())
+    if marks:
+        folder, _, name = unquote(marks[0]).rpartition("/")
+        marks.append(Folder(scan.sparkSession, folder).modified(name))
+    return sha256(repr(marks).encode()).hexdigest()[:16]
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -38,8 +53,8 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table's files as they land, oldest first."""
-    reader = spark.readStream.schema(table.schema)
+    """Follow a table's files as they land, oldest first, however old their time stamps are."""
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     name = f"{table.name}.parquet"

@@ -23,6 +23,9 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._path_of(self._path, name))
 
+    def modified(self, name: str) -> int:
+        return self._files.getFileStatus(self._path_of(self._path, name)).getModificationTime()
+
     def names(self) -> list[str]:
         if not self._files.exists(self._path):
             return []

@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from starloom.model import PAGES, Table
+from starloom.model import PAGE_KEY, PAGES, Table
+from starloom.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,14 @@ def read_landed_pages(
     return reader.load(folder).select(table.columns)
 
 
+def not_landed(requests: DataFrame, folder: str) -> DataFrame:
+    """The requests whose page is not yet in a landing folder."""
+    spark = requests.sparkSession
+    if not Folder(spark, folder).names():
+        return requests
+    return requests.join(read_landed_pages(spark, folder), PAGE_KEY, "left_anti")
+
+
 def report_pages(pages: DataFrame, finding: str) -> list[Row]:
     """Log how many of the given pages there are per entity and status, and return those counts."""
     counts = pages.groupBy("entity", "status").count().collect()
