@@ -13,10 +13,9 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import MAX_TEXT_LENGTH, Table
+from starloom.model import ENTITIES, MAX_TEXT_LENGTH, Table
 
 URL_SETTING = "spark.starloom.jdbc.url"
 CREDENTIAL_VARIABLES = {"user": "STARLOOM_JDBC_USER", "password": "STARLOOM_JDBC_PASSWORD"}
@@ -68,7 +67,8 @@ def trial_database(spark: SparkSession) -> Database:
 def publish(rows: DataFrame, table: Table, database: Database) -> None:
     """Upsert `rows`, which have one row per key, creating the table if it is absent.
 
-    Readers of the table see all of the rows or none. Repeating the call changes nothing.
+    Readers of the table see all of the rows or none. Repeating the call changes nothing. The
+    database enforces the warehouse's foreign keys, so parents must be published first.
     """
     types = DERBY_TYPES if database.is_derby else SQL_TYPES
     upload_types = DERBY_UPLOAD_TYPES if database.is_derby else SQL_TYPES
@@ -77,7 +77,7 @@ def publish(rows: DataFrame, table: Table, database: Database) -> None:
 
     with _statement(rows.sparkSession, database) as statement:
         if not _exists(statement, table.name):
-            statement.execute(f"CREATE TABLE {table.name} ({keyed})")
+            statement.execute(f"CREATE TABLE {table.name} ({keyed}{_foreign_keys(table)})")
         with (
             _work_table(statement, _column_list(table, upload_types)) as upload,
             _work_table(statement, keyed) as batch,
@@ -119,6 +119,14 @@ def _column_list(table: Table, types: Mapping[str, str]) -> str:
     return ", ".join(f"{_quoted(column)} {types[kind]}" for column, kind in table.types.items())
 
 
+def _foreign_keys(table: Table) -> str:
+    links = [link for e in ENTITIES if e.table_name == table.name for link in e.foreign_keys]
+    return "".join(
+        f", FOREIGN KEY ({_quoted(link.column)}) REFERENCES {link.parent.table_name}"
+        for link in links
+    )
+
+
 @contextmanager
 def _statement(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
     properties = spark._jvm.java.util.Properties()
@@ -130,11 +138,15 @@ def _statement(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
 
 
 def _exists(statement: JavaObject, name: str) -> bool:
-    try:
-        statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
-    except Py4JJavaError:
-        return False
-    return True
+    connection = statement.getConnection()
+    catalog = connection.getMetaData()
+    stored_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    # The name is taken as a pattern, in which an underscore matches any character.
+    with closing(catalog.getTables(None, connection.getSchema(), stored_as, None)) as tables:
+        while tables.next():
+            if tables.getString("TABLE_NAME") == stored_as:
+                return True
+    return False
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from starloom.model import PRODUCTS
+from starloom.model import COMPANIES, CONTACTS, DEALS, PRODUCTS
 from starloom.sources import database
 from tests.builders import frame
 from tests.compare import rows_of
@@ -39,6 +39,14 @@ def test_a_failed_upsert_changes_nothing(spark, published):
     assert_holds(spark, published, FIRST)
 
 
+def test_the_database_refuses_a_link_to_an_unknown_parent(spark, published):
+    parents = {CONTACTS: [(1, "", "", "")], COMPANIES: [(2, "")], DEALS: [(3, 1, 2), (4, None, 2)]}
+    for entity, rows in parents.items():
+        database.publish(frame(spark, entity.table, rows), entity.table, published)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.publish(frame(spark, DEALS.table, [(5, 1, 1)]), DEALS.table, published)
+
+
 def test_settings_come_from_the_caller_and_are_never_shown(spark, configure, monkeypatch):
     assert database.configured_database(spark) is None
     # The address and the password are made up for the test.
