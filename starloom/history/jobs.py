@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.time import month_starts
+from starloom.functions.time import month_starts, now, timestamp
 from starloom.history import analysis
 from starloom.model import (
     DEALS,
@@ -27,13 +27,18 @@ from starloom.operators import scd2, scd3, timelines
 from starloom.operators.intervals import versions_at
 from starloom.operators.records import route_entity, typed_records
 from starloom.operators.upsert import last_write_wins
-from starloom.plans.products import roll_back_product_history
+from starloom.plans.products import (
+    WITHDRAWN_VERSIONS,
+    merge_product_history,
+    roll_back_product_history,
+)
 from starloom.runtime import small_frame
-from starloom.sources.datasets import read_pages, read_table, read_tables
+from starloom.sources.datasets import read_pages, read_table, read_tables, table_stamp
 from starloom.sources.store import open_store
 
 DEFAULT_RUN_TIME = datetime(2024, 2, 29)
 DEFAULT_ROLLBACK_TIME = datetime(2024, 1, 1)
+DEFAULT_REPAIR_TIME = datetime(2024, 2, 29, 6, 30)
 DEFAULT_CATALOG_TIMES = tuple(month_starts(date(2023, 1, 1), date(2024, 3, 1)))
 DEFAULT_PRICE_MONTHS = tuple(month_starts(date(2023, 1, 1), date(2024, 2, 1)))
 
@@ -53,9 +58,8 @@ def _merge_staged(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, standard: bool
 ) -> DataFrame:
     store = open_store(spark, output_dir).ensure(PRODUCT_HISTORY, seed_dir=data_dir)
-    staged = read_table(spark, data_dir, PRODUCT_STAGING)
-    merged = scd2.merge(store.read(PRODUCT_HISTORY), staged, PRODUCTS.table, run_time, standard)
-    return store.save(PRODUCT_HISTORY, merged)
+    merge_product_history(read_table(spark, data_dir, PRODUCT_STAGING), store, run_time, standard)
+    return store.read(PRODUCT_HISTORY)
 
 
 def scd2_merge(
@@ -152,6 +156,25 @@ def scd2_rollback(
     return store.read(PRODUCT_HISTORY)
 
 
+def product_history_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    restore_to: datetime = DEFAULT_ROLLBACK_TIME,
+    run_time: datetime | None = DEFAULT_REPAIR_TIME,
+) -> DataFrame:
+    """Undo bad history loads and merge the corrected extract, never reusing a surrogate key."""
+    run_time = run_time or now()
+    if run_time <= restore_to:
+        raise ValueError("The corrected extract must be merged after the time that is restored")
+    store = open_store(spark, output_dir).ensure(PRODUCT_HISTORY, seed_dir=data_dir)
+    roll_back_product_history(store, restore_to)
+    repaired = scd2_merge(spark, data_dir, store.root, run_time)
+    state = f"IF(start_date > {timestamp(restore_to)}, 'new', 'kept') AS state"
+    withdrawn = store.read(WITHDRAWN_VERSIONS).selectExpr("'withdrawn'", "*")
+    return repaired.selectExpr(state, "*").union(withdrawn)
+
+
 def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the history for gaps, overlaps, and products that are frozen or not open."""
     return analysis.interval_audit(read_table(spark, data_dir, PRODUCT_HISTORY))
@@ -163,19 +186,26 @@ def init_previous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd3_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the staged products into the dataset's previous-value dimension."""
-    dimension, staged = read_tables(spark, data_dir, PRODUCT_PREVIOUS, PRODUCT_STAGING)
-    merged = scd3.merge(dimension, staged, PRODUCTS.table)
-    return open_store(spark, output_dir).save(PRODUCT_PREVIOUS, merged)
+    """Merge the staged products into the previous-value dimension, once per staging."""
+    store = open_store(spark, output_dir).ensure(PRODUCT_PREVIOUS, seed_dir=data_dir)
+    staged = read_table(spark, data_dir, PRODUCT_STAGING)
+    stamp, applied = table_stamp(staged), store.progress.get("merged_stagings", [])
+    if stamp not in applied:
+        merged = scd3.merge(store.read(PRODUCT_PREVIOUS), staged, PRODUCTS.table)
+        folders = store.write(PRODUCT_PREVIOUS, merged)
+        store.commit({PRODUCT_PREVIOUS: folders}, merged_stagings=[*applied, stamp])
+    return store.read(PRODUCT_PREVIOUS)
 
 
 def scd3_merge_on_change(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the snapshots to the previous-value dimension, shifting only on a real change."""
-    dimension, snapshots = read_tables(spark, data_dir, PRODUCT_PREVIOUS, PRODUCT_SNAPSHOTS)
-    merged = scd3.replay(dimension, snapshots, PRODUCTS.table, on_change=True)
-    return open_store(spark, output_dir).save(PRODUCT_PREVIOUS, merged)
+    store = open_store(spark, output_dir).ensure(PRODUCT_PREVIOUS, seed_dir=data_dir)
+    snapshots = read_table(spark, data_dir, PRODUCT_SNAPSHOTS)
+    # Snapshots that come again end in the same last change, so they need not be told from new ones.
+    merged = scd3.replay(store.read(PRODUCT_PREVIOUS), snapshots, PRODUCTS.table, on_change=True)
+    return store.save(PRODUCT_PREVIOUS, merged)
 
 
 def scd3_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

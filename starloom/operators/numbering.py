@@ -35,15 +35,15 @@ def with_running_sum(rows: DataFrame, order: Order, column: str) -> DataFrame:
 
 
 def assign_surrogate_keys(
-    new_rows: DataFrame, order: Order, existing: DataFrame | None = None
+    new_rows: DataFrame, order: Order, existing: DataFrame | None = None, issued: int = 0
 ) -> DataFrame:
-    """Add a `surrogate_key` that counts on, without gaps, from the highest in `existing`.
+    """Add a `surrogate_key` that counts on, without gaps, from `issued` or the highest existing.
 
     The keys follow `order`, so a rerun gives the same ones however the rows are partitioned.
     """
     highest = 0 if existing is None else existing.selectExpr("max(surrogate_key)").first()[0] or 0
     numbered = with_row_number(new_rows, order)
-    return numbered.selectExpr(f"row_no + {highest} AS surrogate_key", *new_rows.columns)
+    return numbered.selectExpr(f"row_no + {max(highest, issued)} surrogate_key", *new_rows.columns)
 
 
 def _numbered_ranges(rows: DataFrame, order: Order) -> DataFrame:

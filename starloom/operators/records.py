@@ -63,9 +63,13 @@ def by_entity(
     return f"CASE {name} {branches} END"
 
 
+def is_of(entities: Iterable[Entity]) -> str:
+    return "entity IN (" + ", ".join(f"'{entity.name}'" for entity in entities) + ")"
+
+
 def of_entities(rows: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """The pages or records of the given entities. On a landing folder this prunes partitions."""
-    return rows.where("entity IN (" + ", ".join(f"'{entity.name}'" for entity in entities) + ")")
+    return rows.where(is_of(entities))
 
 
 def lacking_paths(entities: Iterable[Entity]) -> str:

@@ -73,26 +73,36 @@ def close_versions(
 
 
 def new_versions(
-    history: DataFrame, staged: DataFrame, table: Table, run_time: datetime, standard: bool = False
+    history: DataFrame,
+    staged: DataFrame,
+    table: Table,
+    run_time: datetime,
+    standard: bool = False,
+    issued: int = 0,
 ) -> DataFrame:
-    """The open versions that the staged rows add, with surrogate keys above the history's."""
+    """The open versions that the staged rows add, with keys above the history's and `issued`."""
     versions = unseen_versions(staged, history, table, standard).selectExpr(
         *table.columns,
         f"{timestamp(run_time)} AS start_date",
         "CAST(NULL AS timestamp_ntz) AS end_date",
     )
-    return assign_surrogate_keys(versions, [table.key], history)
+    return assign_surrogate_keys(versions, [table.key], history, issued)
 
 
 def merge(
-    history: DataFrame, staged: DataFrame, table: Table, run_time: datetime, standard: bool = False
+    history: DataFrame,
+    staged: DataFrame,
+    table: Table,
+    run_time: datetime,
+    standard: bool = False,
+    issued: int = 0,
 ) -> DataFrame:
     """The history after loading `staged`, which has one row per key. Repeating it changes nothing.
 
     Versions end and start at the same `run_time`, so a changed key has no gap.
     """
     closed = close_versions(history, staged, table, run_time, standard)
-    return closed.unionByName(new_versions(history, staged, table, run_time, standard))
+    return closed.unionByName(new_versions(history, staged, table, run_time, standard, issued))
 
 
 def preview(history: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
@@ -158,7 +168,9 @@ def replayed_versions(listings: DataFrame, table: Table) -> DataFrame:
     return _versions_from_edits(_edits(listings, table), table, None)
 
 
-def replay(listings: DataFrame, table: Table, history: DataFrame | None = None) -> DataFrame:
+def replay(
+    listings: DataFrame, table: Table, history: DataFrame | None = None, issued: int = 0
+) -> DataFrame:
     """The history that one `merge` per `snapshot_ts`, oldest first, would leave.
 
     The cost does not multiply with the number of extracts: each key's listings are folded in order
@@ -170,7 +182,7 @@ def replay(listings: DataFrame, table: Table, history: DataFrame | None = None)
     edits = checkpoint(_edits(listings, table))
     closed = _end_open_versions(history, edits, table.key, _first_differing("edits", table))
     added = _versions_from_edits(edits, table, history)
-    return closed.unionByName(assign_surrogate_keys(added, order, history))
+    return closed.unionByName(assign_surrogate_keys(added, order, history, issued))
 
 
 def rollback(history: DataFrame, moment: datetime) -> DataFrame:

@@ -6,15 +6,18 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from typing import NamedTuple
+from functools import reduce
+from operator import attrgetter, gt
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import is_one_of
-from starloom.model import Table
+from starloom.model import Entity, Table
+from starloom.operators.records import is_of
 from starloom.operators.timelines import extract_times
-from starloom.runtime import small_frame
+from starloom.runtime import small_frame, temporary_table
 from starloom.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -32,6 +35,8 @@ RUN_LOG = Table(
 
 # How often each (entity, fault) occurs in one extract.
 Faults = dict[tuple[str, str], int]
+# An extract's number of pages, highest page number and last landing time. Empty without pages.
+Tally = list[int | str]
 
 
 class Outcome(NamedTuple):
@@ -48,66 +53,128 @@ class Outcome(NamedTuple):
 
 
 class LoadLog:
-    """The outcomes recorded in a store. They make a load apply each extract once and in order."""
+    """The outcomes recorded in a store. They make a load apply each extract once and in order.
+
+    Beside them lies a tally of the pages that each extract had for the load. An extract that had
+    only pages of other entities is *idle*: it is logged as loaded, but it overtakes no other, and
+    is due again once pages for the load arrive.
+    """
 
     def __init__(self, store: TableStore):
-        self._store = store
+        self.store = store
+        self._landed: dict[datetime, Tally] = {}
 
     @property
     def outcomes(self) -> list[Outcome]:
-        entries = self._store.progress.get("outcomes", [])
+        entries = self.store.progress.get("outcomes", [])
         return [Outcome(datetime.fromisoformat(time), *rest) for time, *rest in entries]
 
-    def pending(self, rows: DataFrame, retry_refused: bool = False) -> list[datetime]:
-        """The extracts in `rows` that are not dealt with yet, oldest first.
+    @property
+    def _tallies(self) -> dict[datetime, Tally]:
+        entries = self.store.progress.get("tallies", {})
+        return {datetime.fromisoformat(time): tally for time, tally in entries.items()}
+
+    def pending(self, rows: DataFrame) -> list[datetime]:
+        """The extracts in `rows` that are not dealt with yet, oldest first."""
+        return extract_times(rows, skip={outcome.snapshot_ts for outcome in self.outcomes})
+
+    def pending_pages(
+        self, pages: DataFrame, entities: Sequence[Entity], retry_refused: bool = False
+    ) -> list[datetime]:
+        """`pending` for a load of some entities. Warns of pages that came after their extract.
 
-        With `retry_refused`, that includes refused ones that no later extract has overtaken.
+        With `retry_refused`, refused extracts that no later one has overtaken are due again.
         """
-        outcomes = self.outcomes
-        done = {outcome.snapshot_ts for outcome in outcomes}
+        self._landed, tallies = _tally_pages(pages, entities), self._tallies
+        done = {outcome.snapshot_ts for outcome in self.outcomes}
         if retry_refused:
-            refused = {outcome.snapshot_ts for outcome in outcomes if not outcome.loaded}
+            refused = {outcome.snapshot_ts for outcome in self.outcomes if not outcome.loaded}
             done -= refused - self.overtaken(refused).keys()
-        return extract_times(rows, skip=done)
+        due = []
+        for extract, now in sorted(self._landed.items()):
+            then = tallies.get(extract, now)
+            if extract not in done or (now and not then):
+                due.append(extract)
+            elif any(map(gt, now, then)):
+                logger.warning("Extract %s has gained pages since it was dealt with", extract)
+        return due
 
     def overtaken(self, extracts: Iterable[datetime]) -> dict[datetime, str]:
         """The extracts older than one already loaded, each with the cause for refusing it."""
-        latest = max((o.snapshot_ts for o in self.outcomes if o.loaded), default=datetime.min)
+        loaded = {o.snapshot_ts for o in self.outcomes if o.loaded} - _idle(self._tallies)
+        latest = max(loaded, default=datetime.min)
         cause = f"older than the loaded extract of {latest}"
-        return {extract: cause for extract in extracts if extract < latest}
+        return {e: cause for e in set(extracts) - _idle(self._landed) if e < latest}
 
-    def extended(self, outcomes: Sequence[Outcome]) -> list[list]:
-        """The log with `outcomes` added, to be committed as the progress `outcomes`."""
+    def extended(self, outcomes: Sequence[Outcome]) -> dict[str, Any]:
+        """The log with `outcomes` added, as progress to commit."""
+        tallies = self._tallies
         for outcome in outcomes:
+            if outcome.snapshot_ts in self._landed:
+                tallies[outcome.snapshot_ts] = self._landed[outcome.snapshot_ts]
             if not outcome.loaded:
                 logger.warning("Extract %s refused for %s: %s", *outcome[:3])
         latest = {(o.snapshot_ts, o.table_name): o for o in [*self.outcomes, *outcomes]}
-        return _as_json(latest.values())
+        # An idle extract leaves a table as large as the one before it, which may have come later.
+        idle, sizes, entries = _idle(tallies), {}, []
+        for outcome in sorted(latest.values(), key=attrgetter("snapshot_ts")):
+            if outcome.snapshot_ts not in idle or outcome.table_name not in sizes:
+                sizes[outcome.table_name] = outcome.rows_after
+            entries.append(outcome._replace(rows_after=sizes[outcome.table_name]))
+        return _as_progress(entries, tallies)
+
+    def truncated(self, moment: datetime) -> dict[str, Any]:
+        """The log without the extracts after `moment`, as progress to commit."""
+        tallies = {extract: tally for extract, tally in self._tallies.items() if extract <= moment}
+        return _as_progress([o for o in self.outcomes if o.snapshot_ts <= moment], tallies)
 
-    def truncated(self, moment: datetime) -> list[list]:
-        """The log without the extracts after `moment`, to be committed like `extended`."""
-        return _as_json(outcome for outcome in self.outcomes if outcome.snapshot_ts <= moment)
 
+def _tally_pages(pages: DataFrame, entities: Sequence[Entity]) -> dict[datetime, Tally]:
+    last_landed = "max(nvl(string(landed_at), ''))"
+    measures = ["count(DISTINCT entity, page_no)", "max(page_no)", last_landed]
+    own = [F.expr(f"{measure} FILTER (WHERE {is_of(entities)})") for measure in measures]
+    tallies = pages.groupBy("snapshot_ts").agg(*own).collect()
+    return {extract: tally if tally[0] else [] for extract, *tally in tallies}
 
-def _as_json(outcomes: Iterable[Outcome]) -> list[list]:
-    return [[time.isoformat(), *rest] for time, *rest in outcomes]
+
+def _idle(tallies: Mapping[datetime, Tally]) -> set[datetime]:
+    return {extract for extract, tally in tallies.items() if not tally}
+
+
+def _as_progress(outcomes: Iterable[Outcome], tallies: Mapping[datetime, Tally]) -> dict[str, Any]:
+    return {
+        "outcomes": [[time.isoformat(), *rest] for time, *rest in outcomes],
+        "tallies": {extract.isoformat(): tally for extract, tally in tallies.items()},
+    }
 
 
 class RowCounts:
     """Table sizes after each extract, when several extracts are merged in one step.
 
-    `arrivals` has a row for each final row: its `table_name` and the `snapshot_ts` of the extract
-    that brought it, or null if it was there before.
+    `arrivals` tells how many rows were `added` to a `table_name`, and the `snapshot_ts` of the
+    extract that brought them, or null if they were there before.
     """
 
     def __init__(self, arrivals: DataFrame):
-        self._added = arrivals.groupBy("table_name", "snapshot_ts").count().collect()
+        self._added = arrivals.groupBy("table_name", "snapshot_ts").sum("added").collect()
 
     @classmethod
-    def of_keys(cls, keys: DataFrame) -> RowCounts:
-        """The same from every mention of a key `row_id`, of which the earliest counts."""
-        earliest = "IF(count(snapshot_ts) = count(*), min(snapshot_ts), NULL) AS snapshot_ts"
-        return cls(keys.groupBy("table_name", "row_id").agg(F.expr(earliest)))
+    def of_keys(cls, stored: Mapping[Table, DataFrame], listed: DataFrame) -> RowCounts:
+        """The same from the stored tables and every mention of a key `row_id` in the extracts.
+
+        The listed keys are written first. If that shows them to be few, they are broadcast, and the
+        stored keys are only scanned.
+        """
+        first = listed.groupBy("table_name", "row_id").agg(F.expr("min(snapshot_ts) snapshot_ts"))
+        keys = [rows.selectExpr(f"'{t.name}'", t.key) for t, rows in stored.items()]
+        before = reduce(DataFrame.union, keys).toDF("table_name", "row_id")
+        with temporary_table(first) as first:
+            known = before.join(first, ["table_name", "row_id"])
+            return cls(
+                first.selectExpr("table_name", "snapshot_ts", "1 AS added")
+                .union(known.selectExpr("table_name", "snapshot_ts", "-1"))
+                .union(before.selectExpr("table_name", "NULL", "1"))
+            )
 
     def outcome(self, extract: datetime, table: Table, cause: str | None) -> Outcome:
         rows_after = sum(

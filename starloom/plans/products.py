@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.time import is_one_of
+from starloom.functions.time import is_one_of, now, timestamp
 from starloom.model import PRODUCT_HISTORY, PRODUCT_PREVIOUS, PRODUCTS, Table
 from starloom.operators import scd2, scd3
 from starloom.operators.records import of_entities
@@ -22,6 +22,8 @@ from starloom.plans.staging import StagedExtracts
 from starloom.runtime import in_background
 from starloom.sources.store import TableStore
 
+WITHDRAWN_VERSIONS = Table("withdrawn_versions", PRODUCT_HISTORY.types)
+
 # Writes a dimension with the products listed in some accepted extracts merged into it. Returns its
 # folders, which are unchanged if there is no such extract, and its size after each extract.
 MergeWriter = Callable[[DataFrame, Sequence[datetime], TableStore], tuple[list[str], RowCounts]]
@@ -42,18 +44,45 @@ def load_product_history(
     single extract. A faulty extract is refused whole. With `quarantine`, its faulty pages and
     records are set aside instead and the rest is loaded.
     """
-    extracts = LoadLog(store).pending(pages, retry_refused)
+    log = LoadLog(store)
+    extracts = log.pending_pages(pages, [PRODUCTS], retry_refused)
     if run_time and len(extracts) > 1:
         raise ValueError(f"A run time fits one extract, but {len(extracts)} are waiting")
     merge = partial(_write_history, run_time=run_time)
-    return _load(pages, extracts, store, PRODUCT_HISTORY, merge, extracts_per_commit, quarantine)
+    return _load(pages, extracts, log, PRODUCT_HISTORY, merge, extracts_per_commit, quarantine)
+
+
+def merge_product_history(
+    staged: DataFrame, store: TableStore, run_time: datetime | None = None, standard: bool = False
+) -> None:
+    """Merge one staged extract into the history in one commit, at `run_time` or else now."""
+    store.save(PRODUCT_HISTORY, _merged_history(staged, store, run_time or now(), standard))
 
 
 def roll_back_product_history(store: TableStore, moment: datetime) -> None:
-    """Undo the loads after `moment` and forget their extracts, so that they can be loaded again."""
-    restored = scd2.rollback(store.read(PRODUCT_HISTORY), moment)
-    folders = {PRODUCT_HISTORY: store.write(PRODUCT_HISTORY, restored)}
-    store.commit(folders, outcomes=LoadLog(store).truncated(moment))
+    """Undo the loads after `moment` and forget their extracts, so that they can be loaded again.
+
+    Their versions move to WITHDRAWN_VERSIONS, and their surrogate keys are never issued again.
+    """
+    history = store.read(PRODUCT_HISTORY)
+    withdrawn = history.where(f"start_date > {timestamp(moment)}")
+    highest = withdrawn.selectExpr(f"greatest(max(surrogate_key), {_issued(store)})").first()[0]
+    folders = {
+        PRODUCT_HISTORY: store.write(PRODUCT_HISTORY, scd2.rollback(history, moment)),
+        WITHDRAWN_VERSIONS: store.append(WITHDRAWN_VERSIONS, withdrawn),
+    }
+    store.commit(folders, highest_withdrawn_key=highest, **LoadLog(store).truncated(moment))
+
+
+def _issued(store: TableStore) -> int:
+    return store.progress.get("highest_withdrawn_key", 0)
+
+
+def _merged_history(
+    staged: DataFrame, store: TableStore, run_time: datetime, standard: bool = False
+) -> DataFrame:
+    history = store.read(PRODUCT_HISTORY)
+    return scd2.merge(history, staged, PRODUCTS.table, run_time, standard, _issued(store))
 
 
 def load_product_previous(
@@ -69,9 +98,10 @@ def load_product_previous(
     An extract that is delivered again is skipped, since a second shift would lose the real
     previous values. Faults are treated as in `load_product_history`.
     """
-    extracts = LoadLog(store).pending(pages, retry_refused)
+    log = LoadLog(store)
+    extracts = log.pending_pages(pages, [PRODUCTS], retry_refused)
     merge = _write_previous_values
-    return _load(pages, extracts, store, PRODUCT_PREVIOUS, merge, extracts_per_commit, quarantine)
+    return _load(pages, extracts, log, PRODUCT_PREVIOUS, merge, extracts_per_commit, quarantine)
 
 
 def load_previous_from_snapshots(
@@ -87,7 +117,7 @@ def load_previous_from_snapshots(
         accepted = [extract for extract in group if extract not in refused]
         folders, counts = _write_previous_values(in_extracts(snapshots, accepted), accepted, store)
         done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
-        store.commit({table: folders}, outcomes=log.extended(done))
+        store.commit({table: folders}, **log.extended(done))
         outcomes += done
     return outcomes
 
@@ -95,13 +125,13 @@ def load_previous_from_snapshots(
 def _load(
     pages: DataFrame,
     extracts: Sequence[datetime],
-    store: TableStore,
+    log: LoadLog,
     table: Table,
     write_merge: MergeWriter,
     extracts_per_commit: int | None,
     quarantine: bool,
 ) -> list[Outcome]:
-    log = LoadLog(store.ensure(table))
+    store = log.store.ensure(table)
     if not extracts:
         return []
     overtaken = log.overtaken(extracts)
@@ -120,7 +150,7 @@ def _load(
             rejects = staged.rejects(group)
             folders[QUARANTINE] = write_quarantine(rejects, in_extracts(pages, group), store)
         done = [counts.outcome(extract, table, refused.get(extract)) for extract in group]
-        store.commit(folders, outcomes=log.extended(done))
+        store.commit(folders, **log.extended(done))
         outcomes += done
     return outcomes
 
@@ -134,13 +164,13 @@ def _write_history(
     table = PRODUCT_HISTORY
     before, folders = store.read(table), store.folders(table)
     if len(extracts) > 1:
-        folders = store.write(table, scd2.replay(listed, PRODUCTS.table, before))
+        folders = store.write(table, scd2.replay(listed, PRODUCTS.table, before, _issued(store)))
     elif extracts:
-        merged = scd2.merge(before, listed, PRODUCTS.table, run_time or extracts[0])
-        folders = store.write(table, merged)
+        folders = store.write(table, _merged_history(listed, store, run_time or extracts[0]))
     arrivals = store.read(table, folders).selectExpr(
         f"'{table.name}' AS table_name",
         f"IF({is_one_of('start_date', extracts)}, start_date, NULL) AS snapshot_ts",
+        "1 AS added",
     )
     return folders, RowCounts(arrivals)
 
@@ -150,10 +180,8 @@ def _write_previous_values(
 ) -> tuple[list[str], RowCounts]:
     table = PRODUCT_PREVIOUS
     before, folders = store.read(table), store.folders(table)
-    keys = listed.unionByName(before, allowMissingColumns=True).selectExpr(
-        f"'{table.name}' AS table_name", f"{table.key} AS row_id", "snapshot_ts"
-    )
-    counts = in_background(store.spark, partial(RowCounts.of_keys, keys))
+    keys = listed.selectExpr(f"'{table.name}' table_name", f"{table.key} row_id", "snapshot_ts")
+    counts = in_background(store.spark, partial(RowCounts.of_keys, {table: before}, keys))
     if extracts:
         folders = store.write(table, scd3.replay(before, listed, PRODUCTS.table))
     return folders, counts.result()

@@ -61,7 +61,7 @@ def load_with_quarantine(
     with ExitStack() as scratch:
         decoded = typed_records(use_all_cores(of_entities(pages, involved)), involved)
         untried = decoded.join(store.read(QUARANTINE), RECORD_KEY, "left_anti")
-        records = scratch.enter_context(temporary_table(untried))
+        records = scratch.enter_context(temporary_table(untried, "entity"))
         judged = {entity: of_entities(records, [entity]) for entity in involved}
         # Parents are judged first, so that an orphan makes orphans of its own children.
         for child in (entity for entity in involved if entity.parents):

@@ -85,7 +85,7 @@ def reload_staging_table(pages: DataFrame, store: TableStore) -> list[Outcome]:
     """
     pages = of_entities(pages, [PRODUCTS])
     log = LoadLog(store)
-    extracts = log.pending(pages)
+    extracts = log.pending_pages(pages, [PRODUCTS])
     staged = StagedExtracts(pages, extracts, store)
     refused = staged.refusals | log.overtaken(extracts)
     outcomes = []
@@ -95,5 +95,5 @@ def reload_staging_table(pages: DataFrame, store: TableStore) -> list[Outcome]:
             staged.replace_staging(extract)
             size = staged.sizes[extract]
         outcomes.append(Outcome(extract, PRODUCT_STAGING.name, refused.get(extract), size))
-    store.commit({}, outcomes=log.extended(outcomes))
+    store.commit({}, **log.extended(outcomes))
     return outcomes

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.time import is_one_of
 from starloom.model import CHILD_ENTITIES, ENTITIES, VALUE_COLUMNS, WAREHOUSE_TABLES, Entity, Table
-from starloom.operators.foreign_keys import keys_of, unstored_parents
+from starloom.operators.foreign_keys import unstored_parents
 from starloom.operators.records import (
     SOUND,
     STRUCTURAL_FAULTS,
@@ -61,17 +61,18 @@ def load_warehouse(
     store.undo_unfinished()
     store.ensure(*WAREHOUSE_TABLES)
     log = LoadLog(store)
-    extracts = log.pending(pages, retry_refused)
+    extracts = log.pending_pages(pages, ENTITIES, retry_refused)
     if not extracts:
         return []
 
     outcomes = []
     publish = store.commit if atomic else store.commit_in_order
     decoded = typed_records(use_all_cores(in_extracts(pages, extracts)), ENTITIES)
-    with temporary_table(decoded) as records:
+    with temporary_table(decoded, "entity") as records:
         verdicts = _judge(records, store, extracts, log.overtaken(extracts), atomic)
-        keys = _keys(records, store, verdicts)
-        counts = in_background(store.spark, partial(RowCounts.of_keys, keys))
+        stored = {table: store.read(table) for table in WAREHOUSE_TABLES}
+        listed = _loaded_keys(records, verdicts)
+        counts = in_background(store.spark, partial(RowCounts.of_keys, stored, listed))
         for group in commit_groups(extracts, extracts_per_commit):
             folders = _write_tables(records, store, {e: verdicts[e] for e in group})
             done = [
@@ -79,7 +80,7 @@ def load_warehouse(
                 for extract in group
                 for entity, cause in verdicts[extract].items()
             ]
-            publish(folders, outcomes=log.extended(done))
+            publish(folders, **log.extended(done))
             outcomes += done
     return outcomes
 
@@ -152,14 +153,11 @@ def _judge(
             faults[extract][entity, f"unknown {parent}"] = count
 
 
-def _keys(records: DataFrame, store: TableStore, verdicts: Verdicts) -> DataFrame:
-    """The stored keys and those that the extracts load, for counting rows."""
-    listed = records.where(f"{SOUND} AND {_is_admitted(verdicts)}")
-    keys = listed.select("entity", "row_id", "snapshot_ts").unionByName(
-        keys_of(ENTITIES, store.read), allowMissingColumns=True
-    )
+def _loaded_keys(records: DataFrame, verdicts: Verdicts) -> DataFrame:
+    """The keys that the extracts load, for counting rows."""
     table_name = by_entity(ENTITIES, lambda entity: f"'{entity.table_name}'")
-    return keys.selectExpr(f"{table_name} AS table_name", "row_id", "snapshot_ts")
+    loaded = records.where(f"{SOUND} AND {_is_admitted(verdicts)}")
+    return loaded.selectExpr(f"{table_name} AS table_name", "row_id", "snapshot_ts")
 
 
 def _write_tables(

@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 
 from starloom.cli import all_jobs
+from starloom.matching.names import with_bearers
 from starloom.model import DEALS, ENTITIES, PAGES, PRODUCT_HISTORY, PRODUCT_STAGING, PRODUCTS
 from starloom.operators import scd2
+from starloom.operators.pairs import with_both_items
 from starloom.operators.records import SOUND, typed_records
+from starloom.plans.load_log import RowCounts
 from starloom.reports import revenue
 from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.landing import land_pages, read_landed_pages
@@ -95,3 +98,48 @@ def test_the_lines_of_a_hot_product_are_spread_over_the_tasks(spark, configure,
     amounts, tasks = zip(*priced.collect(), strict=True)
     assert len(amounts) == 60_000 and amounts.count(None) == (hot_product == "NULL") * 20_000
     assert max(Counter(tasks).values()) < 2 * 60_000 / 16
+
+
+@pytest.fixture
+def largest_task_share(configure):
+    configure(NO_BROADCAST)
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+
+    def measure(rows) -> float:
+        tasks = Counter(row[-1] for row in rows.selectExpr("*", "spark_partition_id()").collect())
+        return max(tasks.values()) / tasks.total()
+
+    return measure
+
+
+def test_the_pairs_of_a_hot_item_are_spread_over_the_tasks(spark, largest_task_share):
+    pairs = spark.range(30_000).selectExpr("id AS item_a", "IF(id % 3 = 0, 0, id) AS item_b")
+    counts = spark.range(30_000).selectExpr("id", "id % 7")
+    assert largest_task_share(with_both_items(pairs, counts, "deals")) < 2 / 16
+
+
+def test_the_bearers_of_a_common_name_are_spread_over_the_tasks(spark, largest_task_share):
+    bearers = spark.range(9000).selectExpr(
+        "id AS company_id", "least(id, 2) AS id", "IF(id < 2, 1, 8998) AS namesakes"
+    )
+    similar = spark.sql("VALUES (0L, 2L, 0.8), (2L, 1L, 0.9) AS pairs(id_a, id_b, similarity)")
+    assert largest_task_share(with_bearers(similar, bearers)) < 2 / 16
+
+
+def test_a_product_that_every_company_buys_is_salted_to_meet_its_price(spark, configure, plan_of):
+    configure(NO_BROADCAST)
+    facts = spark.range(900).selectExpr("id DIV 3 deal_id", "id % 3 * id product_id", "1 quantity")
+    deals = spark.range(300).selectExpr("id AS deal_id", "id AS company_id")
+    products = spark.range(1800).selectExpr("id AS product_id", "float(id) AS price")
+    plan = plan_of(revenue.top_products(facts, deals, products))
+    assert re.search(r"hashpartitioning\(product_id#\w+, salt#", plan)
+
+
+def test_counting_rows_shuffles_no_stored_key_for_a_small_extract(spark, plan_of):
+    class Explained(RowCounts):
+        def __init__(self, arrivals):
+            self.plan = plan_of(arrivals)
+
+    stored = spark.range(10**10).toDF(DEALS.key)
+    listed = spark.range(5).selectExpr("'dim_deals' table_name", "id row_id", "now() snapshot_ts")
+    assert "hashpartitioning" not in Explained.of_keys({DEALS.table: stored}, listed).plan
