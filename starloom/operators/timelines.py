@@ -6,7 +6,7 @@ arrays and windows here are bounded by the number of extracts and do not grow wi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,12 @@ def extract_times(rows: DataFrame, skip: Iterable[datetime] = ()) -> list[dateti
     return sorted(row.snapshot_ts for row in times.collect())
 
 
+def grown_extracts(rows: DataFrame, sizes: Mapping[datetime, int]) -> dict[datetime, int]:
+    """The row count of each extract that is not in `sizes`, or has gained rows since."""
+    counts = rows.groupBy("snapshot_ts").count().collect()
+    return {extract: count for extract, count in counts if count > sizes.get(extract, 0)}
+
+
 def timelines(listings: DataFrame, table: Table) -> DataFrame:
     """One row per key, with its listings as the array `timeline`, oldest first.
 

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.time import timestamp
+from starloom.functions.time import is_one_of, timestamp
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEM_RECORDS, LINE_ITEMS, Table
 from starloom.operators.foreign_keys import PARENT, links_of, missing_parents, orphans_flagged
 from starloom.operators.skew import lookup
-from starloom.operators.timelines import extract_times
+from starloom.operators.timelines import grown_extracts
 from starloom.operators.upsert import classify, last_write_wins, upsert
 from starloom.plans.load_log import in_extracts
 from starloom.plans.upserts import write_upserted
@@ -100,34 +100,40 @@ def record_fact_loads(records: DataFrame, store: TableStore) -> None:
     """Write each new extract as a load on top of the stored facts, which are not rewritten.
 
     A load has a row for each item that it lists, so keeping every state readable costs no more
-    than the extracts themselves. Read a state with `facts_as_of`.
+    than the extracts themselves. Read a state with `facts_as_of`. If an extract or some of its rows
+    land late, the loads from that one on are made again, as if all had been on time.
     """
     store.ensure(FACTS, FACT_LOADS)
-    loaded = [datetime.fromisoformat(time) for time in store.progress.get("fact_loads", [])]
-    extracts = extract_times(records, skip=loaded)
-    if not extracts:
+    sizes = {datetime.fromisoformat(time): n for time, n in store.progress.get("extract_sizes", [])}
+    grown = grown_extracts(records, sizes)
+    if not grown:
         return
-    if loaded and extracts[0] < loaded[-1]:
-        raise ValueError(f"Extract {extracts[0]} is older than the load of {loaded[-1]}")
-
-    fresh = in_extracts(records, extracts).select(*FACTS.columns, *LINE_ITEM_ORDER)
-    listed = last_write_wins(fresh, [FACTS.key, "snapshot_ts"], ["seq"])
+    stands = f"snapshot_ts < {timestamp(min(grown))}"
+    intact, overtaken = store.folders(FACT_LOADS), []
+    while intact and not store.read(FACT_LOADS, intact[-1:]).where(f"NOT {stands}").isEmpty():
+        overtaken.append(intact.pop())
+    earlier = store.read(FACT_LOADS, overtaken)
+
+    fresh = in_extracts(records, grown).select(*FACTS.columns, *LINE_ITEM_ORDER)
+    again = earlier.where(f"NOT {stands} AND NOT {is_one_of('snapshot_ts', grown)}")
+    listed = last_write_wins(fresh, [FACTS.key, "snapshot_ts"], ["seq"]).drop("seq")
     values = f"struct({', '.join(FACTS.attributes)})"
     # An item's window holds its stored row, whose null time sorts first, and one row per extract.
     loads = (
-        listed.unionByName(facts_as_of(store), allowMissingColumns=True)
+        listed.unionByName(again.select(listed.columns))
+        .unionByName(facts_as_of(store, min(grown) - datetime.resolution), allowMissingColumns=True)
         .selectExpr("*", f"lag({values}) OVER (PARTITION BY {FACTS.key} ORDER BY snapshot_ts) old")
         .where("snapshot_ts IS NOT NULL")
         .selectExpr(
-            "*",
+            "* EXCEPT (old)",
             f"CASE WHEN old IS NULL THEN 'insert' WHEN old = {values} THEN 'unchanged'"
             " ELSE 'update' END AS action",
             "nvl(quantity, 0L) - nvl(old.quantity, 0L) AS quantity_change",
         )
     )
     store.commit(
-        {FACT_LOADS: store.append(FACT_LOADS, loads)},
-        fact_loads=[extract.isoformat() for extract in loaded + extracts],
+        {FACT_LOADS: intact + store.write(FACT_LOADS, loads.unionByName(earlier.where(stands)))},
+        extract_sizes=[[extract.isoformat(), size] for extract, size in (sizes | grown).items()],
     )
 
 

@@ -18,8 +18,8 @@ from starloom.model import (
     Table,
     value_types,
 )
-from starloom.operators.timelines import extract_times
-from starloom.reports import baskets, revenue, sketches
+from starloom.operators.timelines import grown_extracts
+from starloom.reports import baskets, cohorts, revenue, sketches
 from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.store import open_store
 
@@ -76,6 +76,11 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.repricing_impact(previous_values, facts)
 
 
+def company_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group companies by their first month, and follow how many buy again in each later one."""
+    return cohorts.retention(*read_tables(spark, data_dir, LINE_ITEM_RECORDS, DEALS.table))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of products that share deals, and how much more often than by chance."""
     return baskets.product_pairs(read_table(spark, data_dir, LINE_ITEMS.table))
@@ -89,13 +94,14 @@ def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_extract_cardinality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct keys per extract and so far. Extracts already sketched are not read."""
+    """Estimate distinct keys per extract and so far. An extract is sketched again if it grew."""
     table = sketches.KEY_SKETCHES
     store = open_store(spark, output_dir).ensure(table)
-    sketched = is_one_of("snapshot_ts", extract_times(store.read(table)))
-    fresh = read_table(spark, data_dir, LINE_ITEM_RECORDS).where(f"NOT {sketched}")
-    store.commit({table: store.append(table, sketches.key_sketches(fresh))})
-    return sketches.key_cardinalities(store.read(table))
+    records, stored = read_table(spark, data_dir, LINE_ITEM_RECORDS), store.read(table)
+    sizes = dict(stored.select("snapshot_ts", "row_count").collect())
+    grew = is_one_of("snapshot_ts", grown_extracts(records, sizes))
+    current = stored.where(f"NOT {grew}").unionByName(sketches.key_sketches(records.where(grew)))
+    return sketches.key_cardinalities(store.save(table, current))
 
 
 def approx_deal_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

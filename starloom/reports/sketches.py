@@ -9,6 +9,7 @@ from starloom.functions.money import MONEY
 from starloom.model import Table
 from starloom.operators.skew import heavy_hitters
 from starloom.reports.revenue import with_amount
+from starloom.runtime import checkpoint
 
 KEY_SKETCHES = Table(
     "key_sketches",
@@ -21,6 +22,8 @@ HLL_BITS = 14
 # A quantile sketch of this size misplaces a value by under 0.35% of the ranks, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 800
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A double keeps the cents of any amount below this.
+EXACT_AS_DOUBLE = 10**13
 
 
 def key_sketches(records: DataFrame) -> DataFrame:
@@ -48,30 +51,36 @@ def key_cardinalities(sketches: DataFrame) -> DataFrame:
 
 
 def deal_value_quantiles(facts: DataFrame, deals: DataFrame, products: DataFrame) -> DataFrame:
-    """Quantiles of deal value per company and overall. Each is the exact value of some deal."""
-    sketch = f"kll_sketch_agg_bigint(bigint(value * 100), {QUANTILE_SKETCH_SIZE})"
-    return (
+    """Quantiles of deal value per company and overall. Each is the exact value of some deal.
+
+    The sketches hold doubles, which cannot overflow. The few values with more digits than a double
+    keeps are looked up again.
+    """
+    values = checkpoint(
         with_amount(facts, products)
         .where("amount IS NOT NULL")
         .groupBy("deal_id")
         .agg(F.expr("sum(amount) AS value"))
         .join(deals, "deal_id")
-        .rollup("company_id")
-        .agg(
-            F.expr("IF(grouping(company_id) = 1, 'total', 'company') AS grain"),
-            F.expr("count(*) AS deals"),
-            F.expr(f"{sketch} AS cents"),
-        )
-        .where("company_id IS NOT NULL OR grain = 'total'")
-        .selectExpr(
-            "grain",
-            "company_id",
-            "deals",
-            *(
-                f"CAST(kll_sketch_get_quantile_bigint(cents, {rank}D) * 0.01 AS {MONEY}) AS {name}"
-                for name, rank in QUANTILES.items()
-            ),
-        )
+        .selectExpr("company_id", "value", "double(value) AS rounded")
+    )
+    grouped = (
+        values.selectExpr("value", "rounded", "stack(2, 'company', company_id, 'total', 0L)")
+        .toDF("value", "rounded", "grain", "company_id")
+        .where("company_id IS NOT NULL")
+    )
+    group = ["grain", "company_id"]
+    sketch = f"kll_sketch_agg_double(rounded, {QUANTILE_SKETCH_SIZE}) AS sketch"
+    picks = [f"'{n}', kll_sketch_get_quantile_double(sketch, {q}D)" for n, q in QUANTILES.items()]
+    huge = grouped.where(f"abs(rounded) >= {EXACT_AS_DOUBLE}").groupBy(*group, "rounded")
+    return (
+        grouped.groupBy(*group)
+        .agg(F.expr("count(*) AS deals"), F.expr(sketch))
+        .selectExpr(*group, "deals", f"stack({len(picks)}, {', '.join(picks)}) AS (name, rounded)")
+        .join(huge.agg(F.expr("min(value) AS value")), [*group, "rounded"], "left")
+        .groupBy("grain", F.expr("IF(grain = 'total', NULL, company_id) AS company_id"), "deals")
+        .pivot("name", list(QUANTILES))
+        .agg(F.expr(f"max(nvl(CAST(value AS {MONEY}), CAST(rounded AS {MONEY})))"))
     )
 
 

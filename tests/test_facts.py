@@ -49,5 +49,12 @@ def test_the_facts_stay_readable_as_of_every_load(spark, warehouse):
     assert_rows(facts.facts_as_of(warehouse), [(1, 10, 20, None), STORED[1], (3, None, None, None)])
     summary = facts.summarize_fact_loads(warehouse)
     assert_rows(summary, [(day(1), 0, 1, 1, 2, 5), (day(3), 1, 1, 0, 3, 0)])
-    with pytest.raises(ValueError, match="older"):
-        facts.record_fact_loads(records(spark, (1, 2, 0, 10, 20, 1)), warehouse)
+
+    late = [(3, 2, 0, None, None, None)]
+    facts.record_fact_loads(records(spark, *late), warehouse)
+    late.append((4, 2, 1, None, None, 7))
+    facts.record_fact_loads(records(spark, *first, *second, *late), warehouse)
+    assert_rows(
+        facts.summarize_fact_loads(warehouse),
+        [(day(1), 0, 1, 1, 2, 5), (day(2), 2, 0, 0, 4, 12), (day(3), 0, 1, 1, 4, 7)],
+    )

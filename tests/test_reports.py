@@ -81,6 +81,16 @@ def test_quantiles_are_deal_values_of_nearly_the_right_rank(spark, sales):
             assert row[name] in exact[first - 1 : ceil((rank + 0.01) * len(exact))]
 
 
+def test_a_deal_value_beyond_64_bits_of_cents_is_still_exact(spark):
+    facts = frame(spark, LINE_ITEMS.table, [(1, 1, 1, LARGEST_QUANTITY), (2, 1, 2, 1)])
+    products = frame(spark, PRODUCTS.table, [(1, "", "", 5e7), (2, "", "", 0.01)])
+    deals, value = frame(spark, DEALS.table, [(1, None, 0)]), Decimal("107374182350000000.01")
+    assert_rows(
+        sketches.deal_value_quantiles(facts, deals, products),
+        [("company", 0, 1, value, value, value), ("total", None, 1, value, value, value)],
+    )
+
+
 def random_records(days, count):
     chance = random.Random(days[0])
     common = [None] * 50 + [1] * 100 + [2] * 11 + [3] * 7 + [4] * 4
