@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.model import Table
+from starloom.runtime import checkpoint
 from starloom.sources.store import Folders, TableStore
-from starloom.streaming.sink import LatestRows, commit_each_batch
+from starloom.streaming.sink import commit_each_batch
+from starloom.streaming.state import LatestRows, compacted, near_keys
 
 WINDOW_DAYS = 7
 SIGHTINGS = Table(
@@ -45,12 +47,13 @@ def follow_weekly_demand(records: DataFrame, store: TableStore) -> DataStreamWri
     demand = weekly_demand(store.ensure(SIGHTINGS, WEEKLY_DEMAND))
 
     def write(batch: DataFrame) -> Folders:
-        remembered = store.read(SIGHTINGS)
-        unseen = _sightings(batch).join(remembered, SIGHTINGS.columns, "left_anti")
-        added = store.write(SIGHTINGS, unseen)
+        sighted = _sightings(batch)
+        remembered = near_keys(store.read(SIGHTINGS), sighted, "id")
+        unseen = sighted.distinct().join(remembered, SIGHTINGS.columns, "left_anti")
+        added = store.write(SIGHTINGS, unseen.sortWithinPartitions("id"))
         fresh = store.read(SIGHTINGS, added)
         known = remembered.join(fresh, SIGHTED, "left_semi")
-        gains = (
+        gains = checkpoint(
             _windows(fresh.union(known), sign=1)
             .union(_windows(known, sign=-1))
             .groupBy(demand.key)
@@ -66,14 +69,15 @@ def follow_weekly_demand(records: DataFrame, store: TableStore) -> DataStreamWri
             "nvl(deals, 0) + new_deals AS deals",
             f"{store.version} AS revision",
         )
-        return {SIGHTINGS: store.folders(SIGHTINGS) + added, WEEKLY_DEMAND: demand.write(counts)}
+        sightings = compacted(store, SIGHTINGS, store.folders(SIGHTINGS) + added, "id")
+        return {SIGHTINGS: sightings, WEEKLY_DEMAND: demand.write(counts)}
 
     return commit_each_batch(records, store, write)
 
 
 def _sightings(records: DataFrame) -> DataFrame:
     ids = "stack(2, false, line_item_id, true, deal_id) AS (is_deal, id)"
-    return records.selectExpr("product_id", ids, "date(created_at) AS day").dropna().distinct()
+    return records.selectExpr("product_id", ids, "date(created_at) AS day").dropna()
 
 
 def _windows(sightings: DataFrame, sign: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 No record is too late to count, so what must be remembered has the size of the fact table. It is
 kept in Parquet tables and met by joins, which Spark can rebalance around a hot key, and each batch
-writes only the rows that it changes.
+reads only the ranges of keys that it touches and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEMS, Table
 from starloom.runtime import checkpoint, run_together
 from starloom.sources.store import Folders, TableStore
-from starloom.streaming.sink import LatestRows, commit_each_batch
+from starloom.streaming.sink import commit_each_batch
+from starloom.streaming.state import LatestRows
 
 # Stored facts read as having no place in the source, so that any record wins over them.
 LIVE_FACTS = Table(
@@ -49,7 +50,7 @@ def follow_product_units(records: DataFrame, store: TableStore) -> DataStreamWri
         store.save(PRODUCT_UNITS, _sum_units(_contributions(facts.read())))
 
     def write(batch: DataFrame) -> Folders:
-        before = facts.read(keys=batch.select(LINE_ITEMS.key).distinct())
+        before = facts.read(keys=batch)
         # Within a struct null sorts first, so a record is also newer than no row at all.
         edits = checkpoint(
             facts.winners(batch)

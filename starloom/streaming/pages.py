@@ -12,18 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.model import DEALS, ENTITIES, PAGE_KEY, RECORD_ORDER, Entity, Table, value_types
+from starloom.model import (
+    DEALS,
+    ENTITIES,
+    PAGE_KEY,
+    PAGES,
+    RECORD_ORDER,
+    Entity,
+    Table,
+    value_types,
+)
 from starloom.operators.foreign_keys import missing_parents, orphans_flagged
-from starloom.operators.pages import decode_pages, distinct_pages
+from starloom.operators.pages import decode_pages
 from starloom.operators.records import SOUND, of_entities, rejects_of, route_entity, typed_records
+from starloom.operators.timelines import extract_times
+from starloom.plans.load_log import in_extracts
 from starloom.plans.quarantine import QUARANTINE, write_quarantine
-from starloom.runtime import cached, checkpoint, run_together, temporary_table
+from starloom.runtime import checkpoint, run_together, temporary_table
 from starloom.sources.datasets import use_all_cores
 from starloom.sources.store import Folders, TableStore
-from starloom.streaming.sink import LatestRows, commit_each_batch
+from starloom.streaming.sink import commit_each_batch
+from starloom.streaming.state import LatestRows, append, compacted, near_keys
 
 SOURCE_PLACE = {"snapshot_ts": "timestamp_ntz", "page_no": "bigint", "pos": "int"}
 FEEDS = {e: Table(f"{e.name}_feed", e.table.types | SOURCE_PLACE) for e in ENTITIES}
+ROUTED_PAGES = Table("routed_pages", {column: PAGES.types[column] for column in PAGE_KEY})
 
 EXTRACT_STATUS = Table(
     "extract_status",
@@ -47,19 +60,28 @@ LANDED_KEYS = {p.table: Table(f"landed_{p.name}", {p.key: "bigint"}) for p in DE
 
 
 def follow_records(pages: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append each sound record once to its entity's feed, and everything else to the quarantine."""
-    store.ensure(QUARANTINE, *FEEDS.values())
+    """Append each sound record once to its entity's feed, and everything else to the quarantine.
+
+    Copies are removed from the decoded records, so only the bodies of rejects are ever shuffled.
+    """
+    store.ensure(QUARANTINE, ROUTED_PAGES, *FEEDS.values())
+
+    def set_aside(records: DataFrame, batch: DataFrame) -> list[str]:
+        folders = write_quarantine(rejects_of(records), batch, store)
+        return compacted(store, QUARANTINE, folders, "snapshot_ts")
 
     def write(batch: DataFrame) -> Folders:
-        with cached(batch), temporary_table(typed_records(batch, ENTITIES)) as records:
-            writes = {
-                feed: partial(store.append, feed, route_entity(records, entity))
-                for entity, feed in FEEDS.items()
-            }
-            writes[QUARANTINE] = partial(write_quarantine, rejects_of(records), batch, store)
+        routed = in_extracts(store.read(ROUTED_PAGES), extract_times(batch))
+        decoded = typed_records(use_all_cores(batch), ENTITIES).distinct()
+        with temporary_table(decoded, "entity") as decoded:
+            records = decoded.join(routed, PAGE_KEY, "left_anti")
+            added = {feed: route_entity(records, entity) for entity, feed in FEEDS.items()}
+            added[ROUTED_PAGES] = records.select(PAGE_KEY).distinct()
+            writes = {table: partial(append, store, table, rows) for table, rows in added.items()}
+            writes[QUARANTINE] = partial(set_aside, records, batch)
             return run_together(store.spark, writes)
 
-    return commit_each_batch(distinct_pages(of_entities(pages, ENTITIES)), store, write)
+    return commit_each_batch(of_entities(pages, ENTITIES), store, write)
 
 
 def follow_extract_status(pages: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -107,14 +129,15 @@ def follow_deals(pages: DataFrame, store: TableStore) -> DataStreamWriter:
     store.ensure(LIVE_DEALS, WAITING_DEALS, *LANDED_KEYS, *LANDED_KEYS.values())
     deals = live_deals(store)
 
-    def known_keys(parent: Table, folders: Folders) -> DataFrame:
+    def known_keys(parent: Table, folders: Folders, near: DataFrame) -> DataFrame:
         landed = LANDED_KEYS[parent]
-        return store.read(parent).select(parent.key).union(store.read(landed, folders.get(landed)))
+        keys = store.read(parent).select(parent.key).union(store.read(landed, folders.get(landed)))
+        return near_keys(keys, near, parent.key)
 
     def note_arrivals(records: DataFrame, parent: Entity) -> list[str]:
         keys = of_entities(records, [parent]).selectExpr(f"row_id AS {parent.key}").distinct()
-        fresh = keys.join(known_keys(parent.table, {}), parent.key, "left_anti")
-        return store.append(LANDED_KEYS[parent.table], fresh)
+        fresh = keys.join(known_keys(parent.table, {}, keys), parent.key, "left_anti")
+        return append(store, LANDED_KEYS[parent.table], fresh, parent.key)
 
     def write(batch: DataFrame) -> Folders:
         decoded = typed_records(use_all_cores(batch), [*DEALS.parents, DEALS])
@@ -122,7 +145,7 @@ def follow_deals(pages: DataFrame, store: TableStore) -> DataStreamWriter:
         arrivals = {LANDED_KEYS[p.table]: partial(note_arrivals, records, p) for p in DEALS.parents}
         folders = run_together(store.spark, arrivals)
         due = route_entity(records, DEALS).unionByName(store.read(WAITING_DEALS))
-        unknown = missing_parents(due, DEALS, partial(known_keys, folders=folders))
+        unknown = missing_parents(due, DEALS, partial(known_keys, folders=folders, near=due))
         with orphans_flagged(due, DEALS, unknown) as tried:
             released, parked = tried.where("NOT is_orphan"), tried.where("is_orphan").distinct()
             writes = {

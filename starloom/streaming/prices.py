@@ -15,6 +15,7 @@ from starloom.model import LINE_ITEM_ORDER, Table
 from starloom.operators.skew import lookup
 from starloom.sources.store import Folders, TableStore
 from starloom.streaming.sink import commit_each_batch
+from starloom.streaming.state import compacted
 
 MAX_LANDING_GAP = timedelta(days=7)
 RECENT_PRICES = Table(
@@ -94,8 +95,9 @@ def _price_batch(batch: DataFrame, store: TableStore) -> Folders:
         return [*dropwhile(is_expired, folders[:-1]), folders[-1]]
 
     recent_output = store.folders(RECENTLY_PRICED) + output
+    all_output = store.folders(PRICED_LINE_ITEMS) + output
     return written | {
-        PRICED_LINE_ITEMS: store.folders(PRICED_LINE_ITEMS) + output,
+        PRICED_LINE_ITEMS: compacted(store, PRICED_LINE_ITEMS, all_output, "snapshot_ts"),
         RECENT_PRICES: unexpired(RECENT_PRICES, price_folders, "listed_at"),
         RECENTLY_PRICED: unexpired(RECENTLY_PRICED, recent_output, "landed_at"),
     }

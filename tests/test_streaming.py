@@ -14,13 +14,14 @@ import pytest
 from starloom.expected import expected_sql
 from starloom.model import LINE_ITEM_RECORDS, PAGES, PRODUCT_SNAPSHOTS, Table
 from starloom.plans.load_log import LoadLog
+from starloom.runtime import small_frame
 from starloom.sources.datasets import stream_table
 from starloom.sources.landing import land_pages
 from starloom.sources.store import TableStore
 from starloom.streaming import jobs
 from starloom.streaming.line_items import follow_facts, live_facts
 from starloom.streaming.prices import RECENT_PRICES, UNPRICED_LINE_ITEMS
-from starloom.streaming.sink import LatestRows
+from starloom.streaming.state import LatestRows, near_keys
 from tests.builders import day, frame, page, pages, product
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
@@ -54,7 +55,11 @@ def forget_last_batch(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job, inputs", STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_portions_and_restarts_do_not_change_the_result(spark, small_data, tmp_path, job, inputs):
+def test_portions_and_restarts_do_not_change_the_result(
+    spark, small_data, tmp_path, monkeypatch, job, inputs
+):
+    # Even these small states are to be searched by ranges of keys.
+    monkeypatch.setattr("starloom.streaming.state.fits_broadcast", lambda state: False)
     data, output = tmp_path / "data", tmp_path / "output"
     streamed = [f"{table.name}.parquet" for table in inputs]
     for name in streamed:
@@ -131,3 +136,23 @@ def test_folding_the_folders_of_a_table_keeps_its_latest_rows(spark, store):
         store.commit({table: latest.write(frame(spark, table, rows))})
     assert len(store.folders(table)) == 1
     assert_rows(latest.read(), [(1, 5, "new"), (2, 2, None)])
+
+
+def test_fifty_small_batches_leave_few_folders_and_never_rewrite_the_bulk(spark, store):
+    table = Table("readings", {"id": "bigint", "step": "int"})
+    store.save(table, spark.range(100_000).selectExpr("id", "0 AS step"))
+    latest, (bulk,) = LatestRows(store, table, ["id"], ["step"]), store.folders(table)
+    for step in range(1, 51):
+        store.commit({table: latest.write(frame(spark, table, [(step % 5, step)]))})
+        assert store.folders(table)[0] == bulk and len(store.folders(table)) <= latest.max_folders
+    assert_rows(latest.read().where("step > 0"), [(step % 5, step) for step in range(46, 51)])
+
+
+def test_a_batch_reads_only_the_stretches_of_the_state_around_its_keys(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    state = store.save(Table("state", {"id": "bigint"}), spark.range(-(10**6), 10**6))
+    wanted = [(-999_999,), (5,), (7,), (800_000,)]
+    near = near_keys(state, small_frame(spark, [*wanted, (None,)], "id bigint"), "id")
+    assert_rows(near, [*wanted, (6,)])
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
