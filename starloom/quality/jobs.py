@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import (
+    FETCHED_PAGES,
     LINE_ITEMS,
     PAGES,
     PRODUCT_HISTORY,
@@ -15,8 +16,11 @@ from starloom.model import (
     PRODUCTS,
     WAREHOUSE_TABLES,
 )
+from starloom.plans.warehouse import load_warehouse
 from starloom.quality import extracts, tables
+from starloom.quality.source import audit_warehouse
 from starloom.sources.datasets import read_pages, read_table, read_tables
+from starloom.sources.store import open_store
 
 
 def check_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def check_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List failed responses, unreadable bodies and breaks in paging, to be fetched again."""
-    return extracts.page_problems(read_pages(spark, data_dir))
+    return extracts.page_problems(read_pages(spark, data_dir, FETCHED_PAGES))
 
 
 def check_required_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,13 @@ def detect_source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.vanished_products(
         *read_tables(spark, data_dir, PRODUCTS.table, PRODUCT_SNAPSHOTS, LINE_ITEMS.table)
     )
+
+
+def reconcile_source_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the warehouse and list the objects that refused extracts left missing or outdated."""
+    store = open_store(spark, output_dir).ensure(*WAREHOUSE_TABLES, seed_dir=data_dir)
+    pages = read_table(spark, data_dir, PAGES)
+    load_warehouse(pages, store)
+    return audit_warehouse(pages, store.read, open_store(spark, f"{store.root}/audit"))

@@ -9,6 +9,7 @@ from urllib.response import addinfourl
 import pytest
 
 from starloom.model import CONTACTS, DEALS, ENTITIES
+from starloom.quality.jobs import check_pages
 from starloom.sources import connections
 from starloom.sources.api import fetch_pages, first_requests, recorded_requests
 from starloom.sources.connections import HttpConnection, Request, Response, replay_recording
@@ -37,12 +38,25 @@ def test_paging_is_followed_with_the_headers_and_the_token_is_not_landed(spark,
     landed = read_landed_pages(spark, str(tmp_path), "json")
     assert_rows(
         landed.select("entity", "page_no", "status"),
-        [("contacts", n, 200) for n in range(3)] + [("deals", 0, 200), ("deals", 1, 429)],
+        [("contacts", n, 200) for n in range(3)]
+        + [("contacts", 3, None), ("deals", 0, 200), ("deals", 1, 429)],
     )
     assert report_pages(landed.where("status <> 200"), "Failed") == [("deals", 429, 1)]
     assert not any(TOKEN in file.read_text() for file in Path(tmp_path).rglob("*.json"))
 
 
+def test_a_complete_crawl_shows_no_break_whatever_its_cursors(spark, tmp_path):
+    def service(request):
+        following = {None: "100", "100": "x", "x": "7", "7": None}[request.after]
+        return Response(200, json.dumps({"results": [], "paging": {"next": {"after": following}}}))
+
+    fetched = fetch_pages(first_requests(spark, day(1), [DEALS]), service, lambda: TOKEN, True)
+    land_pages(fetched, f"{tmp_path}/crm_pages.parquet")
+    landed = read_landed_pages(spark, f"{tmp_path}/crm_pages.parquet")
+    assert_rows(landed.select("page_no"), [(0,), (100,), (101,), (102,)])
+    assert_rows(check_pages(spark, str(tmp_path)), [])
+
+
 def test_every_entity_is_fetched_by_a_task_of_its_own(spark):
     tasks = first_requests(spark, day(1)).selectExpr("spark_partition_id()")
     assert len(rows_of(tasks)) == len(ENTITIES)
