@@ -30,9 +30,9 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal names, types and rows in any order. Doubles may differ by the order of summation."""
+    """Equal names, types and rows, at least one. Doubles may differ by the order of summation."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     order = [(field.name, "ascending") for field in actual.schema if field.type != pa.float64()]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
