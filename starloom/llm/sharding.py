@@ -100,7 +100,7 @@ def _position(docs: DataFrame, name: str) -> Column:
 
 
 def _points(described: DataFrame, axes: int, shard_bytes: float) -> DataFrame:
-    """Replace the positions by integer `keys`, on which the corpus is equally wide in all axes."""
+    """All rows in the root, with integer `keys` on which they are equally wide in all axes."""
     extents = (f"array(nvl(min(x{axis}), 0), nvl(max(x{axis}), 0))" for axis in range(axes))
     largest, *extents = described.selectExpr("nvl(max(size), 0)", *extents).first()
 
@@ -119,12 +119,12 @@ def _points(described: DataFrame, axes: int, shard_bytes: float) -> DataFrame:
         share = f"try_divide(lowest{axis} / 2 - {low / 2}D, {high / 2 - low / 2}D)"
         coordinate = f"nvl(1 + bigint({share} * {2**COORDINATE_BITS - 2}), 0)"
         keys.append(f"shiftleft({coordinate}, {TIE_BITS}) | {tie}")
-    return grouped.selectExpr("doc_key", "size", "crc32", f"array({', '.join(keys)}) AS keys")
+    keys = f"array({', '.join(keys)}) AS keys"
+    return grouped.selectExpr("doc_key", "size", "crc32", keys, "0 AS shard")
 
 
 def _grow_tree(points: DataFrame, axes: int, shards: int) -> DataFrame:
-    """Add `shard`. Each level moves the rows beyond a node's cut to the middle of its range."""
-    points = points.selectExpr("*", "0 AS shard")
+    """Level by level, move the rows beyond each node's cut to the middle `shard` of its range."""
     bounds = [0, shards]
     while middles := {a: (a + b) // 2 for a, b in pairwise(bounds) if b - a > 1}:
         medians = _weighted_medians(points, _searches(points, axes, middles, shards))
