@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,13 +18,17 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the default vocabulary cuts a text into words before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging takes time by the square of a word's length, and endless runs overflow the pattern.
+RUN_WINDOW = 1000
+_UNBROKEN = re.compile(rf"\S{{{RUN_WINDOW}}}|\s{{{RUN_WINDOW}}}")
 
 
 class Tokenizer:
     """A tiktoken rank file: the one at `path`, or the default in the folder `$TOKENIZER_DIR`.
 
     The file is read here and travels with the tasks. Every text, even a null or empty one, ends in
-    the token `end_of_text`, which is the first id that the file leaves free.
+    the token `end_of_text`, which is the first id that the file leaves free. A run of
+    thousands of characters with no white space, or nothing else, is tokenized in pieces.
     """
 
     def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN):
@@ -61,5 +67,13 @@ class Tokenizer:
 
     def _tokenize(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[list[int]]]:
         encode = self.encoding().encode_ordinary
+
+        def ids_of(text: str) -> list[int]:
+            windows = range(RUN_WINDOW, len(text), RUN_WINDOW)
+            cuts, ids = [at for at in windows if _UNBROKEN.match(text, at)], []
+            for start, stop in pairwise([0, *cuts, len(text)]):
+                ids += encode(text[start:stop])
+            return ids + [self.end_of_text]
+
         for texts in batches:
-            yield (encode(text.as_py() or "") + [self.end_of_text] for text in texts)
+            yield (ids_of(text.as_py() or "") for text in texts)

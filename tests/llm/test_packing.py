@@ -61,6 +61,12 @@ def test_the_plan_does_not_depend_on_the_partitions(spark, tokenizer):
     assert rows_of(next(plans)) == rows_of(next(plans))
 
 
+def test_endless_words_and_blanks_are_tokenized_without_loss(spark, tokenizer):
+    texts = ["a" * 2_000_000, "Start" + " " * 2_000_000 + "end", "漢字" * 100_000]
+    encoded = documents(spark, enumerate(texts)).select(tokenizer.encode("text")).toArrow()
+    assert [tokenizer.encoding().decode(ids[:-1]) for ids in encoded[0].to_pylist()] == texts
+
+
 def test_no_documents_give_no_batches(spark, tokenizer):
     assert plan_batches(documents(spark, []), tokenizer).collect() == []
 
