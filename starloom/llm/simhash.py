@@ -89,10 +89,11 @@ def drop_near_duplicates(
     If several rows hold the group's first document, their other columns choose among them.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    firsts = groups.where("doc_key = first").select("doc_key").distinct()
     repeats = Window.partitionBy("doc_key").orderBy(F.col("doc").dropFields("text").cast("string"))
+    # The key of `firsts` enters the join without a cast, so the window can reuse its partitions.
     return (
-        keyed(docs)
-        .join(groups.where("doc_key = first"), "doc_key", "left_semi")
+        firsts.join(keyed(docs), "doc_key")
         .withColumn("place", F.row_number().over(repeats))
         .where("place = 1")
         .select("doc.*")

@@ -11,7 +11,7 @@ from starloom.llm.corpus import read_documents
 from starloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from starloom.llm.vantage import VantageTree, block_metrics, hamming_links
 from starloom.runtime import small_frame
-from tests.llm.documents import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.documents import ODD_ROWS, documents, odd_documents, plan_of, prose
 
 
 def plain_simhash(text):
@@ -110,6 +110,7 @@ def test_one_row_of_each_group_stays_even_if_most_rows_are_copies(spark, configu
     docs = odd_documents(spark, copies)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).partition("Join")[0]
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter(
         [-(2**63), 10, 9002, 9003, 9004, 9005, 9006, 9006, None]
     )
