@@ -5,21 +5,28 @@
 3. The winners of a digest's salts are combined.
 
 Every stage groups by the full text as well as the digest, so a collision never merges two texts.
-Only digests with enough rows to crowd a task are spread over salts. The others have a single
-winner after the second stage, and so their texts are shuffled just once. All of it runs in the JVM.
+A digest gets as many salts as its rows need. Most need only one and have a single winner after the
+second stage, and so their texts are shuffled just once. All of it runs in the JVM.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import TEXT, ascii_lower
-from starloom.operators.skew import hot_values
-from starloom.runtime import scratch_table, shuffle_partitions
+from starloom.runtime import scratch_table
+
+COPIES_PER_SALT = 1000
+# This bounds what is broadcast, which is two numbers per digest with several salts.
+MAX_SALTED_DIGESTS = 1 << 20
 
 
-def exact_duplicate_groups(docs: DataFrame, digest: str = "sha2(content, 256)") -> DataFrame:
+def exact_duplicate_groups(
+    docs: DataFrame, digest: str = "sha2(content, 256)", copies_per_salt: int = COPIES_PER_SALT
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, its group's `keep_id` and `group_size`, `kept` and `digest`.
 
     Texts are equal if identical once A to Z are lower-cased, which `digest` sees as `content`. Null
@@ -28,7 +35,8 @@ def exact_duplicate_groups(docs: DataFrame, digest: str = "sha2(content, 256)")
     in `group_size`. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.selectExpr("doc_id", f"{ascii_lower(TEXT)} AS content")
-    winners = scratch_table(_salt_winners(rows.selectExpr("*", f"{digest} AS digest")))
+    rows = rows.selectExpr("*", f"{digest} AS digest", "xxhash64(digest) AS short_digest")
+    winners = scratch_table(_salt_winners(rows, scratch_table(_salt_counts(rows, copies_per_salt))))
 
     settled = winners.where("salt IS NULL").selectExpr(
         "digest", "members", "winner AS keep_id", "copies AS group_size", "true AS wins"
@@ -44,17 +52,29 @@ def exact_duplicate_groups(docs: DataFrame, digest: str = "sha2(content, 256)")
     )
 
 
-def _salt_winners(rows: DataFrame) -> DataFrame:
+def _salt_counts(rows: DataFrame, copies_per_salt: int) -> DataFrame:
+    """The number of `salts` of each digest that needs several.
+
+    In a corpus so large that too many digests could, each salt takes more copies instead.
+    """
+    share = max(copies_per_salt, ceil(rows.count() / MAX_SALTED_DIGESTS))
+    return (
+        rows.groupBy("short_digest")
+        .agg(F.expr(f"ceil(count(*) / {share}) AS salts"))
+        .where("salts > 1")
+    )
+
+
+def _salt_winners(rows: DataFrame, salt_counts: DataFrame) -> DataFrame:
     """The first two stages, as the partial and the final step of one aggregation.
 
-    A list of `members` holds the ids of an ordinary group or one salt's share of a hot one, so at
-    most about as many as a partition has rows.
+    However large a group is, a list of `members` holds about one salt's share of its ids, or those
+    that one task read if these are more. `salt` is null for a digest that has only one.
     """
-    is_hot = F.xxhash64("digest").isin(hot_values(rows, "xxhash64(digest)"))
     # One salt per task, so that salting does not part the copies that the task could combine.
-    salt = F.when(is_hot, F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
     return (
-        rows.withColumn("salt", salt)
+        rows.join(F.broadcast(salt_counts), "short_digest", "left")
+        .withColumn("salt", F.spark_partition_id() % F.col("salts"))
         .groupBy("digest", "salt", "content")
         .agg(F.expr("sort_array(collect_list(struct(doc_id)), false) AS members"))
         .selectExpr(

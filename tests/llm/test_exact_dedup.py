@@ -10,14 +10,28 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.documents import LONG_TEXT, documents, odd_documents, plan_of
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that the operator writes, as they are before writing."""
+    tables = []
+
+    def watched(rows):
+        tables.append(rows)
+        return scratch_table(rows)
+
+    monkeypatch.setattr(exact_dedup, "scratch_table", watched)
+    return tables
+
+
 def test_the_job_returns_what_its_sql_states(spark, medium_data):
     result = jobs.exact_duplicates(spark, medium_data)
     assert_matches_sql(result, medium_data, expected_sql(jobs.exact_duplicates))
 
 
-def test_exactly_one_of_any_odd_rows_with_equal_text_is_kept(spark):
+@pytest.mark.parametrize("copies_per_salt", [1, 1000])
+def test_exactly_one_of_any_odd_rows_with_equal_text_is_kept(spark, copies_per_salt):
     rows = [(1, "Ab É"), (2, "aB É"), (3, "ab é"), (4, "ab É "), (5, LONG_TEXT + "!")]
-    groups = exact_duplicate_groups(odd_documents(spark, rows))
+    groups = exact_duplicate_groups(odd_documents(spark, rows), copies_per_salt=copies_per_salt)
     assert groups.where("group_size = 3").first().digest == hashlib.sha256().hexdigest()
     alone = (3, 4, 5, 9001, 9002, 9003, 9004, 9006, 9006, None)
     assert_rows(
@@ -36,32 +50,42 @@ def test_exactly_one_of_any_odd_rows_with_equal_text_is_kept(spark):
 
 
 @pytest.mark.parametrize("digest", ["'the same for all'", "right(content, 2)"])
-def test_colliding_digests_never_merge_different_texts(spark, digest):
+@pytest.mark.parametrize("copies_per_salt", [2, 1000])
+def test_colliding_digests_never_merge_different_texts(spark, digest, copies_per_salt):
     docs = spark.range(0, 600, 1, 5).selectExpr("id AS doc_id", "string(1000 + id % 200) AS text")
     assert_rows(
-        exact_duplicate_groups(docs, digest).drop("digest"),
+        exact_duplicate_groups(docs, digest, copies_per_salt).drop("digest"),
         [(n, 400 + n % 200, 3, n >= 400) for n in range(600)],
     )
 
 
-def test_a_hot_text_is_combined_locally_and_spread_over_salts(spark, monkeypatch):
-    written = []
-
-    def watched(rows):
-        written.append(rows)
-        return scratch_table(rows)
-
-    monkeypatch.setattr(exact_dedup, "scratch_table", watched)
+def test_a_hot_text_is_combined_locally_and_spread_over_salts(spark, written):
     docs = spark.range(0, 2400, 1, 8).selectExpr("id doc_id", "IF(id % 3 = 0, 'Hot', hex(id)) text")
     assert_rows(
-        exact_duplicate_groups(docs).drop("digest"),
+        exact_duplicate_groups(docs, copies_per_salt=200).drop("digest"),
         [(n, n, 1, True) if n % 3 else (n, 2397, 800, n == 2397) for n in range(2400)],
     )
-    (winners,) = written
-    assert plan_of(winners).count("Exchange") == 1 and "partial_collect_list" in plan_of(winners)
+    _, winners = written
+    plan = plan_of(winners)
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+    assert "partial_collect_list" in plan
     salted = winners.where("content = 'hot'").select("salt", "copies")
     assert_rows(salted, [(salt, 200) for salt in range(4)])
 
 
+def test_salts_follow_the_size_of_a_group_and_not_the_partitions(spark, written, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    docs = spark.range(0, 36_000, 1, 12).selectExpr("id doc_id", "IF(id % 3 = 0, '', hex(id)) text")
+    assert exact_duplicate_groups(docs).where("group_size = 12000").count() == 12_000
+    assert written[-1].selectExpr("max(size(members))").first()[0] == exact_dedup.COPIES_PER_SALT
+
+
+def test_no_more_digests_are_salted_than_can_be_broadcast(spark, written, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_SALTED_DIGESTS", 4)
+    docs = spark.range(0, 600, 1, 4).selectExpr("id doc_id", "hex(id % 2 * (id % 100)) text")
+    assert exact_duplicate_groups(docs, copies_per_salt=1).where("kept").count() == 51
+    assert_rows(written[0].select("salts"), [(2,)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert exact_duplicate_groups(documents(spark, [])).collect() == []
