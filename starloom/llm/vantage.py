@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
@@ -41,6 +41,13 @@ CANDIDATES = 6
 PROBES = 128
 # A search handles at most this many pairs of query and node at once.
 VISITS_AT_ONCE = 1 << 14
+# A shard's residents search in waves that start at this size and double.
+FIRST_WAVE = 128
+# A connected group gets a tree of its own if it has more than this share of a shard's residents.
+CROWD_SHARE = 0.125
+
+# Portions of pairs, as the numbers of queries and those of their partners.
+Matches = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class Metric(NamedTuple):
@@ -93,12 +100,17 @@ class VantageTree:
         return leaves
 
     def visits(
-        self, queries: np.ndarray, overlap: bool = True
+        self, queries: np.ndarray, overlap: bool = True, searching: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In portions, the pairs of query and leaf that the triangle bounds do not rule out."""
+        """In portions, the pairs of query and leaf that the triangle bounds do not rule out.
+
+        Between portions, the caller can end a query's search by clearing its flag in `searching`.
+        """
         waiting = [(np.arange(len(queries)), np.zeros(len(queries), np.int64))]
         while waiting:
             query, node = waiting.pop()
+            if searching is not None:
+                query, node = query[searching[query]], node[searching[query]]
             if len(query) > VISITS_AT_ONCE:
                 waiting += zip(np.array_split(query, 2), np.array_split(node, 2), strict=True)
                 continue
@@ -138,8 +150,8 @@ def hamming_links(
 ) -> DataFrame:
     """Edges `a`, `b` that connect the distinct `fingerprint`s just as all pairs in range would.
 
-    Every such pair is found, but tasks return only a spanning forest of theirs, so that a dense
-    group yields no more edges than it sent rows.
+    A pair is passed over only if it is connected already, and tasks return a spanning forest of
+    those that they find. So a dense group yields no more edges than it sent rows.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
@@ -207,31 +219,75 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np
             yield shard[start], visitor[start], _unsigned(batch)[start:stop]
 
 
+class _Index:
+    """A tree over some of a shard's residents, which are named by their numbers in the shard."""
+
+    def __init__(self, residents: np.ndarray, held: np.ndarray, block: Metric, max_distance: int):
+        self.tree = VantageTree(residents[held], block, max_distance, LEAF_SIZE)
+        self.numbers = held[self.tree.leaves]
+        self.points, self.max_distance = residents[self.numbers], max_distance
+
+    def matches(self, queries: np.ndarray, any_one: bool = False) -> Matches:
+        """Pairs of query and resident in range. With `any_one`, a query stops once it has some."""
+        searching = np.ones(len(queries), bool) if any_one else None
+        for query, leaf in self.tree.visits(queries, searching=searching):
+            distances = np.bitwise_count(self.points[leaf] ^ queries[query, None])
+            visit, place = np.nonzero(distances <= self.max_distance)
+            if any_one:
+                searching[query[visit]] = False
+            yield query[visit], self.numbers[leaf[visit], place]
+
+
 class _Shard:
-    """The residents of a shard, and which of them have been found to be connected."""
+    """The residents of a shard, and which of them are connected.
+
+    Triangle bounds prune little among near copies, so finding all their pairs would cost their
+    square. But a resident that has joined the largest group, the crowd, need not search: any link
+    that is still missing has an end outside it (Sutton, Ben-Nun and Barak, 2018). Likewise, a
+    visitor needs only one partner in the crowd.
+    """
 
     def __init__(self, residents: np.ndarray, block: Metric, max_distance: int):
-        self.residents, self.max_distance = residents, max_distance
-        self.tree = VantageTree(residents, block, max_distance, LEAF_SIZE)
-        self.by_leaf = residents[self.tree.leaves]
-        self.root = np.arange(len(residents))
-        self.link(residents)
-
-    def link(self, queries: np.ndarray) -> pa.RecordBatch:
-        """Connect all partners of each query, and return an edge from the query to one of them."""
-        partner = np.full(len(queries), -1)
-        for query, leaf in self.tree.visits(queries):
-            distances = np.bitwise_count(self.by_leaf[leaf] ^ queries[query, None])
-            visit, place = np.nonzero(distances <= self.max_distance)
-            query, resident = query[visit], self.tree.leaves[leaf[visit], place]
-            first = partner[query] < 0
-            partner[query[first]] = resident[first]
-            self.root = unite(self.root, partner[query], resident)
-        return _edges(queries[partner >= 0], self.residents[partner[partner >= 0]])
+        self.residents, self.root = residents, np.arange(len(residents))
+        self.crowd, self.others = None, _Index(residents, self.root, block, max_distance)
+        hub = self._connect_residents()
+        crowded = self.root == self.root[hub]
+        # The hub stays with the others, so that there always are some.
+        crowded[hub] = False
+        if crowded.mean() > CROWD_SHARE:
+            self.crowd = _Index(residents, np.flatnonzero(crowded), block, max_distance)
+            self.others = _Index(residents, np.flatnonzero(~crowded), block, max_distance)
+
+    def link(self, visitors: np.ndarray) -> pa.RecordBatch:
+        """Connect all partners of each visitor, and return an edge from it to one of them."""
+        in_crowd = self.crowd.matches(visitors, any_one=True) if self.crowd else ()
+        partner = self._connect(len(visitors), chain(in_crowd, self.others.matches(visitors)))
+        return _edges(visitors[partner >= 0], self.residents[partner[partner >= 0]])
 
     def forest(self) -> pa.RecordBatch:
         return _edges(self.residents, self.residents[self.root])
 
+    def _connect_residents(self) -> int:
+        """Returns the hub, which is a member of the largest group that the first wave found."""
+        waiting = np.random.default_rng(0).permutation(len(self.residents))
+        hub, size = None, FIRST_WAVE
+        while len(waiting):
+            wave, waiting = self.residents[waiting[:size]], waiting[size:]
+            self._connect(len(wave), self.others.matches(wave))
+            if hub is None:
+                hub = np.bincount(self.root).argmax()
+            waiting, size = waiting[self.root[waiting] != self.root[hub]], 2 * size
+        return hub
+
+    def _connect(self, queries: int, matches: Matches) -> np.ndarray:
+        """Join the residents that match one query. Returns one of them per query, or -1."""
+        partner = np.full(queries, -1)
+        for query, resident in matches:
+            first = partner[query] < 0
+            partner[query[first]] = resident[first]
+            self.root = unite(self.root, partner[query], resident)
+        return partner
+
 
 def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"a": a[a != b].view(np.int64), "b": b[a != b].view(np.int64)})

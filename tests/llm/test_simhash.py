@@ -9,7 +9,7 @@ import xxhash
 from starloom.llm import jobs
 from starloom.llm.corpus import read_documents
 from starloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from starloom.llm.vantage import VantageTree, block_metrics, hamming_links
+from starloom.llm.vantage import LEAF_SIZE, VantageTree, _Shard, block_metrics, hamming_links
 from starloom.runtime import small_frame
 from tests.llm.documents import ODD_ROWS, documents, odd_documents, plan_of, prose
 
@@ -49,6 +49,13 @@ def scattered_fingerprints():
     return np.unique(np.array(points, np.uint64))
 
 
+def near_copy_fingerprints(copies, noise):
+    """Of edited copies of one text, in random order: the bits whose votes were close may flip."""
+    chance = np.random.default_rng(0)
+    votes = chance.normal(size=64) + noise * chance.normal(size=(copies, 64))
+    return chance.permutation(np.unique(np.packbits(votes > 0).view(np.uint64)))
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4, 6])
 def test_the_trees_together_reach_every_close_pair(distance):
     points, reached = scattered_fingerprints(), set()
@@ -82,6 +89,33 @@ def test_many_shards_connect_what_all_pairs_would_with_few_edges(spark, configur
     assert len(edges) < len(pairs) / 2
 
 
+@pytest.mark.parametrize("noise", [0.3, 0.5])
+def test_a_crowd_over_several_shards_loses_no_link_to_its_fringe(spark, noise):
+    points = near_copy_fingerprints(4000, noise)
+    signed = points.view(np.int64).tolist()
+    table = small_frame(spark, zip(signed), "fingerprint bigint")
+    number = {point: place for place, point in enumerate(signed)}
+    edges = [(number[a], number[b]) for a, b in hamming_links(table, 4, shard_size=1000).collect()]
+    wanted = smallest_reachable(len(points), close_pairs(points, 4))
+    assert smallest_reachable(len(points), edges) == wanted and len(set(wanted)) > 1
+
+
+def test_a_crowd_is_linked_without_searching_most_of_its_pairs(monkeypatch):
+    points, block = near_copy_fingerprints(100_000, 0.2), block_metrics(4)[0]
+    residents, visitors = np.array_split(points, 2)
+    in_full = VantageTree(residents, block, 4, LEAF_SIZE).visits(points)
+    needed, made, visits = sum(len(query) for query, _ in in_full), [], VantageTree.visits
+
+    def counted(*arguments, **options):
+        for query, leaf in visits(*arguments, **options):
+            made.append(len(query))
+            yield query, leaf
+
+    monkeypatch.setattr(VantageTree, "visits", counted)
+    assert _Shard(residents, block, 4).link(visitors).num_rows > 0.95 * len(visitors)
+    assert sum(made) < needed / 8
+
+
 def test_the_job_agrees_with_brute_force(spark, medium_data):
     docs = sorted(read_documents(spark, medium_data).select("doc_id", "text").collect())
     points = np.array([plain_simhash(text) for _, text in docs], np.uint64)
