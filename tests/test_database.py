@@ -1,5 +1,8 @@
 """Publishing, against an in-memory Derby database inside the test's own process."""
 
+from contextlib import nullcontext
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -47,6 +50,15 @@ def test_the_database_refuses_a_link_to_an_unknown_parent(spark, published):
         database.publish(frame(spark, DEALS.table, [(5, 1, 1)]), DEALS.table, published)
 
 
+def test_a_denied_look_at_the_catalog_is_not_taken_for_a_missing_table(spark, monkeypatch):
+    statement = Mock()
+    statement.getConnection().getMetaData().getTables.side_effect = PermissionError
+    monkeypatch.setattr(database, "_statement", lambda *_: nullcontext(statement))
+    with pytest.raises(PermissionError):
+        database.publish(frame(spark, TABLE, FIRST), TABLE, database.trial_database(spark))
+    statement.execute.assert_not_called()
+
+
 def test_settings_come_from_the_caller_and_are_never_shown(spark, configure, monkeypatch):
     assert database.configured_database(spark) is None
     # The address and the password are made up for the test.
