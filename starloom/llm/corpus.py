@@ -12,6 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.skew import in_hot_group, lookup
+
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 TEXT = "nvl(text, '')"
@@ -35,6 +37,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(DOC_KEY, "struct(*) AS doc")
 
 
+def join_by_document(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the `keyed` rows to one result per `doc_key`, however often a document is repeated.
+
+    Only a hot id can belong to a hot document, so the texts are searched only if there is one.
+    """
+    if in_hot_group(docs, ["doc_id"]):
+        return lookup(keyed(docs), results, "doc_key", how, spread_by="doc_key")
+    return keyed(docs).join(results, "doc_key", how)
+
+
 def ascii_lower(text: str) -> str:
     """An expression that lower-cases A to Z and no other letter."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import DOC_KEY, TEXT, ascii_lower, keyed
+from starloom.llm.corpus import DOC_KEY, TEXT, ascii_lower, join_by_document
 from starloom.operators.skew import in_hot_group
 from starloom.runtime import scratch_table
 
@@ -111,12 +111,8 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     picked = f"transform({positions}, position -> lines[position])"
     # Passing the lines as an argument keeps the text from being split anew for each position.
     kept = rf"array_join(transform(array(split(doc.text, '\n')), lines -> {picked})[0], '\n')"
-    return (
-        keyed(docs)
-        .join(bitmaps, "doc_key", "left")
-        .selectExpr(
-            "doc", "n_lines", "n_dropped", f"IF(n_dropped > 0, {kept}, doc.text) AS kept_text"
-        )
+    return join_by_document(docs, bitmaps, "left").selectExpr(
+        "doc", "n_lines", "n_dropped", f"IF(n_dropped > 0, {kept}, doc.text) AS kept_text"
     )
 
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import DOC_KEY, TEXT, keyed, uniform
+from starloom.llm.corpus import DOC_KEY, TEXT, join_by_document, uniform
 from starloom.llm.linear import Linear, calibrate, fit_logistic
 from starloom.llm.sampling import labelled_sample, sample_per_class
 from starloom.llm.texts import from_binary, ngram_profiles, text_udf, to_binary, unit_rows
@@ -238,6 +238,10 @@ def score_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs`, with all columns, that `score_quality` gives at least `threshold`."""
+    """The rows of `docs`, with all columns, that `score_quality` gives at least `threshold`.
+
+    A document that is repeated under several sources or languages goes if any of its rows does.
+    """
     rejected = score_quality(docs, labels).where(F.col("score") < threshold)
-    return keyed(docs).join(rejected, "doc_key", "left_anti").select("doc.*")
+    rejected = scratch_table(rejected.select("doc_key").distinct())
+    return join_by_document(docs, rejected, "left_anti").select("doc.*")

@@ -40,7 +40,7 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, quota: int) -> DataFrame
         .agg(F.expr("min(label) AS label"), F.expr("max(label) AS highest"))
         .where("label = highest")
         .select("doc_id", "label")
-        .join(rows.select("doc_id"), "doc_id", "left_semi")
+        .join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     chosen = sample_per_class(known, ["label"], quota, uniform("doc_id"))
     content = f"xxhash64({', '.join(rows.columns)})"

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from starloom.llm.corpus import DOC_KEY, TEXT, keyed
+from starloom.llm.corpus import DOC_KEY, TEXT, join_by_document
 from starloom.operators.numbering import with_row_number
 from starloom.operators.skew import with_group_aggregates
 from starloom.runtime import small_frame, temporary_table
@@ -80,8 +80,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """
     places = assignment.groupBy("doc_key").agg(F.expr("min(shard) shard"), F.expr("min(slot) slot"))
     (
-        keyed(docs.drop("shard"))
-        .join(places, "doc_key")
+        join_by_document(docs.drop("shard"), places)
         .repartition("shard")
         .sortWithinPartitions("shard", "slot")
         .select("shard", "doc.*")

@@ -19,7 +19,7 @@ from starloom.llm.corpus import DOC_KEY, keyed
 from starloom.llm.texts import STRETCH, text_udf
 from starloom.llm.vantage import BITS, SHARD_SIZE, hamming_links
 from starloom.operators.components import connected_components
-from starloom.operators.skew import lookup, with_group_aggregates
+from starloom.operators.skew import in_hot_group, lookup, with_group_aggregates
 from starloom.runtime import scratch_table
 
 SHINGLE_WORDS = 4
@@ -90,11 +90,14 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("doc_key = first").select("doc_key").distinct()
-    repeats = Window.partitionBy("doc_key").orderBy(F.col("doc").dropFields("text").cast("string"))
+    rows = keyed(docs)
+    if is_hot := in_hot_group(docs, ["doc_id"]):
+        rows = keyed(docs.where(f"NOT {is_hot}")).union(_one_row_each(keyed(docs.where(is_hot))))
     # The key of `firsts` enters the join without a cast, so the window can reuse its partitions.
-    return (
-        firsts.join(keyed(docs), "doc_key")
-        .withColumn("place", F.row_number().over(repeats))
-        .where("place = 1")
-        .select("doc.*")
-    )
+    return _one_row_each(firsts.join(rows, "doc_key")).select("doc.*")
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """One row per `doc_key`. If this takes a shuffle, each task drops its own repeats first."""
+    repeats = Window.partitionBy("doc_key").orderBy(F.col("doc").dropFields("text").cast("string"))
+    return rows.withColumn("place", F.row_number().over(repeats)).where("place = 1").drop("place")
