@@ -25,7 +25,8 @@ LIVE_FACTS = Table(
     LINE_ITEMS.table.types | {"snapshot_ts": "timestamp_ntz", "seq": "bigint"},
 )
 PRODUCT_UNITS = Table(
-    "product_units", {"product_id": "bigint", "line_items": "bigint", "units": "bigint"}
+    "product_units",
+    {"product_id": "bigint", "line_items": "bigint", "units": "bigint", "revision": "int"},
 )
 
 
@@ -43,11 +44,17 @@ def follow_facts(records: DataFrame, store: TableStore) -> DataStreamWriter:
     return commit_each_batch(records, store, write)
 
 
+def product_units(store: TableStore) -> DataFrame:
+    """The current items and units of each product that has any items."""
+    return _unit_totals(store).read().where("line_items > 0").drop("revision")
+
+
 def follow_product_units(records: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep items and units per product current, by taking back what an edited item had added."""
-    facts = live_facts(store.ensure(LIVE_FACTS))
+    facts, totals = live_facts(store.ensure(LIVE_FACTS)), _unit_totals(store)
     if not store.has(PRODUCT_UNITS):
-        store.save(PRODUCT_UNITS, _sum_units(_contributions(facts.read())))
+        opening = _sum_units(_contributions(facts.read()), store.version)
+        store.commit({PRODUCT_UNITS: totals.write(opening)})
 
     def write(batch: DataFrame) -> Folders:
         before = facts.read(keys=batch)
@@ -59,25 +66,30 @@ def follow_product_units(records: DataFrame, store: TableStore) -> DataStreamWri
         )
         replaced = edits.where("old IS NOT NULL").select("old.*")
         changes = _contributions(edits).union(_contributions(replaced, sign=-1))
-        totals = _sum_units(store.read(PRODUCT_UNITS).union(changes))
+        touched = totals.read(keys=changes).drop("revision")
         writes = {
             LIVE_FACTS: partial(facts.write, edits),
-            PRODUCT_UNITS: partial(store.write, PRODUCT_UNITS, totals),
+            PRODUCT_UNITS: partial(totals.write, _sum_units(touched.union(changes), store.version)),
         }
         return run_together(store.spark, writes)
 
     return commit_each_batch(records, store, write)
 
 
+def _unit_totals(store: TableStore) -> LatestRows:
+    """A product whose items have all moved away keeps a row of zeros, to hide its earlier ones."""
+    return LatestRows(store, PRODUCT_UNITS, ["product_id"], ["revision"])
+
+
 def _contributions(items: DataFrame, sign: int = 1) -> DataFrame:
     return items.where("product_id IS NOT NULL").selectExpr(
         "product_id", f"{sign}L AS line_items", f"{sign}L * nvl(quantity, 0) AS units"
     )
 
 
-def _sum_units(contributions: DataFrame) -> DataFrame:
+def _sum_units(contributions: DataFrame, revision: int) -> DataFrame:
     return (
         contributions.groupBy("product_id")
         .agg(F.expr("sum(line_items) AS line_items"), F.expr("sum(units) AS units"))
-        .where("line_items > 0")
+        .withColumn("revision", F.lit(revision))
     )

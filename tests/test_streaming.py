@@ -18,10 +18,10 @@ from starloom.runtime import small_frame
 from starloom.sources.datasets import stream_table
 from starloom.sources.landing import land_pages
 from starloom.sources.store import TableStore
-from starloom.streaming import jobs
-from starloom.streaming.line_items import follow_facts, live_facts
+from starloom.streaming import jobs, line_items
 from starloom.streaming.prices import RECENT_PRICES, UNPRICED_LINE_ITEMS
-from starloom.streaming.state import LatestRows, near_keys
+from starloom.streaming.sink import drain
+from starloom.streaming.state import MAX_FOLDERS, LatestRows, near_keys
 from tests.builders import day, frame, page, pages, product
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
@@ -120,13 +120,36 @@ def test_a_running_stream_takes_files_one_batch_at_a_time(spark, store, tmp_path
         record = (1, day(n), 0, None, None, n, None, day(n))
         frame(spark, LINE_ITEM_RECORDS, [record]).coalesce(1).write.parquet(folder, mode="append")
     records = stream_table(spark, str(tmp_path), LINE_ITEM_RECORDS, files_per_batch=1)
-    query = follow_facts(records, store).trigger(processingTime="0 seconds").start()
+    query = line_items.follow_facts(records, store).trigger(processingTime="0 seconds").start()
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert store.progress["batch_id"] == 2
-    assert_rows(live_facts(store).read().select("quantity"), [(3,)])
+    assert_rows(line_items.live_facts(store).read().select("quantity"), [(3,)])
+
+
+def test_small_batches_write_only_the_totals_of_the_products_that_they_touch(
+    spark, store, tmp_path
+):
+    products, moves = 50_000, MAX_FOLDERS + 2
+    stored = spark.range(products).selectExpr("id line_item_id", "id product_id", "2 quantity")
+    empty = frame(spark, line_items.LIVE_FACTS, [])
+    store.save(line_items.LIVE_FACTS, empty.unionByName(stored, allowMissingColumns=True))
+    folder = f"{tmp_path}/{LINE_ITEM_RECORDS.name}.parquet"
+    for item in range(1, moves + 1):
+        moved = (item, day(1), item, None, 0, 5, None, day(1))
+        frame(spark, LINE_ITEM_RECORDS, [moved]).coalesce(1).write.parquet(folder, mode="append")
+
+    records = stream_table(spark, str(tmp_path), LINE_ITEM_RECORDS, files_per_batch=1)
+    drain(line_items.follow_product_units(records, store))
+
+    units = line_items.product_units(store)
+    assert_rows(units.where(f"product_id <= {moves}"), [(0, 1 + moves, 2 + 5 * moves)])
+    assert units.count() == products - moves
+    _, *revisions = store.folders(line_items.PRODUCT_UNITS)
+    assert 0 < len(revisions) < MAX_FOLDERS
+    assert store.read(line_items.PRODUCT_UNITS, revisions).count() <= 2 * moves
 
 
 def test_folding_the_folders_of_a_table_keeps_its_latest_rows(spark, store):
