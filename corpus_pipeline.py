@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training batches.
+"""From raw documents to training batches.
 
 Every stage takes the session, the documents that the stage before it kept, and the dataset folder.
 All but the last return the columns of `documents` and drop any others. Nulls, empty and long texts,
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.llm.corpus import read_documents, read_labels
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.mixing import replicate, source_rates
-from starloom.llm.packing import plan_batches
+from starloom.llm.packing import pack_documents
 from starloom.llm.quality import drop_low_quality
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.tokens import Tokenizer
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a batch."""
-    return plan_batches(docs, Tokenizer()).selectExpr("doc_key.doc_id", "* EXCEPT (doc_key)")
+    """Place every token of every row in a batch. Each sequence carries its `input_ids`."""
+    return pack_documents(docs, Tokenizer())
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from starloom.llm.exact_dedup import exact_duplicate_groups
 from starloom.llm.language import train_language_model
 from starloom.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from starloom.llm.mixing import replicate, source_rates
-from starloom.llm.packing import plan_batches
+from starloom.llm.packing import pack_documents
 from starloom.llm.sharding import assign_shards
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.tokens import Tokenizer
@@ -28,8 +28,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Cut the documents into token sequences and place these in batches with little padding."""
-    plan = plan_batches(read_documents(spark, data_dir), Tokenizer(vocabulary))
-    return plan.selectExpr("doc_key.doc_id", "* EXCEPT (doc_key)")
+    return pack_documents(read_documents(spark, data_dir), Tokenizer(vocabulary))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import DOC_KEY
 from starloom.llm.tokens import Tokenizer
 from starloom.operators.numbering import with_row_number
-from starloom.operators.skew import lookup
-from starloom.runtime import scratch_table
+from starloom.operators.skew import SALTS_PER_PARTITION, in_hot_group, lookup
+from starloom.runtime import scratch_table, shuffle_partitions
 
 MAX_LENGTH = 2048
 BUCKETS = 16
@@ -132,25 +132,49 @@ def _fill_batches(
     )
 
 
-def token_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Carry out a plan: per `batch_id`, the matrix `input_ids` and its rows' true `lengths`.
+def pack_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Plan the batches and fill them: the rows of `token_sequences`, each with its `doc_id`."""
+    sequences = token_sequences(docs, plan_batches(docs, tokenizer), tokenizer)
+    return sequences.selectExpr("doc_key.doc_id", "*")
+
+
+def token_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Carry out a plan: its rows with their `input_ids`, batch by batch in the order of `slot`.
 
     Rows are padded with the end-of-text token. A document is tokenized once, however often it is
-    packed.
+    packed. Only one that would overfill a task is shared among several, which each tokenize it.
     """
-    spans = plan.groupBy("doc_key").agg(F.expr("collect_set(struct(token_start, n_tokens)) spans"))
-    piece = "struct(span.token_start, slice(ids, span.token_start + 1, span.n_tokens) AS ids)"
-    pieces = (
-        docs.selectExpr(DOC_KEY, "text")
-        .dropDuplicates(["doc_key"])
-        .join(spans, "doc_key")
-        .withColumn("ids", tokenizer.encode("text"))
-        .selectExpr("doc_key", f"inline(transform(spans, span -> {piece}))")
-    )
+    is_hot = in_hot_group(plan, ["doc_key"])
+    salts = SALTS_PER_PARTITION * shuffle_partitions(plan.sparkSession)
+    part = F.expr(f"IF({is_hot or 'false'}, pmod(hash(batch_id, slot), {salts}), 0) AS part")
+    places = plan.groupBy("doc_key", part).agg(F.collect_list(F.struct(plan.columns)).alias("rows"))
+    # With keys that differ even in nullability, the join would shuffle the texts a second time.
+    doc_key = F.expr(DOC_KEY).cast(plan.schema["doc_key"].dataType).alias("doc_key")
+    texts = docs.select(doc_key, "text").dropDuplicates(["doc_key"])
+    if is_hot:
+        placed = lookup(places, texts, "doc_key", "inner", keys_from=plan, spread_by="part")
+    else:
+        placed = places.join(texts, "doc_key")
     padded = f"concat(ids, array_repeat({tokenizer.end_of_text}, padded_length - n_tokens))"
     return (
-        lookup(plan, pieces, ["doc_key", "token_start"], "inner")
-        .groupBy("batch_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(slot, n_tokens, {padded} AS ids))) AS rows"))
-        .selectExpr("batch_id", "rows.ids AS input_ids", "rows.n_tokens AS lengths")
+        placed.select("rows", tokenizer.encode("text").alias("ids"))
+        .selectExpr("inline(rows)", "ids")
+        .selectExpr(*plan.columns, "slice(ids, token_start + 1, n_tokens) AS ids")
+        .repartition("batch_id")
+        .sortWithinPartitions("batch_id", "slot")
+        .selectExpr(*plan.columns, f"{padded} AS input_ids")
     )
+
+
+def stack_batches(sequences: DataFrame) -> DataFrame:
+    """Per `batch_id` of filled sequences, the matrix `input_ids` and its rows' true `lengths`."""
+    return (
+        sequences.groupBy("batch_id")
+        .agg(F.expr("sort_array(collect_list(struct(slot, n_tokens, input_ids))) AS rows"))
+        .selectExpr("batch_id", "rows.input_ids AS input_ids", "rows.n_tokens AS lengths")
+    )
+
+
+def token_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Carry out a plan, with one row per batch as in `stack_batches`."""
+    return stack_batches(token_sequences(docs, plan, tokenizer))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starloom.llm.jobs import packed_batches
 from starloom.llm.packing import optimal_buckets, plan_batches, token_batches
 from starloom.llm.tokens import Tokenizer
 from tests.compare import rows_of
@@ -55,6 +56,23 @@ def test_batches_are_full_within_the_budget_and_hold_every_token_of_odd_rows(spa
     assert packed == wanted
 
 
+def test_the_job_fills_its_batches_even_with_a_hot_document(spark, tokenizer, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {1: prose(1, 1500), 2: None, None: prose(3), 4: "the same again"}
+    rows = [*texts.items(), *[(4, texts[4])] * 99]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    encode, end = tokenizer.encoding().encode_ordinary, tokenizer.end_of_text
+    ids = {doc_id: [*encode(text or ""), end] for doc_id, text in texts.items()}
+
+    sequences, slots = packed_batches(spark, str(tmp_path)).collect(), defaultdict(list)
+    for row in sequences:
+        piece = ids[row.doc_key.doc_id][row.token_start :][: row.n_tokens]
+        assert row.input_ids == piece + [end] * (row.padded_length - row.n_tokens)
+        slots[row.batch_id].append(row.slot)
+    assert all(found == list(range(len(found))) for found in slots.values())
+    assert sum(row.n_tokens for row in sequences) == sum(len(ids[doc_id]) for doc_id, _ in rows)
+
+
 def test_the_plan_does_not_depend_on_the_partitions(spark, tokenizer):
     docs = documents(spark, [(n % 40, prose(n % 40, 1 + n % 40)) for n in range(100)])
     plans = (plan_batches(rows, tokenizer, 32, 3, 128) for rows in (docs, docs.repartition(5)))

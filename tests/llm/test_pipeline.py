@@ -43,6 +43,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         tokens[row.doc_id] -= row.n_tokens
     assert set(tokens.values()) == {0}
 
+    wanted = Counter((row.doc_id, token) for row in mixed for token in encode(row.text))
+    held = Counter((row.doc_id, token) for row in packed for token in row.input_ids)
+    end_of_text = Tokenizer().end_of_text
+    assert {key: count for key, count in held.items() if key[1] != end_of_text} == wanted
+
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
