@@ -27,10 +27,10 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *changes.tolist(), len(values)] if len(values) else [])
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.StringArray]:
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.StringArray]:
     """The texts, whole and in order, in portions of bounded size. Nulls become empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().clip(min=CHUNK_BYTES // CHUNK_ROWS)
-    for start, stop in runs((np.cumsum(sizes) - sizes) // CHUNK_BYTES):
+    for start, stop in runs((np.cumsum(sizes) - sizes) // chunk_bytes):
         yield texts[start:stop].cast(pa.string()).fill_null("")
 
 

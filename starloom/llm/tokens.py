@@ -9,18 +9,27 @@ from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import chunks
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the default vocabulary cuts a text into words before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the default vocabulary cuts a text into words before it merges bytes. The group keeps the
+# common cases apart from the look-ahead, which takes a slower matcher.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Merging takes time by the square of a word's length, and endless runs overflow the pattern.
 RUN_WINDOW = 1000
 _UNBROKEN = re.compile(rf"\S{{{RUN_WINDOW}}}|\s{{{RUN_WINDOW}}}")
+# A word is encoded once for this much text. More repeats fewer words, but takes more memory.
+PORTION_BYTES = 1 << 24
+# By its first byte in UTF-8, whether a character may be white space.
+_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Tokenizer:
@@ -51,7 +60,7 @@ class Tokenizer:
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for tokenized in self._tokenize(batches):
-                yield pa.array(map(len, tokenized), pa.int64())
+                yield pc.list_value_length(tokenized).cast(pa.int64())
 
         return count_tokens(text)
 
@@ -60,20 +69,89 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for tokenized in self._tokenize(batches):
-                yield pa.concat_arrays([pa.array([ids], pa.list_(pa.int32())) for ids in tokenized])
+            yield from self._tokenize(batches)
 
         return encode_tokens(text)
 
-    def _tokenize(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[list[int]]]:
-        encode = self.encoding().encode_ordinary
-
-        def ids_of(text: str) -> list[int]:
-            windows = range(RUN_WINDOW, len(text), RUN_WINDOW)
-            cuts, ids = [at for at in windows if _UNBROKEN.match(text, at)], []
-            for start, stop in pairwise([0, *cuts, len(text)]):
-                ids += encode(text[start:stop])
-            return ids + [self.end_of_text]
+    def _tokenize(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encoding = self.encoding()
+        token_bytes = np.zeros(self.end_of_text, np.int32)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+
+        def ids_of(texts: pa.StringArray) -> pa.ListArray:
+            cut = pa.array(map(_cut_runs, texts.to_pylist()), pa.list_(pa.string()))
+            # Under another pattern, a token may reach across words.
+            if self.pattern == SPLIT_PATTERN:
+                ids, bounds = _encode_by_words(cut.values, encoding, token_bytes)
+            else:
+                ids, bounds = _encode_whole(cut.values, encoding)
+            bounds = bounds[cut.offsets.to_numpy()]
+            ended = np.insert(ids, bounds[1:], self.end_of_text)
+            return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
 
         for texts in batches:
-            yield (ids_of(text.as_py() or "") for text in texts)
+            yield pa.concat_arrays([ids_of(portion) for portion in chunks(texts, PORTION_BYTES)])
+
+
+def _cut_runs(text: str) -> list[str]:
+    windows = range(RUN_WINDOW, len(text), RUN_WINDOW)
+    cuts = [at for at in windows if _UNBROKEN.match(text, at)]
+    return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
+
+
+def _encode_whole(
+    texts: pa.StringArray, encoding: tiktoken.Encoding
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and the bounds of each text among them."""
+    encoded = [np.array(encoding.encode_ordinary(text), np.int32) for text in texts.to_pylist()]
+    bounds = np.cumulative_sum(np.fromiter(map(len, encoded), np.int64), include_initial=True)
+    return np.concatenate([np.empty(0, np.int32), *encoded]), bounds
+
+
+def _encode_by_words(
+    texts: pa.StringArray, encoding: tiktoken.Encoding, token_bytes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_encode_whole`, but each distinct word is encoded once."""
+    data, offsets = _buffers(texts)
+    cuts = _word_starts(data, offsets)
+    cuts[offsets] = True
+    word_offsets = np.flatnonzero(cuts)
+    words = _strings(data, word_offsets).dictionary_encode()
+    encoded = _encode_words(words.dictionary, encoding, token_bytes).take(words.indices)
+    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets.searchsorted(offsets)]
+
+
+def _encode_words(
+    words: pa.StringArray, encoding: tiktoken.Encoding, token_bytes: np.ndarray
+) -> pa.ListArray:
+    """Each word's ids. Words are strung together to save calls, and parted by the tokens' sizes."""
+    data, offsets = _buffers(words)
+    apart = ~_word_starts(data, offsets)[offsets]
+    apart[0] = True
+    ids, _ = _encode_whole(_strings(data, offsets[apart]), encoding)
+    token_offsets = np.cumulative_sum(token_bytes[ids], include_initial=True)
+    return pa.ListArray.from_arrays(token_offsets.searchsorted(offsets), ids)
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark the spaces that are surely followed, within their string, by other than white space.
+
+    `SPLIT_PATTERN` always starts a word there, and splits either side as it would on its own.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = ~_MAY_BE_BLANK[data[spaces + 1]]
+    starts[offsets - 1] = False
+    return starts
+
+
+def _buffers(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an unsliced array, and the bounds of each string among them."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), data))
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)

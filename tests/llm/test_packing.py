@@ -1,10 +1,14 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starloom.llm import tokens
 from starloom.llm.jobs import packed_batches
 from starloom.llm.packing import optimal_buckets, plan_batches, token_batches
 from starloom.llm.tokens import Tokenizer
@@ -12,6 +16,7 @@ from tests.compare import rows_of
 from tests.llm.documents import ODD_ROWS, documents, odd_documents, prose
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=11)
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +90,39 @@ def test_endless_words_and_blanks_are_tokenized_without_loss(spark, tokenizer):
     assert [tokenizer.encoding().decode(ids[:-1]) for ids in encoded[0].to_pylist()] == texts
 
 
+def ids_of(tokenizer, texts):
+    (tokenized,) = tokenizer._tokenize([pa.array(texts, pa.string())])
+    return pa.array(tokenized).to_pylist()
+
+
+def test_a_word_is_encoded_once_for_all_texts_that_hold_it(tokenizer, monkeypatch):
+    texts = [f"Page{' some words that recur' * n}" for n in range(1, 100)]
+    encoding = tokenizer.encoding()
+    watched = Mock(wraps=encoding)
+    monkeypatch.setattr(Tokenizer, "encoding", lambda _: watched)
+    wanted = [[*encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
+    assert ids_of(tokenizer, texts) == wanted
+    assert "".join(call.args[0] for call in watched.encode_ordinary.call_args_list) == texts[0]
+
+
+def test_words_give_the_tokens_of_the_whole_text_around_any_blank(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "PORTION_BYTES", 1 << 20)
+    chance, blanks = random.Random(1), [c for c in map(chr, range(0x3001)) if c.isspace()]
+    # The garbled texts are made up for the test.
+    parts = [*blanks, *" " * 25, *"\n\n\n''sté7.«—漢あ😀\0́​", "the", "'ll", "<|endoftext|>"]
+    garbled = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    encode = Tokenizer(pattern=PUBLISHED_PATTERN).encoding().encode_ordinary
+    for texts in (garbled, [None], ["", ""], [" "], ["a\n ", "b", None, " c"]):
+        wanted = [[*encode(text or ""), tokenizer.end_of_text] for text in texts]
+        assert ids_of(tokenizer, texts) == wanted
+
+
+def test_another_pattern_sees_whole_texts():
+    tokenizer, text = Tokenizer(pattern=r"\w+ \w+"), "one two three four five"
+    wanted = [*tokenizer.encoding().encode_ordinary(text), tokenizer.end_of_text]
+    assert ids_of(tokenizer, [text, None]) == [wanted, [tokenizer.end_of_text]]
+
+
 def test_no_documents_give_no_batches(spark, tokenizer):
     assert plan_batches(documents(spark, []), tokenizer).collect() == []
 
