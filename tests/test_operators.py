@@ -91,6 +91,18 @@ def test_pair_counts_are_exact_with_and_without_large_baskets(spark, chance, til
     assert_rows(frequent_pairs(baskets_frame(spark, baskets), 3, tile_size), expected)
 
 
+@pytest.mark.parametrize("support", [1, 2, 4])
+def test_pair_counts_are_exact_across_small_large_and_skipped_baskets(spark, chance, support):
+    sizes = [2, 3, 8] * 9 + [32, 33, 40, 41, 50, 50, 70, 90]
+    baskets = [chance.sample(range(90), size) for size in sizes] + [[1, 2]] * 5
+    expected = [(*pair, count) for pair, count in frequent(baskets, 2, support).items()]
+    assert_rows(frequent_pairs(baskets_frame(spark, baskets), support, 40), expected)
+
+
+def test_no_baskets_give_no_pairs(spark):
+    assert frequent_pairs(baskets_frame(spark, []), 3).collect() == []
+
+
 def test_giant_baskets_are_not_paired_up(spark):
     # Pairing the two giants would make ten billion rows.
     giants = spark.range(200_000).selectExpr("100 + id % 2 AS basket", "id DIV 2 AS item")

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,10 +11,11 @@ from starloom.cli import all_jobs
 from starloom.matching.names import with_bearers
 from starloom.model import DEALS, ENTITIES, PAGES, PRODUCT_HISTORY, PRODUCT_STAGING, PRODUCTS
 from starloom.operators import scd2
-from starloom.operators.pairs import with_both_items
+from starloom.operators.pairs import frequent_pairs, with_both_items
 from starloom.operators.records import SOUND, typed_records
 from starloom.plans.load_log import RowCounts
 from starloom.reports import revenue
+from starloom.runtime import shared_root
 from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.landing import land_pages, read_landed_pages
 from tests.builders import day, page, pages
@@ -118,6 +121,19 @@ def test_the_pairs_of_a_hot_item_are_spread_over_the_tasks(spark, largest_task_s
     assert largest_task_share(with_both_items(pairs, counts, "deals")) < 2 / 16
 
 
+def test_rare_pairs_of_large_baskets_are_neither_stored_nor_shuffled(spark, plan_of):
+    scratch = Path(urlparse(shared_root(spark)).path)
+    earlier = set(scratch.rglob("*"))
+    # Each basket overlaps the next by three quarters. Together they hold 640,000 pairs.
+    contents = spark.range(3200).selectExpr("id DIV 400 basket", "id DIV 400 * 100 + id % 400 item")
+    pairs = frequent_pairs(contents, 3)
+
+    assert sum(path.stat().st_size for path in set(scratch.rglob("*")) - earlier) < 3200 * 200
+    last_stage = plan_of(pairs, "simple").split("Exchange")[0]
+    assert "HashAggregate" in last_stage and last_stage.count("Generate") == 2
+    assert pairs.count() == 7 * 100 * 99 // 2 + 6 * 100 * 100
+
+
 def test_the_bearers_of_a_common_name_are_spread_over_the_tasks(spark, largest_task_share):
     bearers = spark.range(9000).selectExpr(
         "id AS company_id", "least(id, 2) AS id", "IF(id < 2, 1, 8998) AS namesakes"
