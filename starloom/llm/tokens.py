@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ class Tokenizer:
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for tokenized in self._tokenize(batches):
-                yield pc.list_value_length(tokenized).cast(pa.int64())
+            for portions in self._encode_portions(batches):
+                yield pa.concat_arrays([portion.counts() for portion in portions])
 
         return count_tokens(text)
 
@@ -74,23 +75,47 @@ class Tokenizer:
         return encode_tokens(text)
 
     def _tokenize(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for portions in self._encode_portions(batches):
+            yield pa.concat_arrays([portion.ids(self.end_of_text) for portion in portions])
+
+    def _encode_portions(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[_Encoded]]:
         encoding = self.encoding()
         token_bytes = np.zeros(self.end_of_text, np.int32)
         token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
 
-        def ids_of(texts: pa.StringArray) -> pa.ListArray:
+        def encode(texts: pa.StringArray) -> _Encoded:
             cut = pa.array(map(_cut_runs, texts.to_pylist()), pa.list_(pa.string()))
+            bounds = cut.offsets.to_numpy()
             # Under another pattern, a token may reach across words.
-            if self.pattern == SPLIT_PATTERN:
-                ids, bounds = _encode_by_words(cut.values, encoding, token_bytes)
-            else:
-                ids, bounds = _encode_whole(cut.values, encoding)
-            bounds = bounds[cut.offsets.to_numpy()]
-            ended = np.insert(ids, bounds[1:], self.end_of_text)
-            return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
+            if self.pattern != SPLIT_PATTERN:
+                return _Encoded(_encode_whole(cut.values, encoding), np.arange(bounds[-1]), bounds)
+            words, first_words = _split_words(cut.values)
+            distinct = _encode_words(words.dictionary, encoding, token_bytes)
+            return _Encoded(distinct, words.indices.to_numpy(), first_words[bounds])
 
         for texts in batches:
-            yield pa.concat_arrays([ids_of(portion) for portion in chunks(texts, PORTION_BYTES)])
+            yield map(encode, chunks(texts, PORTION_BYTES))
+
+
+class _Encoded(NamedTuple):
+    """Texts as `words`, which point to the ids of the `distinct` words, and `bounds` among them."""
+
+    distinct: pa.ListArray
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def counts(self) -> pa.Int64Array:
+        sizes = self.distinct.value_lengths().to_numpy().take(self.words)
+        return pa.array(np.diff(np.cumulative_sum(sizes, include_initial=True)[self.bounds]) + 1)
+
+    def ids(self, end_of_text: int) -> pa.ListArray:
+        # Arrow copies binary values in one go, but lists element by element.
+        ids = np.append(self.distinct.values.to_numpy(), np.int32(end_of_text))
+        offsets = np.append(self.distinct.offsets.to_numpy(), len(ids)) * ids.itemsize
+        ended = np.insert(self.words, self.bounds[1:], len(self.distinct))
+        data, offsets = _buffers(_strings(ids, offsets, pa.binary()).take(ended))
+        bounds = offsets[self.bounds + np.arange(len(self.bounds))] // ids.itemsize
+        return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
 
 def _cut_runs(text: str) -> list[str]:
@@ -99,26 +124,21 @@ def _cut_runs(text: str) -> list[str]:
     return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
 
 
-def _encode_whole(
-    texts: pa.StringArray, encoding: tiktoken.Encoding
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, and the bounds of each text among them."""
-    encoded = [np.array(encoding.encode_ordinary(text), np.int32) for text in texts.to_pylist()]
-    bounds = np.cumulative_sum(np.fromiter(map(len, encoded), np.int64), include_initial=True)
-    return np.concatenate([np.empty(0, np.int32), *encoded]), bounds
+def _encode_whole(texts: pa.StringArray, encoding: tiktoken.Encoding) -> pa.ListArray:
+    ids, bounds = array("I"), [0]
+    for text in texts.to_pylist():
+        ids.fromlist(encoding.encode_ordinary(text))
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(ids, np.int32))
 
 
-def _encode_by_words(
-    texts: pa.StringArray, encoding: tiktoken.Encoding, token_bytes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Like `_encode_whole`, but each distinct word is encoded once."""
+def _split_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts one after another, and the bounds of each text among them."""
     data, offsets = _buffers(texts)
     cuts = _word_starts(data, offsets)
     cuts[offsets] = True
     word_offsets = np.flatnonzero(cuts)
-    words = _strings(data, word_offsets).dictionary_encode()
-    encoded = _encode_words(words.dictionary, encoding, token_bytes).take(words.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets.searchsorted(offsets)]
+    return _strings(data, word_offsets).dictionary_encode(), word_offsets.searchsorted(offsets)
 
 
 def _encode_words(
@@ -128,30 +148,32 @@ def _encode_words(
     data, offsets = _buffers(words)
     apart = ~_word_starts(data, offsets)[offsets]
     apart[0] = True
-    ids, _ = _encode_whole(_strings(data, offsets[apart]), encoding)
-    token_offsets = np.cumulative_sum(token_bytes[ids], include_initial=True)
+    ids = _encode_whole(_strings(data, offsets[apart]), encoding).values
+    token_offsets = np.cumulative_sum(token_bytes.take(ids.to_numpy()), include_initial=True)
     return pa.ListArray.from_arrays(token_offsets.searchsorted(offsets), ids)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark the spaces that are surely followed, within their string, by other than white space.
+    """Mark places where `SPLIT_PATTERN` starts a word, and splits either side as on its own.
 
-    `SPLIT_PATTERN` always starts a word there, and splits either side as it would on its own.
+    These are a space or newline that is surely followed, within its string, by other than white
+    space, and a blank, digit or common punctuation mark that follows one of a to z.
     """
     starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    starts[spaces] = ~_MAY_BE_BLANK[data[spaces + 1]]
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    starts[blanks] = ~_MAY_BE_BLANK.take(data[1:].take(blanks))
     starts[offsets - 1] = False
+    starts[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & (data[1:] < ord("A"))
     return starts
 
 
-def _buffers(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an unsliced array, and the bounds of each string among them."""
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(strings) + 1)
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+def _strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     buffers = map(pa.py_buffer, (offsets.astype(np.int32), data))
-    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, *buffers])

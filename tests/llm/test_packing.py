@@ -105,6 +105,17 @@ def test_a_word_is_encoded_once_for_all_texts_that_hold_it(tokenizer, monkeypatc
     assert "".join(call.args[0] for call in watched.encode_ordinary.call_args_list) == texts[0]
 
 
+def test_a_word_is_not_encoded_again_for_the_mark_or_line_after_it(tokenizer, monkeypatch):
+    texts = ["One word", "One word.", "One word,", "One word\nNext", "One word.\nNext"]
+    encoding = tokenizer.encoding()
+    watched = Mock(wraps=encoding)
+    monkeypatch.setattr(Tokenizer, "encoding", lambda _: watched)
+    wanted = [[*encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
+    assert ids_of(tokenizer, texts) == wanted
+    encoded = "".join(call.args[0] for call in watched.encode_ordinary.call_args_list)
+    assert encoded == "One word.,\nNext"
+
+
 def test_words_give_the_tokens_of_the_whole_text_around_any_blank(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "PORTION_BYTES", 1 << 20)
     chance, blanks = random.Random(1), [c for c in map(chr, range(0x3001)) if c.isspace()]
