@@ -59,6 +59,19 @@ def test_a_denied_look_at_the_catalog_is_not_taken_for_a_missing_table(spark, mo
     statement.execute.assert_not_called()
 
 
+@pytest.mark.parametrize("master", ["local-cluster[3,2,1024]", "yarn"])
+def test_executors_in_other_processes_need_a_named_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match=database.URL_SETTING):
+        database.trial_database(spark)
+
+
+@pytest.mark.parametrize("master", ["local", "local[2]", "local[*]", "local[4,2]"])
+def test_a_session_in_one_process_gets_a_trial_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert database.trial_database(spark).is_derby
+
+
 def test_settings_come_from_the_caller_and_are_never_shown(spark, configure, monkeypatch):
     assert database.configured_database(spark) is None
     # The address and the password are made up for the test.
