@@ -28,7 +28,8 @@ def product_pairs(facts: DataFrame, min_deals: int = 3) -> DataFrame:
     """Pairs of products that share `min_deals` deals, and their lift over chance."""
     contents, deals = _baskets(facts)
     products = frequent_items(contents, min_deals)
-    pairs = frequent_pairs(lookup(contents, products, "item", "left_semi"), min_deals)
+    candidates = lookup(contents, products, "item", "left_semi")
+    pairs = frequent_pairs(candidates, min_deals, keys_from=contents)
     return with_both_items(pairs, products, "deals").selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

@@ -10,11 +10,11 @@ import pytest
 from starloom.cli import all_jobs
 from starloom.matching.names import with_bearers
 from starloom.model import DEALS, ENTITIES, PAGES, PRODUCT_HISTORY, PRODUCT_STAGING, PRODUCTS
-from starloom.operators import scd2
+from starloom.operators import scd2, skew
 from starloom.operators.pairs import frequent_pairs, with_both_items
 from starloom.operators.records import SOUND, typed_records
 from starloom.plans.load_log import RowCounts
-from starloom.reports import revenue
+from starloom.reports import baskets, revenue
 from starloom.runtime import shared_root
 from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.landing import land_pages, read_landed_pages
@@ -134,6 +134,19 @@ def test_rare_pairs_of_large_baskets_are_neither_stored_nor_shuffled(spark, plan
     assert pairs.count() == 7 * 100 * 99 // 2 + 6 * 100 * 100
 
 
+def test_no_join_is_repeated_to_find_the_hot_deals(spark, configure, plan_of, monkeypatch):
+    configure(NO_BROADCAST)
+    searched, hot_values = [], skew.hot_values
+
+    def search(rows, value):
+        searched.append(plan_of(rows))
+        return hot_values(rows, value)
+
+    monkeypatch.setattr(skew, "hot_values", search)
+    baskets.product_pairs(spark.range(90).selectExpr("id DIV 3 deal_id", "id % 9 product_id"))
+    assert searched and not any("Join" in plan for plan in searched)
+
+
 def test_the_bearers_of_a_common_name_are_spread_over_the_tasks(spark, largest_task_share):
     bearers = spark.range(9000).selectExpr(
         "id AS company_id", "least(id, 2) AS id", "IF(id < 2, 1, 8998) AS namesakes"

@@ -9,7 +9,7 @@ import pytest
 
 from starloom.model import DEALS, LINE_ITEM_RECORDS, LINE_ITEMS, PRODUCTS
 from starloom.quality.tables import column_profile
-from starloom.reports import jobs, revenue, sketches
+from starloom.reports import baskets, jobs, revenue, sketches
 from tests.builders import day, frame
 from tests.compare import assert_rows
 
@@ -55,6 +55,18 @@ def test_a_class_ends_exactly_at_its_share(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_pairs_ignore_nulls_repeats_and_a_hot_deal_of_rare_products(
+    spark, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    lines = [(deal, product) for deal in (1, 2, 3, None) for product in (7, 7, 8, None)]
+    lines += [(3, rare) for rare in range(100, 160)] + [(4, 7), (5, 99), (6, None)]
+    facts = frame(spark, LINE_ITEMS.table, [(1, *line, None) for line in lines])
+    assert_rows(baskets.product_pairs(facts), [(7, 8, 3, 4, 3, 3 * 5 / (4 * 3))])
+    assert_rows(baskets.product_pairs(facts.where("deal_id IS NULL")), [])
+
+
 def test_an_empty_table_is_still_profiled(spark):
     profile = column_profile({DEALS.table: frame(spark, DEALS.table)})
     assert_rows(profile, [("dim_deals", name, 0, 0, 0, 0, None) for name in DEALS.table.columns])
