@@ -103,6 +103,10 @@ def test_no_baskets_give_no_pairs(spark):
     assert frequent_pairs(baskets_frame(spark, []), 3).collect() == []
 
 
+def test_baskets_of_one_item_give_no_pairs(spark):
+    assert frequent_pairs(baskets_frame(spark, [[1], [1], [2]]), 1).collect() == []
+
+
 def test_giant_baskets_are_not_paired_up(spark):
     # Pairing the two giants would make ten billion rows.
     giants = spark.range(200_000).selectExpr("100 + id % 2 AS basket", "id DIV 2 AS item")

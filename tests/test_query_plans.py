@@ -11,7 +11,7 @@ from starloom.cli import all_jobs
 from starloom.matching.names import with_bearers
 from starloom.model import DEALS, ENTITIES, PAGES, PRODUCT_HISTORY, PRODUCT_STAGING, PRODUCTS
 from starloom.operators import scd2, skew
-from starloom.operators.pairs import frequent_pairs, with_both_items
+from starloom.operators.pairs import _counted_sides, frequent_pairs, with_both_items
 from starloom.operators.records import SOUND, typed_records
 from starloom.plans.load_log import RowCounts
 from starloom.reports import baskets, revenue
@@ -19,6 +19,7 @@ from starloom.runtime import shared_root
 from starloom.sources.datasets import read_table, read_tables
 from starloom.sources.landing import land_pages, read_landed_pages
 from tests.builders import day, page, pages
+from tests.compare import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|Python"
@@ -134,6 +135,18 @@ def test_rare_pairs_of_large_baskets_are_neither_stored_nor_shuffled(spark, plan
     assert pairs.count() == 7 * 100 * 99 // 2 + 6 * 100 * 100
 
 
+def test_the_pairs_of_small_baskets_are_shuffled_only_to_their_tile(spark, plan_of):
+    pairs = frequent_pairs(spark.range(600).selectExpr("id DIV 2 basket", "id % 4 item"), 3)
+    assert not re.search(r"Exchange .*item_a#", plan_of(pairs, "simple"))
+    assert_rows(pairs, [(0, 1, 150), (2, 3, 150)])
+
+
+def test_a_pair_that_is_in_every_basket_is_sent_once_per_lot(spark):
+    members = spark.range(600).selectExpr("id DIV 2 basket", "id % 2 item", "array(0L) skipped")
+    sent = _counted_sides(members, lots=4)
+    assert_rows(sent.selectExpr("count(*)", "sum(copies)"), [(4, 300)])
+
+
 def test_no_join_is_repeated_to_find_the_hot_deals(spark, configure, plan_of, monkeypatch):
     configure(NO_BROADCAST)
     searched, hot_values = [], skew.hot_values
