fact_versions_by_run: shuffle the records once, by item

Symptom: Recording fact loads shuffled nearly three times the bytes of its input.
Evidence: 2.97 million records were shuffled by item and extract to pick the last ones (73 MB), which removed only 2% of them, and then again by item, with the stored facts, to compare loads (105 MB).
Fix: Records and stored facts are partitioned by item once, for both last_write_wins and the window. Only hot items are still reduced beforehand, and rows are sorted for the write before the action text is added, so that fuller tasks need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 399 s, shuffle 1.88 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.54 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1518 -> 1203 s, shuffle 11.77 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 3.22 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 366 -> 395 s, shuffle 1.60 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.84 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import is_one_of, timestamp
 from starloom.model import LINE_ITEM_ORDER, LINE_ITEM_RECORDS, LINE_ITEMS, Table
 from starloom.operators.foreign_keys import PARENT, links_of, missing_parents, orphans_flagged
-from starloom.operators.skew import lookup
+from starloom.operators.skew import in_hot_group, lookup
 from starloom.operators.timelines import grown_extracts
 from starloom.operators.upsert import classify, last_write_wins, upsert
 from starloom.plans.load_log import in_extracts
@@ -116,27 +116,52 @@ def record_fact_loads(records: DataFrame, store: TableStore) -> None:
 
     fresh = in_extracts(records, grown).select(*FACTS.columns, *LINE_ITEM_ORDER)
     again = earlier.where(f"NOT {stands} AND NOT {is_one_of('snapshot_ts', grown)}")
-    listed = last_write_wins(fresh, [FACTS.key, "snapshot_ts"], ["seq"]).drop("seq")
+    # One shuffle by item serves both the choice of last records and the window over them.
+    states = (
+        _with_hot_items_reduced(fresh)
+        .unionByName(again.select(*FACTS.columns, "snapshot_ts"), allowMissingColumns=True)
+        .unionByName(facts_as_of(store, min(grown) - datetime.resolution), allowMissingColumns=True)
+        .repartition(FACTS.key)
+    )
     values = f"struct({', '.join(FACTS.attributes)})"
     # An item's window holds its stored row, whose null time sorts first, and one row per extract.
-    loads = (
-        listed.unionByName(again.select(listed.columns))
-        .unionByName(facts_as_of(store, min(grown) - datetime.resolution), allowMissingColumns=True)
+    compared = (
+        _last_per_extract(states)
         .selectExpr("*", f"lag({values}) OVER (PARTITION BY {FACTS.key} ORDER BY snapshot_ts) old")
         .where("snapshot_ts IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (old)",
-            f"CASE WHEN old IS NULL THEN 'insert' WHEN old = {values} THEN 'unchanged'"
-            " ELSE 'update' END AS action",
+            "* EXCEPT (old, seq)",
+            f"old = {values} AS is_same",
             "nvl(quantity, 0L) - nvl(old.quantity, 0L) AS quantity_change",
         )
     )
+    kept = earlier.where(stands).selectExpr(
+        "* EXCEPT (action)", "decode(action, 'unchanged', true, 'update', false) AS is_same"
+    )
+    # The write needs its rows in order of extract. Sorting them without the text takes less memory.
+    loads = (
+        compared.unionByName(kept)
+        .sortWithinPartitions("snapshot_ts")
+        .selectExpr("*", "decode(is_same, true, 'unchanged', false, 'update', 'insert') AS action")
+    )
     store.commit(
-        {FACT_LOADS: intact + store.write(FACT_LOADS, loads.unionByName(earlier.where(stands)))},
+        {FACT_LOADS: intact + store.write(FACT_LOADS, loads)},
         extract_sizes=[[extract.isoformat(), size] for extract, size in (sizes | grown).items()],
     )
 
 
+def _last_per_extract(records: DataFrame) -> DataFrame:
+    return last_write_wins(records, [FACTS.key, "snapshot_ts"], ["seq"])
+
+
+def _with_hot_items_reduced(records: DataFrame) -> DataFrame:
+    """Of an item that would overfill its task, keep only the last record of each extract."""
+    is_hot = in_hot_group(records, [FACTS.key])
+    if not is_hot:
+        return records
+    return records.where(f"NOT {is_hot}").unionByName(_last_per_extract(records.where(is_hot)))
+
+
 def facts_as_of(store: TableStore, moment: datetime | None = None) -> DataFrame:
     """The fact table after the recorded loads up to and including `moment`, or after all."""
     if not store.folders(FACT_LOADS):

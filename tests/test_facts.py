@@ -58,3 +58,41 @@ def test_the_facts_stay_readable_as_of_every_load(spark, warehouse):
         facts.summarize_fact_loads(warehouse),
         [(day(1), 0, 1, 1, 2, 5), (day(2), 2, 0, 0, 4, 12), (day(3), 0, 1, 1, 4, 7)],
     )
+
+
+@pytest.mark.parametrize("hot_item", [1, None])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_loads_take_hot_items_null_keys_and_repeated_rows(
+    spark, store, configure, hot_item, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    stored = [(hot_item, 10, 20, 1), STORED[1], STORED[1]]
+    store.save(facts.FACTS, frame(spark, facts.FACTS, stored))
+    facts.record_fact_loads(records(spark), store)
+    assert_rows(facts.summarize_fact_loads(store), [])
+
+    hot = [(hot_item, n, seq, 10, 20, seq) for n in (1, 2) for seq in (None, *range(30))]
+    others = [(2, 1, 30, 10, None, None), (3, 2, None, None, None, None)] * 2
+    facts.record_fact_loads(records(spark, *hot, *others), store)
+    assert_rows(
+        store.read(facts.FACT_LOADS),
+        [
+            (hot_item, 10, 20, 29, "update", 28, day(1)),
+            (2, 10, None, None, "unchanged", 0, day(1)),
+            (hot_item, 10, 20, 29, "unchanged", 0, day(2)),
+            (3, None, None, None, "insert", 0, day(2)),
+        ],
+    )
+    summary = facts.summarize_fact_loads(store)
+    assert_rows(summary, [(day(1), 0, 1, 1, 3, 29), (day(2), 1, 0, 1, 4, 29)])
+
+
+def test_a_late_extract_leaves_the_actions_of_earlier_loads(spark, warehouse):
+    on_time = [(1, 1, 0, 10, 20, 9), (2, 1, 1, 10, None, None), (3, 1, 2, 10, 20, 1)]
+    on_time.append((3, 3, 0, 10, 20, 2))
+    facts.record_fact_loads(records(spark, *on_time), warehouse)
+    facts.record_fact_loads(records(spark, (3, 2, 0, 10, 20, 2)), warehouse)
+    assert_rows(
+        facts.summarize_fact_loads(warehouse),
+        [(day(1), 1, 1, 1, 3, 10), (day(2), 0, 1, 0, 3, 11), (day(3), 0, 0, 1, 3, 11)],
+    )

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,6 +14,7 @@ from starloom.model import DEALS, ENTITIES, PAGES, PRODUCT_HISTORY, PRODUCT_STAG
 from starloom.operators import scd2, skew
 from starloom.operators.pairs import _counted_sides, frequent_pairs, with_both_items
 from starloom.operators.records import SOUND, typed_records
+from starloom.plans.facts import record_fact_loads
 from starloom.plans.load_log import RowCounts
 from starloom.reports import baskets, revenue
 from starloom.runtime import shared_root
@@ -177,6 +179,35 @@ def test_a_product_that_every_company_buys_is_salted_to_meet_its_price(spark, co
     assert re.search(r"hashpartitioning\(product_id#\w+, salt#", plan)
 
 
+@pytest.fixture
+def fact_load_shuffles(spark, store, configure, plan_of, monkeypatch):
+    """The keys of each shuffle in a load of 900 records, whose items are given as an expression."""
+    configure(NO_BROADCAST)
+
+    def shuffles(item: str) -> list[list[str]]:
+        monkeypatch.setattr(store, "write", Mock(wraps=store.write))
+        records = spark.range(900).selectExpr(
+            f"{item} AS line_item_id",
+            "make_timestamp_ntz(2024, 3, int(1 + id % 2), 0, 0, 0) AS snapshot_ts",
+            *(f"id AS {column}" for column in ("seq", "deal_id", "product_id")),
+            "1 AS quantity",
+        )
+        record_fact_loads(records, store)
+        plan = plan_of(store.write.call_args.args[1], "simple")
+        return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange (.*)", plan)]
+
+    return shuffles
+
+
+def test_a_fact_load_shuffles_its_records_once(fact_load_shuffles):
+    assert fact_load_shuffles("id DIV 2") == [["line_item_id"]]
+
+
+def test_a_hot_item_is_reduced_before_its_records_meet(fact_load_shuffles):
+    shuffles = fact_load_shuffles("IF(id % 3 = 0, 0, id)")
+    assert shuffles == [["line_item_id"], ["line_item_id", "snapshot_ts"]]
+
+
 def test_counting_rows_shuffles_no_stored_key_for_a_small_extract(spark, plan_of):
     class Explained(RowCounts):
         def __init__(self, arrivals):
