scan_json_pages: read and decode the landed files once

Symptom: The landed JSON files were read and their bodies parsed twice, for the report of bad pages and again for the objects.
Evidence: Two stages each read all 76,517 landed pages, and together took 14 of the job's 20 CPU seconds.
Fix: The pages are decoded once and checkpointed, with the raw text kept only for bad pages. explode_results takes decoded pages as they are, so the report and the objects share that work.
Effect: at 1 GB of input CPU 479 -> 386 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 1421 -> 1284 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 28.77 -> 15.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 434 -> 404 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -108,15 +108,14 @@ def explode_results(
     """One row per object, with its place `pos` in the page and the page columns in `keep`.
 
     A page without objects gives one row with `pos` WHOLE_PAGE, so that neither a bad page nor an
-    empty extract goes unnoticed.
+    empty extract goes unnoticed. Pages that come from `decode_pages` are not decoded again.
     """
+    decoded = pages if "results" in pages.columns else decode_pages(pages, parts)
     properties = f"{_last_of_each_key('object.properties')} AS properties"
     fields = [properties if part == "properties" else f"object.{part}" for part in parts]
-    return (
-        decode_pages(pages, parts)
-        .selectExpr(*PAGE_KEY, *keep, "page_fault", "posexplode_outer(results) AS (pos, object)")
-        .selectExpr(*PAGE_KEY, f"coalesce(pos, {WHOLE_PAGE}) pos", *fields, "page_fault", *keep)
-    )
+    return decoded.selectExpr(
+        *PAGE_KEY, *keep, "page_fault", "posexplode_outer(results) AS (pos, object)"
+    ).selectExpr(*PAGE_KEY, f"coalesce(pos, {WHOLE_PAGE}) pos", *fields, "page_fault", *keep)
 
 
 def objects_of(pages: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFrame:

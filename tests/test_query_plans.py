@@ -86,6 +86,11 @@ def test_a_load_reads_only_its_entity_from_a_landing_folder(spark, tmp_path, pla
     assert re.search(r"PartitionFilters: .*entity#\d+ = deals", plan) and "landed_at" not in plan
 
 
+def test_scanned_pages_are_not_read_or_parsed_again_for_their_objects(spark, small_data, plan_of):
+    plan = plan_of(all_jobs()["scan_json_pages"](spark, small_data))
+    assert not re.search("Scan json|from_json|Exchange", plan)
+
+
 def test_ranks_are_limited_before_the_shuffle(spark, small_data, plan_of):
     plan = plan_of(all_jobs()["top_products_per_company"](spark, small_data), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -2,11 +2,13 @@
 
 import json
 
-from starloom.model import DEALS, ENTITIES, LINE_ITEMS, PRODUCTS
+from starloom.model import DEALS, ENTITIES, LINE_ITEMS, PAGES, PRODUCTS
 from starloom.operators.pages import decode_pages, objects_of
 from starloom.operators.records import route_entity, typed_records
 from starloom.operators.selections import current_links, named_properties
 from starloom.quality import extracts
+from starloom.sources.jobs import BAD_PAGES, scan_json_pages
+from starloom.sources.store import TableStore
 from tests.builders import company, contact, day, deal, links, page, pages, raw_page, record
 from tests.compare import assert_rows
 
@@ -37,6 +39,36 @@ def test_a_misshapen_object_leaves_its_neighbours_whole(spark):
     )
 
 
+def scanned(spark, folder, *landed):
+    """The objects that a scan of the pages returns, and the bad pages that it keeps."""
+    pages(spark, *landed).write.parquet(f"{folder}/{PAGES.name}.parquet")
+    objects = scan_json_pages(spark, str(folder), f"{folder}/output")
+    return objects, TableStore(spark, f"{folder}/output").read(BAD_PAGES)
+
+
+def test_a_scan_unpacks_odd_objects_and_keeps_each_bad_page_with_its_text(spark, tmp_path, caplog):
+    odd = [None, {"id": "07", "properties": []}, record(8, {"notes": [], "deals": links(1, 1)})]
+    good = [page("deals", 1, *odd), page("deals", 2), page(None, 1, company(None))]
+    bad = {
+        raw_page("deals", 3, '{"results":[{"id":"1"}'): "bad_body",
+        raw_page("deals", 4, '{"results":[{"id":"1","properties":{"name":"\\x"}}]}'): "bad_body",
+        raw_page("deals", 5, None): "bad_body",
+        page("deals", 6, deal(1, 1, 1), status=None): "bad_status",
+    }
+    objects, kept = scanned(spark, tmp_path, *good, *bad, *good, *bad)
+    assert_rows(
+        objects.drop("snapshot_ts", "page_no"),
+        [("deals", 0, None, 0, 0), ("deals", 1, "07", 0, 0), ("deals", 2, "8", 0, 2)]
+        + [(None, 0, None, 1, 0)],
+    )
+    assert_rows(kept, [(*row, fault) for row, fault in bad.items()])
+    assert "3 of deals with status 200" in caplog.text
+
+
+def test_a_scan_of_no_pages_finds_nothing(spark, tmp_path):
+    assert all(rows.isEmpty() for rows in scanned(spark, tmp_path))
+
+
 def test_a_misshapen_association_leaves_the_others_whole(spark):
     odd = record(1, {"contacts": links(2), "notes": [], "companies": links(3)})
     records = typed_records(pages(spark, page("deals", 1, odd)), [DEALS])
